@@ -80,13 +80,16 @@ def previous_values(
         (F.row_number().over(inner) == 1).alias("_first"),
     )
     # The last row of each chunk, reached as the maximum of the order struct.
-    last = F.max(F.struct(*order, *values))
+    last = F.max(F.struct(*order, *[F.col(v).alias(f"_v_{i}") for i, v in enumerate(values)]))
     summary = chunked.groupBy(*group, "_chunk").agg(last.alias("_last"))
     before = Window.partitionBy(*group).orderBy("_chunk")
     carried = summary.select(
         *group,
         "_chunk",
-        *[F.lag(F.col(f"_last.{v}")).over(before).alias(f"_carry_{v}") for v in values],
+        *[
+            F.lag(F.col(f"_last._v_{i}")).over(before).alias(f"_carry_{v}")
+            for i, v in enumerate(values)
+        ],
     )
     joined = with_lag.join(carried, [*group, "_chunk"])
     return joined.select(
