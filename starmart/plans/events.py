@@ -255,7 +255,7 @@ SELECT userId AS user_id, make_timestamp(min(ts) * 1000) AS first_seen,
   count(*) FILTER (WHERE page = 'NextSong') AS plays,
   count(DISTINCT CASE WHEN page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL
     THEN (song, artist) END) AS songs,
-  arg_max(level, (ts, sessionId, itemInSession, source_path)) AS level
+  arg_max_null(level, (ts, sessionId, itemInSession, source_path)) AS level
   FROM e GROUP BY userId"""
 LATE_ARRIVALS_SQL = f"""SELECT source_path, fd AS file_date, count(*) AS rows,
   count(*) FILTER (WHERE CAST({_TS} AS DATE) < fd) AS late_rows,
