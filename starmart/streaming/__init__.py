@@ -1,0 +1,11 @@
+"""Structured Streaming ingestion of newly landed log files."""
+
+from starmart.streaming.ingest import (
+    dedup_events,
+    hourly_plays,
+    ingest_plays,
+    read_landing,
+    stage_landed_lines,
+)
+
+__all__ = ["dedup_events", "hourly_plays", "ingest_plays", "read_landing", "stage_landed_lines"]
