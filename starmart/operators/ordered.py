@@ -133,3 +133,20 @@ def carry_forward_max(
         .withColumn(out, F.greatest("_local", "_carry"))
         .drop("_chunk", "_local", "_carry")
     )
+
+
+def dense_ids(df: DataFrame, col: str, out: str, buckets: int = 1024) -> DataFrame:
+    """Distinct values of ``col`` numbered densely from 0, without a global sort.
+
+    Values are spread over ``buckets`` hash buckets; per-bucket counts give each bucket
+    an offset (a window over ``buckets`` rows only), and values are numbered inside their
+    bucket.  Deterministic for the same set of values."""
+    values = df.select(col).distinct().withColumn("_b", F.pmod(F.xxhash64(col), F.lit(buckets)))
+    counts = values.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_b", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
+    inner = Window.partitionBy("_b").orderBy(col)
+    return (
+        values.join(offsets, "_b")
+        .select(col, (F.col("_off") + F.row_number().over(inner) - 1).cast("int").alias(out))
+    )
