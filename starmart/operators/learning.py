@@ -65,68 +65,94 @@ def pagerank(
     edges: DataFrame,
     damping: float = DAMPING,
     tol: float = 1e-10,
-    max_iter: int = 300,
+    max_iter: int = 500,
     check_every: int = 10,
 ) -> DataFrame:
-    """PageRank of the nodes on weighted edges ``(src, dst, w)``.
-
-    rank(v) = (1 - d) / N + d * (sum over u -> v of rank(u) w(u,v) / W(u)
-                                 + sum over dangling u of rank(u) / N)
-
-    Each step is a join of the edge table with the ranks and a grouped sum by
-    destination; the dangling mass is a one-row aggregate attached to every node by a
-    broadcast join on a constant key.  Every ``check_every`` steps the ranks are
-    checkpointed (cutting the lineage) and the L1 change of the last step is compared
-    with ``tol``.
+    """PageRank of the nodes on weighted edges ``(src, dst, w)``:
+
+        rank(v) = (1 - d) / N + d * (sum over u -> v of rank(u) w(u,v) / W(u)
+                                     + sum over dangling u of rank(u) / N)
+
+    Each step is one join of a fixed transition table with the ranks and one grouped
+    sum, so a step reads the ranks once and many steps can be planned together.  The
+    mass of dangling nodes flows through one virtual node, which spreads it evenly over
+    all N nodes on the next step; at the fixed point this is exactly the formula above.
+    A self-edge per node carries its previous rank along, for the convergence test.
+    Every ``check_every`` steps the ranks are checkpointed (cutting the lineage) and the
+    L1 change of the last step is compared with ``tol``.
     """
     spark = edges.sparkSession
     edges = edges.checkpoint()
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    probs = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
     nodes = (
         edges.select(F.col("src").alias("node"))
         .union(edges.select(F.col("dst").alias("node")))
         .distinct()
-        .join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
         .checkpoint()
     )
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "song_id string, rank double")
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
+
+    def key(name: str, virtual: bool | str) -> list:
+        flag = F.lit(virtual) if isinstance(virtual, bool) else F.col(virtual)
+        return [F.col(name).alias(f"{name}"), flag.alias(f"{name}_virtual")]
+
+    real = edges.join(out_weight, "src").select(
+        *key("src", False), *key("dst", False), (F.col("w") / F.col("out_w")).alias("p"), F.lit(True).alias("flow")
+    )
+    dangling = nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti").select(
+        F.col("node").alias("src"), F.lit(False).alias("src_virtual"),
+        F.lit("").alias("dst"), F.lit(True).alias("dst_virtual"), F.lit(1.0).alias("p"), F.lit(True).alias("flow"),
+    )
+    spread = nodes.select(
+        F.lit("").alias("src"), F.lit(True).alias("src_virtual"),
+        F.col("node").alias("dst"), F.lit(False).alias("dst_virtual"), F.lit(1.0 / n).alias("p"), F.lit(True).alias("flow"),
+    )
+    all_nodes = nodes.select("node", F.lit(False).alias("virtual")).union(
+        spark.range(1).select(F.lit("").alias("node"), F.lit(True).alias("virtual"))
+    )
+    selfs = all_nodes.select(
+        F.col("node").alias("src"), F.col("virtual").alias("src_virtual"),
+        F.col("node").alias("dst"), F.col("virtual").alias("dst_virtual"), F.lit(1.0).alias("p"), F.lit(False).alias("flow"),
+    )
+    transitions = (
+        real.unionByName(dangling).unionByName(spread).unionByName(selfs)
+        .repartition("src", "src_virtual")
+        .checkpoint()
+    )
+    ranks = all_nodes.select(
+        "node", "virtual", F.when(F.col("virtual"), F.lit(0.0)).otherwise(F.lit(1.0 / n)).alias("rank")
+    )
 
     def step(r: DataFrame) -> DataFrame:
-        contrib = (
-            probs.join(r.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
+        moved = transitions.join(
+            r.select(F.col("node").alias("src"), F.col("virtual").alias("src_virtual"), "rank"),
+            ["src", "src_virtual"],
+        )
+        summed = moved.groupBy(F.col("dst").alias("node"), F.col("dst_virtual").alias("virtual")).agg(
+            F.sum(F.when(F.col("flow"), F.col("rank") * F.col("p"))).alias("c"),
+            F.sum(F.when(~F.col("flow"), F.col("rank"))).alias("old"),
         )
-        dangling = r.filter(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
-        return (
-            r.select("node", "has_out", F.col("rank").alias("old"))
-            .join(contrib, "node", "left")
-            .join(F.broadcast(dangling.withColumn("_k", F.lit(1))), F.lit(1) == F.col("_k"), "inner")
-            .select(
-                "node",
-                "has_out",
-                "old",
-                (
-                    F.lit((1 - damping) / n)
-                    + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("d") / F.lit(n))
-                ).alias("rank"),
-            )
+        c = F.coalesce("c", F.lit(0.0))
+        return summed.select(
+            "node",
+            "virtual",
+            "old",
+            F.when(F.col("virtual"), c)
+            .otherwise(F.lit((1 - damping) / n) + F.lit(damping) * c)
+            .alias("rank"),
         )
 
     for i in range(1, max_iter + 1):
-        ranks = step(ranks.select("node", "has_out", "rank"))
+        ranks = step(ranks)
         if i % check_every == 0 or i == max_iter:
             ranks = ranks.checkpoint()
-            delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+            delta = ranks.filter(~F.col("virtual")).agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
             if delta < tol:
                 log.info("pagerank converged after %d steps (L1 change %.3g)", i, delta)
                 break
-    return ranks.select(F.col("node").alias("song_id"), "rank")
+    return ranks.filter(~F.col("virtual")).select(F.col("node").alias("song_id"), "rank")
 
 
 # ---------------------------------------------------------------------------------------
