@@ -163,21 +163,17 @@ def listening_sessions_by_gap(spark: SparkSession, root: str, gap_ms: int = SESS
     independently of the logged session id."""
     src = inputs(spark, root)
     played = reports.distinct_events(src.plays).filter(non_empty_user("userId"))
-    ordered = previous_values(
-        played.select("userId", "ts", "sessionId", "itemInSession", "source_path"),
-        group=["userId"],
-        order=EVENT_ORDER,
-        values=["ts"],
-    )
+    # Plays at the same instant always share a session, so sessions are cut on the
+    # distinct (listener, time) points, which are totally ordered by time.
+    points = played.groupBy("userId", "ts").agg(F.count(F.lit(1)).alias("n"))
+    ordered = previous_values(points, group=["userId"], order=["ts"], values=["ts"])
     opens = F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") >= F.lit(gap_ms))
     marked = ordered.withColumn("_open", F.when(opens, F.col("ts")))
-    assigned = carry_forward_max(
-        marked, group=["userId"], order=EVENT_ORDER, value="_open", out="_session"
-    )
+    assigned = carry_forward_max(marked, group=["userId"], order=["ts"], value="_open", out="_session")
     return assigned.groupBy(F.col("userId").alias("user_id"), "_session").agg(
         epoch_ms_to_timestamp(F.min("ts")).alias("started"),
         epoch_ms_to_timestamp(F.max("ts")).alias("last_play"),
-        F.count(F.lit(1)).alias("plays"),
+        F.sum("n").alias("plays"),
     ).drop("_session")
 
 
@@ -295,6 +291,6 @@ s AS (SELECT *, sum(opens) OVER (PARTITION BY userId ORDER BY ts) AS sid FROM g)
 SELECT userId AS user_id, make_timestamp(min(ts) * 1000) AS started,
   make_timestamp(max(ts) * 1000) AS last_play, count(*) AS plays FROM s GROUP BY userId, sid"""
 USER_LISTENING_HISTORY_SQL = f"""SELECT row_number() OVER (ORDER BY ts, sessionId, itemInSession,
-  source_path) AS play_no, {_TS} AS start_time, sessionId AS session_id,
+  source_path, {", ".join(c + " NULLS FIRST" for c in PLAY_ORDER[4:])}) AS play_no, {_TS} AS start_time, sessionId AS session_id,
   itemInSession AS item_in_session, song, artist, level, source_path FROM {SQL_PLAYS}
   WHERE userId = '77'"""
