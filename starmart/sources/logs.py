@@ -17,7 +17,7 @@ def log_events(spark: SparkSession, root: str) -> DataFrame:
     return read_input(spark, root, "log_data")
 
 
-def read_log_json(spark: SparkSession, path: str) -> DataFrame:
+def read_log_json(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Read JSON-lines event files under ``path`` (any depth) with the raw declared types.
 
     ``userId`` is declared as text: reading it as a number would turn every value into a
@@ -28,6 +28,7 @@ def read_log_json(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(fields)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
+        .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .json(path)
         .select(F.col("_metadata.file_path").alias("source_path"), *fields.fieldNames())
     )

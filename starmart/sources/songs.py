@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.functions.paths import is_visible_path
 from starmart.schema import SONG_RECORD
@@ -24,20 +25,18 @@ def song_records(spark: SparkSession, root: str) -> DataFrame:
     return read_input(spark, root, "song_data").filter(is_visible_path("source_path"))
 
 
-def read_song_json_tree(spark: SparkSession, path: str) -> DataFrame:
+def read_song_json_tree(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Read every ``*.json`` song file under ``path`` at any depth, with the declared schema.
 
     Spark's listing skips names starting with '.' or '_' (notebook checkpoint folders
     among them); the file of each record is kept as ``source_path``.
     """
-    record = SONG_RECORD
-    fields = [f for f in record.fields if f.name != "source_path"]
-    from pyspark.sql.types import StructType
-
+    fields = [f for f in SONG_RECORD.fields if f.name != "source_path"]
     return (
         spark.read.schema(StructType(fields))
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
+        .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .option("multiLine", "false")
         .json(path)
         .select(F.col("_metadata.file_path").alias("source_path"), *[f.name for f in fields])
