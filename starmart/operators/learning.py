@@ -45,8 +45,12 @@ def transition_edges(plays_with_ids: DataFrame) -> DataFrame:
     order, an identified play of song a is directly followed by one of a different song b.
     Consecutive pairs come from the chunked previous-row operator, so a very long session
     is not sorted in one task."""
-    identified = plays_with_ids.filter(F.col("song_id").isNotNull()).select(
-        "sessionId", "ts", "itemInSession", "song_id"
+    # Read twice below (rows and chunk summaries): materialised once in the shared
+    # checkpoint folder rather than recomputing the de-duplication and lookup.
+    identified = (
+        plays_with_ids.filter(F.col("song_id").isNotNull())
+        .select("sessionId", "ts", "itemInSession", "song_id")
+        .checkpoint()
     )
     with_prev = previous_values(
         identified,

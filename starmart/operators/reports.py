@@ -19,6 +19,7 @@ from starmart.functions.time import (
     epoch_ms_to_whole_second,
     utc_date,
 )
+from starmart.operators.match import PLAY_KEYS, song_candidates
 from starmart.schema import EVENT_COLUMNS
 
 
@@ -27,17 +28,25 @@ def _distinct_users(c: str = "userId"):
     return F.count_distinct(F.when(non_empty_user(col), col))
 
 
-def song_play_counts(fact: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Plays per (artist_name, title) of identified plays.
+def identified_play_counts(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Identified plays per (song_id, artist_id), straight from the plays.
 
-    The fact is first reduced to one count per (song_id, artist_id); only those counts
-    meet the dimensions, so the joins see one row per song rather than one per play.
+    Plays are first counted per match key (title, artist name, length); that count is
+    combined inside each task before the shuffle, so however hot a song is, only one
+    row per key and task moves, and only the distinct keys meet the lookup candidates.
+    The result equals counting the rows of the keyed fact per id.
+    """
+    per_key = plays.groupBy(*PLAY_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    matched = per_key.join(song_candidates(songs, artists), PLAY_KEYS)
+    return matched.groupBy("song_id", "artist_id").agg(F.sum("n").alias("n"))
+
+
+def song_play_counts(per_id: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Plays per (artist_name, title) from counts per (song_id, artist_id).
+
+    Only the per-song counts meet the dimensions, so the joins see one row per song
+    rather than one per play; two ids sharing both names form one group.
     """
-    per_id = (
-        fact.filter(F.col("song_id").isNotNull() & F.col("artist_id").isNotNull())
-        .groupBy("song_id", "artist_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
     named = per_id.join(songs.select("song_id", "title"), "song_id").join(
         artists.select("artist_id", "artist_name"), "artist_id"
     )
@@ -107,8 +116,8 @@ def plays_by_level_month(events: DataFrame) -> DataFrame:
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """Events with copies merged: rows equal in every column but the file are one event.
-    The smallest file name is kept, so the choice is repeatable."""
-    return events.groupBy(*EVENT_COLUMNS).agg(F.min("source_path").alias("source_path"))
+    The file name is dropped, so the merge is a plain hash-based DISTINCT."""
+    return events.select(*EVENT_COLUMNS).distinct()
 
 
 def session_summary(events: DataFrame) -> DataFrame:
@@ -138,7 +147,7 @@ def user_activity_summary(events: DataFrame) -> DataFrame:
     ev = distinct_events(events).filter(non_empty_user("userId"))
     play = is_play()
     pair = F.when(play & F.col("song").isNotNull() & F.col("artist").isNotNull(), F.struct("song", "artist"))
-    last = F.max(F.struct("ts", "sessionId", "itemInSession", "source_path", "level"))
+    last = F.max(F.struct("ts", "sessionId", "itemInSession", "level"))
     return ev.groupBy(F.col("userId").alias("user_id")).agg(
         epoch_ms_to_timestamp(F.min("ts")).alias("first_seen"),
         epoch_ms_to_timestamp(F.max("ts")).alias("last_seen"),

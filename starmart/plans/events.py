@@ -244,15 +244,18 @@ SESSION_SUMMARY_SQL = f"""SELECT sessionId AS session_id, min({_UID}) AS user_id
   FROM (SELECT DISTINCT {_EVENT_COLS} FROM log_data) GROUP BY sessionId"""
 PAGE_EVENT_COUNTS_SQL = f"""SELECT page, auth, count(*) AS events, count(DISTINCT {_UID}) AS users,
   count(DISTINCT sessionId) AS sessions FROM log_data GROUP BY page, auth"""
-USER_ACTIVITY_SUMMARY_SQL = f"""WITH e AS (SELECT {_EVENT_COLS}, min(source_path) AS source_path
-  FROM log_data WHERE userId <> '' GROUP BY ALL)
-SELECT userId AS user_id, make_timestamp(min(ts) * 1000) AS first_seen,
+USER_ACTIVITY_SUMMARY_SQL = f"""WITH e AS (SELECT DISTINCT {_EVENT_COLS} FROM log_data
+  WHERE userId <> ''),
+l AS (SELECT userId, level FROM (SELECT userId, level, row_number() OVER (PARTITION BY userId
+  ORDER BY ts DESC, sessionId DESC, itemInSession DESC, level DESC NULLS LAST) AS rn FROM e)
+  WHERE rn = 1)
+SELECT e.userId AS user_id, make_timestamp(min(ts) * 1000) AS first_seen,
   make_timestamp(max(ts) * 1000) AS last_seen, count(DISTINCT sessionId) AS sessions,
   count(*) FILTER (WHERE page = 'NextSong') AS plays,
   count(DISTINCT CASE WHEN page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL
     THEN (song, artist) END) AS songs,
-  arg_max_null(level, (ts, sessionId, itemInSession, source_path)) AS level
-  FROM e GROUP BY userId"""
+  any_value(l.level) AS level
+  FROM e JOIN l ON e.userId = l.userId GROUP BY e.userId"""
 LATE_ARRIVALS_SQL = f"""SELECT source_path, fd AS file_date, count(*) AS rows,
   count(*) FILTER (WHERE CAST({_TS} AS DATE) < fd) AS late_rows,
   CAST(coalesce(max(CASE WHEN CAST({_TS} AS DATE) < fd THEN fd - CAST({_TS} AS DATE) END), 0)

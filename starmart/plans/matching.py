@@ -86,8 +86,8 @@ def matched_songplays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _play_counts(src) -> DataFrame:
-    looked_up = src.looked_up()
-    return reports.song_play_counts(looked_up, src.songs, src.artists)
+    per_id = reports.identified_play_counts(src.plays, src.songs, src.artists)
+    return reports.song_play_counts(per_id, src.songs, src.artists)
 
 
 def song_play_counts(spark: SparkSession, root: str) -> DataFrame:
