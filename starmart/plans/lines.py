@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans.common import SQL_RECORDS, inputs
-from starmart.session import new_run_dir
+from starmart.session import new_run_dir, spread
 from starmart.sources.log_lines import stage_lines_by_position, validate_log_lines
 from starmart.sources.songs import stage_song_files as stage_songs
 from starmart.sources.tables import read_input
@@ -29,15 +29,14 @@ def stage_song_files(spark: SparkSession, root: str) -> DataFrame:
 def stage_log_lines_by_position(spark: SparkSession, root: str) -> DataFrame:
     """Raw JSON lines staged by the ordered list of event field paths, replacing earlier
     staging; the number of lines that gave no row is logged."""
-    lines = read_input(spark, root, "log_lines")
+    raw = read_input(spark, root, "log_lines")
+    lines = spread(raw)
     staging = new_run_dir(spark, "stage_log_lines_by_position") + "/events"
     staged = stage_lines_by_position(lines)
     staged.write.mode("overwrite").parquet(staging)
     result = spark.read.schema(staged.schema).parquet(staging)
-    counts = lines.agg(F.count(F.lit(1)).alias("n")).crossJoin(
-        result.agg(F.count(F.lit(1)).alias("staged"))
-    ).first()
-    log.info("staged %d of %d lines; %d rejected", counts["staged"], counts["n"], counts["n"] - counts["staged"])
+    total, staged_rows = raw.count(), result.count()
+    log.info("staged %d of %d lines; %d rejected", staged_rows, total, total - staged_rows)
     return result
 
 
@@ -65,7 +64,7 @@ def split_log_lines(lines: DataFrame, accepted_path: str, quarantine_path: str,
 def quarantine_bad_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines that cannot be staged as they are, with the first reason that applies."""
     out = new_run_dir(spark, "quarantine_bad_log_lines")
-    lines = read_input(spark, root, "log_lines")
+    lines = spread(read_input(spark, root, "log_lines"))
     return split_log_lines(lines, f"{out}/events", f"{out}/quarantine")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings a job relies on: adaptive execution re-plans joins at runtime
 # (broadcasting a side only once its measured size is under the threshold, otherwise
@@ -93,3 +93,13 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
         for st in fs.listStatus(hpath)
         if st.isFile() and st.getPath().getName().endswith(suffix)
     )
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy per-row work, but only when
+    the input has fewer partitions than that: a large input already arrives in many
+    splits and is left as it is, without an extra shuffle."""
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
