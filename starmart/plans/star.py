@@ -335,3 +335,22 @@ STAR_LOAD_HOURLY_SQL = f"""SELECT md5(CAST(p.sessionId AS VARCHAR) || strftime({
   AND CAST(trunc(p.length) AS BIGINT) = CAST(trunc(r.duration) AS BIGINT)"""
 WRITE_PARTITIONED_SONGS_SQL = f"""SELECT DISTINCT song_id, title, artist_id, year, duration
   FROM {SQL_RECORDS}"""
+
+
+LOAD_STYLES = ("keyed", "warehouse", "lake", "hourly")
+
+
+def build_star(spark: SparkSession, root: str, out: str, style: str = "keyed") -> DataFrame:
+    """Raw songs and events to the five stored star tables under ``out`` in one of the
+    load styles, quality gates included; returns the fact as stored."""
+    if style == "keyed":
+        return build_keyed_star(spark, root, out)["songplays"]
+    if style == "warehouse":
+        return build_warehouse_star(spark, root, out)["songplays"]
+    if style == "lake":
+        build_lake_star(spark, root, out)
+        return read_lake_fact(spark, out)
+    if style == "hourly":
+        database = "starmart_hourly_" + out.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+        return with_retries(lambda: run_hourly_load(spark, root, out, database))
+    raise ValueError(f"unknown load style {style!r}; use one of {LOAD_STYLES}")

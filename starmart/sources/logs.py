@@ -17,20 +17,22 @@ def log_events(spark: SparkSession, root: str) -> DataFrame:
     return read_input(spark, root, "log_data")
 
 
-def read_log_json(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+def read_log_json(spark: SparkSession, path: str, strict: bool = False, infer: bool = False) -> DataFrame:
     """Read JSON-lines event files under ``path`` (any depth) with the raw declared types.
 
     ``userId`` is declared as text: reading it as a number would turn every value into a
-    null.  The file of each row is kept as ``source_path``.
+    null.  With ``infer`` the schema is inferred instead (a full extra scan).  The file of
+    each row is kept as ``source_path``.
     """
     fields = StructType([f for f in LOG_EVENT.fields if f.name != "source_path"])
+    reader = spark.read if infer else spark.read.schema(fields)
     return (
-        spark.read.schema(fields)
+        reader
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
         .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .json(path)
-        .select(F.col("_metadata.file_path").alias("source_path"), *fields.fieldNames())
+        .select(F.col("_metadata.file_path").alias("source_path"), "*")
     )
 
 

@@ -53,12 +53,13 @@ def create_tables(
     database: str,
     location: str,
 ) -> None:
-    """Create the database and empty typed tables, keeping any that already exist."""
+    """Create the database at ``location`` and empty typed tables in it, keeping any
+    that already exist.  Tables are managed (stored under the database folder), so
+    dropping one also removes its files."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for spec in specs:
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{database}`.`{spec.name}` ({spec.ddl()}) "
-            f"USING parquet LOCATION '{location}/{spec.name}'"
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{spec.name}` ({spec.ddl()}) USING parquet"
         )
 
 

@@ -25,21 +25,23 @@ def song_records(spark: SparkSession, root: str) -> DataFrame:
     return read_input(spark, root, "song_data").filter(is_visible_path("source_path"))
 
 
-def read_song_json_tree(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+def read_song_json_tree(spark: SparkSession, path: str, strict: bool = False, infer: bool = False) -> DataFrame:
     """Read every ``*.json`` song file under ``path`` at any depth, with the declared schema.
 
     Spark's listing skips names starting with '.' or '_' (notebook checkpoint folders
-    among them); the file of each record is kept as ``source_path``.
+    among them); the file of each record is kept as ``source_path``.  With ``infer`` the
+    schema is inferred from the files instead (a full extra scan).
     """
     fields = [f for f in SONG_RECORD.fields if f.name != "source_path"]
+    reader = spark.read if infer else spark.read.schema(StructType(fields))
     return (
-        spark.read.schema(StructType(fields))
+        reader
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
         .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .option("multiLine", "false")
         .json(path)
-        .select(F.col("_metadata.file_path").alias("source_path"), *[f.name for f in fields])
+        .select(F.col("_metadata.file_path").alias("source_path"), "*")
     )
 
 

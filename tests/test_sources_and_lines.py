@@ -132,3 +132,22 @@ def test_sql_over_views_binds_parameters(spark):
     df = spark.createDataFrame([("7", 1), ("77", 2)], "userId string, n int")
     out = sql_over_views(spark, {"t_views": df}, "SELECT n FROM t_views WHERE userId = :u", {"u": "77"})
     assert [r.n for r in out.collect()] == [2]
+
+
+def test_create_and_reset_tables(spark, scratch_dir):
+    from starmart.schema import STAR_TABLES
+    from starmart.sources import create_tables, reset_tables
+
+    create_tables(spark, STAR_TABLES.values(), "t_star_db", f"{scratch_dir}/db")
+    spark.createDataFrame([("S1", "T", "A", 0, 1.0)], STAR_TABLES["songs"].schema).write.insertInto("t_star_db.songs")
+    create_tables(spark, STAR_TABLES.values(), "t_star_db", f"{scratch_dir}/db")
+    assert spark.table("t_star_db.songs").count() == 1
+    reset_tables(spark, STAR_TABLES.values(), "t_star_db", f"{scratch_dir}/db")
+    assert spark.table("t_star_db.songs").count() == 0
+    assert spark.table("t_star_db.songplays").schema == STAR_TABLES["songplays"].schema
+
+
+def test_inferred_song_tree(spark, scratch_dir):
+    _write(f"{scratch_dir}/A/TR1.json", json.dumps(SONG))
+    row = read_song_json_tree(spark, scratch_dir, infer=True).first()
+    assert row.title == "Tune" and row.source_path.endswith("A/TR1.json")
