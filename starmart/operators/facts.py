@@ -29,6 +29,9 @@ FACT_COLUMNS = [
     "user_agent",
 ]
 
+# Hash buckets per minute when numbering facts, whose key order is open.
+KEY_BUCKETS = 16
+
 # Total order over play rows: event order, then every other column, so rows that tie
 # are identical and numbering never depends on partitioning.
 PLAY_ORDER = ["ts", "sessionId", "itemInSession", "source_path"] + [
@@ -63,7 +66,9 @@ def fact_keyed(
     """Keyed fact: one row per play, repeats kept, dense ``songplay_id`` after
     ``start_after``."""
     looked_up = matched_plays(events, songs, artists)
-    keyed = sequence_key(looked_up, PLAY_ORDER, start_after=start_after, name="songplay_id")
+    keyed = sequence_key(
+        looked_up, PLAY_ORDER, start_after=start_after, name="songplay_id", buckets=KEY_BUCKETS
+    )
     return keyed.select(
         "songplay_id", *_fact_columns(epoch_ms_to_timestamp("ts"))
     )
@@ -74,7 +79,7 @@ def fact_warehouse(events: DataFrame, song_records: DataFrame) -> DataFrame:
     matched = title_match(plays(events), song_records.select("title", "song_id", "artist_id"))
     rows = matched.select(*_fact_columns(epoch_ms_to_timestamp("ts")), "ts").distinct()
     order = ["ts"] + [c for c in FACT_COLUMNS if c != "start_time"]
-    keyed = sequence_key(rows, order, start_after=-1, name="songplay_id")
+    keyed = sequence_key(rows, order, start_after=-1, name="songplay_id", buckets=KEY_BUCKETS)
     return keyed.select("songplay_id", *FACT_COLUMNS)
 
 

@@ -33,17 +33,25 @@ def sequence_key(
     name: str = "seq",
     width_ms: int = CHUNK_MS,
     partition: Sequence[str] = (),
+    buckets: int = 1,
 ) -> DataFrame:
     """Number rows densely from ``start_after + 1`` in ``order`` (which must start with
     ``ts``), optionally restarting per ``partition`` group.
 
     Each chunk's rows are counted, the counts are accumulated into per-chunk offsets,
-    and each row gets its offset plus its ``row_number`` inside the chunk.  The result
-    equals a global ``row_number`` and does not depend on partitioning, provided
-    ``order`` breaks every tie between rows that differ.
+    and each row gets its offset plus its ``row_number`` inside the chunk.  With
+    ``buckets == 1`` the result equals a global ``row_number`` in ``order``; it never
+    depends on partitioning, provided ``order`` breaks every tie between rows that
+    differ.  When only density and repeatability matter (the order is open), ``buckets``
+    splits every time chunk further by a hash of the ordering columns, so even one very
+    busy minute is numbered by many tasks.
     """
     part = list(partition)
-    chunked = df.withColumn("_chunk", _chunk(ts, width_ms))
+    chunk = _chunk(ts, width_ms)
+    if buckets > 1:
+        # Minute-major, bucket-minor: still one dense, repeatable numbering.
+        chunk = chunk * F.lit(buckets) + F.pmod(F.xxhash64(*order), F.lit(buckets))
+    chunked = df.withColumn("_chunk", chunk)
     counts = chunked.groupBy(*part, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*part).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1

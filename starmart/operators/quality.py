@@ -102,11 +102,20 @@ def check_primary_key(df: DataFrame, table: str, keys: Sequence[str]) -> DataFra
 def check_foreign_key(
     child: DataFrame, table: str, column: str, parent: DataFrame, parent_column: str
 ) -> DataFrame:
-    """Child rows whose non-null reference has no parent row; nulls pass."""
+    """Child rows whose non-null reference has no parent row; nulls pass.
+
+    References are counted per value first (combined inside each task), so the
+    anti-join sees one row per distinct value however skewed the references are."""
     parents = parent.select(F.col(parent_column).alias("_k")).distinct()
-    refs = child.select(F.col(column).alias("_k")).filter(F.col("_k").isNotNull())
+    refs = (
+        child.select(F.col(column).alias("_k"))
+        .filter(F.col("_k").isNotNull())
+        .groupBy("_k")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     orphans = refs.join(parents, "_k", "left_anti")
-    return _report(orphans, table, "foreign_key", {column: F.count(F.lit(1))}, lambda o: o == 0)
+    observed = {column: F.coalesce(F.sum("_n"), F.lit(0))}
+    return _report(orphans, table, "foreign_key", observed, lambda o: o == 0)
 
 
 def check_max_length(df: DataFrame, table: str, cols: Sequence[str], width: int) -> DataFrame:

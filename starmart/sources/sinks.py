@@ -19,12 +19,14 @@ def write_partitioned(
 ) -> None:
     """One folder per value of the partition columns.
 
-    Rows are first clustered by the partition columns, so each folder is written by one
-    task as one file instead of one small file per task and folder.  Adaptive execution
-    splits an oversized cluster, so a hot partition value does not end up in one task.
+    Rows are first clustered by the partition columns (a ``rebalance`` hint), so a
+    folder is written by one task as one file instead of one small file per task and
+    folder.  Unlike a plain repartition, the hint lets adaptive execution split an
+    oversized cluster into several tasks (several files in the same folder), so a hot
+    partition value -- an unknown year, the current month -- does not end up in one task.
     """
     cols = list(cols)
-    df.repartition(*cols).write.mode(mode).partitionBy(*cols).parquet(path)
+    df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols).parquet(path)
 
 
 def write_bucketed(

@@ -57,3 +57,11 @@ def test_dense_ids_are_dense_and_unique(data):
     ids = dense_ids(data, "g", "i", buckets=4).collect()
     assert sorted(r.i for r in ids) == list(range(len(ids)))
     assert len({r.g for r in ids}) == len(ids)
+
+
+def test_bucketed_sequence_key_is_dense_and_repeatable(data):
+    a = sequence_key(data.repartition(3), ["ts", "k"], buckets=8, width_ms=60_000).select("k", "seq")
+    b = sequence_key(data.repartition(5), ["ts", "k"], buckets=8, width_ms=60_000).select("k", "seq")
+    rows = sorted(map(tuple, a.collect()))
+    assert rows == sorted(map(tuple, b.collect()))
+    assert sorted(r[1] for r in rows) == list(range(1, data.count() + 1))
