@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.events import EVENT_ORDER, non_empty_user, plays, user_id_int
+from starmart.functions.events import EVENT_ORDER, non_empty_user
 from starmart.functions.time import epoch_ms_to_timestamp
 from starmart.operators import dims, reports
 from starmart.operators.facts import PLAY_ORDER

@@ -83,18 +83,6 @@ def try_create_marker(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
-    """Paths of the files directly under ``path`` whose name ends with ``suffix``."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(
-        str(st.getPath().toString())
-        for st in fs.listStatus(hpath)
-        if st.isFile() and st.getPath().getName().endswith(suffix)
-    )
-
-
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread rows over the cluster's cores before CPU-heavy per-row work, but only when
     the input has fewer partitions than that: a large input already arrives in many
