@@ -11,12 +11,13 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -213,24 +214,47 @@ def upgrade_features(events: DataFrame) -> DataFrame:
     )
 
 
-def upgrade_propensity(events: DataFrame, holdout_fraction: float = 0.2) -> DataFrame:
-    """Fit a logistic regression of ``upgraded`` on the free-level behaviour, report the
-    area under the ROC curve on held-out listeners (chosen by a hash of their id, so the
-    split is repeatable), and score the listeners who are free now."""
-    feats = upgrade_features(events).cache()
-    held_out = (F.abs(F.hash("user_id")) % 100) < int(holdout_fraction * 100)
+@dataclass
+class UpgradeModel:
+    """A fitted upgrade model and its area under the ROC curve on held-out listeners
+    (None when the held-out listeners hold only one class)."""
+
+    assembler: VectorAssembler
+    scaler: StandardScalerModel
+    model: LogisticRegressionModel
+    held_out_auc: float | None
+
+    def score(self, feats: DataFrame) -> DataFrame:
+        return self.model.transform(self.scaler.transform(self.assembler.transform(feats)))
+
+
+def _held_out(key: str, fraction: float):
+    """A repeatable split: rows whose key hashes into the first ``fraction`` of 100."""
+    return (F.abs(F.xxhash64(key)) % 100) < int(fraction * 100)
+
+
+def fit_upgrade_model(feats: DataFrame, holdout_fraction: float = 0.2) -> UpgradeModel:
+    """Logistic regression (Spark ML) of ``upgraded`` on standardised free-level
+    behaviour, fitted on all but a hash-chosen share of listeners and evaluated on them."""
+    held_out = _held_out("user_id", holdout_fraction)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw")
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="upgraded", regParam=0.1, maxIter=50)
     train = assembler.transform(feats.filter(~held_out))
-    scaler_model = scaler.fit(train)
-    model = lr.fit(scaler_model.transform(train))
-    test = scaler_model.transform(assembler.transform(feats.filter(held_out)))
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(train)
+    lr = LogisticRegression(featuresCol="features", labelCol="upgraded", regParam=0.1, maxIter=50)
+    model = lr.fit(scaler.transform(train))
+    fitted = UpgradeModel(assembler, scaler, model, None)
+    test = fitted.score(feats.filter(held_out))
     if test.select("upgraded").distinct().count() == 2:
-        auc = BinaryClassificationEvaluator(labelCol="upgraded").evaluate(model.transform(test))
-        log.info("upgrade propensity: held-out area under ROC %.3f", auc)
-    scored = model.transform(scaler_model.transform(assembler.transform(feats.filter("currently_free"))))
-    return scored.select(
+        fitted.held_out_auc = BinaryClassificationEvaluator(labelCol="upgraded").evaluate(test)
+        log.info("upgrade propensity: held-out area under ROC %.3f", fitted.held_out_auc)
+    return fitted
+
+
+def upgrade_propensity(events: DataFrame, holdout_fraction: float = 0.2) -> DataFrame:
+    """Score the listeners who are free now with the fitted upgrade model."""
+    feats = upgrade_features(events).cache()
+    fitted = fit_upgrade_model(feats, holdout_fraction)
+    return fitted.score(feats.filter("currently_free")).select(
         "user_id",
         *FEATURES,
         vector_to_array("probability")[1].alias("upgrade_probability"),
@@ -254,23 +278,22 @@ def play_counts(plays_with_ids: DataFrame) -> DataFrame:
     return counts.join(users, "userId").join(songs, "song_id")
 
 
-def recommend_unplayed(plays_with_ids: DataFrame, k: int = 10, rank: int = 16, seed: int = 7) -> DataFrame:
-    """Top ``k`` songs per listener by implicit ALS score among songs they never played.
-
-    ALS ranks every song for every listener block by block and keeps a bounded top list
-    per listener.  The list first asks for ``2k`` songs; listeners left with fewer than
-    ``k`` unplayed songs are asked again with a doubled list, until each has ``k`` or
-    has played every song, so no unplayed candidate is ever cut off.
-    """
-    data = play_counts(plays_with_ids).checkpoint()
-    n_items = data.select("i").distinct().count()
+def _fit_als(data: DataFrame, rank: int, seed: int) -> ALSModel:
     als = ALS(
         userCol="u", itemCol="i", ratingCol="plays", implicitPrefs=True, rank=rank,
         maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop",
     )
-    model = als.fit(data)
-    played = data.select("u", "i")
-    users = data.select("u").distinct()
+    return als.fit(data)
+
+
+def top_unplayed(model: ALSModel, played: DataFrame, users: DataFrame, k: int, n_items: int) -> DataFrame:
+    """Top ``k`` items ``(u, i, score, rank)`` per user among items not in ``played``.
+
+    ALS ranks every item for every user block by block and keeps a bounded top list per
+    user.  The list first asks for ``2k`` items; users left with fewer than ``k``
+    unplayed items are asked again with a doubled list, until each has ``k`` or the list
+    covers every item, so no unplayed candidate is ever cut off.
+    """
     results = []
     want = 2 * k
     pending = users
@@ -282,11 +305,10 @@ def recommend_unplayed(plays_with_ids: DataFrame, k: int = 10, rank: int = 16, s
             .join(played, ["u", "i"], "left_anti")
             .checkpoint()
         )
-        have = recs.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
-        done = have.filter(F.col("n") >= k).select("u")
         if want >= n_items:
             results.append(recs)
             break
+        done = recs.groupBy("u").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= k).select("u")
         results.append(recs.join(done, "u", "left_semi"))
         pending = pending.join(done, "u", "left_anti").checkpoint()
         if pending.count() == 0:
@@ -296,9 +318,44 @@ def recommend_unplayed(plays_with_ids: DataFrame, k: int = 10, rank: int = 16, s
     for extra in results[1:]:
         recs = recs.unionByName(extra)
     order = Window.partitionBy("u").orderBy(F.desc("score"), F.asc("i"))
-    top = recs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return recs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+
+
+def recommend_unplayed(plays_with_ids: DataFrame, k: int = 10, rank: int = 16, seed: int = 7) -> DataFrame:
+    """Top ``k`` songs per listener by implicit ALS score among songs they never played."""
+    data = play_counts(plays_with_ids).checkpoint()
+    n_items = data.select("i").distinct().count()
+    model = _fit_als(data, rank, seed)
+    top = top_unplayed(model, data.select("u", "i"), data.select("u").distinct(), k, n_items)
     ids = data.select("u", "userId").distinct()
     song_ids = data.select("i", "song_id").distinct()
     return top.join(ids, "u").join(song_ids, "i").select(
         F.col("userId").alias("user_id"), "song_id", F.col("rank").cast("int").alias("rank"), "score"
     )
+
+
+def held_out_recall(
+    plays_with_ids: DataFrame, k: int = 10, holdout_fraction: float = 0.2, rank: int = 16, seed: int = 7
+) -> tuple[float, float]:
+    """Recall at ``k`` on held-out (listener, song) pairs, and what random picks of
+    unplayed songs would reach on average (``k`` / number of songs).
+
+    A hash-chosen share of the pairs is hidden, ALS is fitted on the rest, and each
+    listener's top ``k`` among songs not played in training is compared with the hidden
+    pairs."""
+    data = play_counts(plays_with_ids).withColumn(
+        "_test", _held_out_pair(holdout_fraction)
+    ).checkpoint()
+    train, test = data.filter(~F.col("_test")), data.filter(F.col("_test")).select("u", "i")
+    n_items = data.select("i").distinct().count()
+    model = _fit_als(train, rank, seed)
+    top = top_unplayed(model, train.select("u", "i"), test.select("u").distinct(), k, n_items)
+    stats = test.join(top.select("u", "i", F.lit(1).alias("hit")), ["u", "i"], "left").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count("hit").alias("hits")
+    ).first()
+    recall = stats["hits"] / stats["pairs"] if stats["pairs"] else 0.0
+    return recall, k / n_items
+
+
+def _held_out_pair(fraction: float):
+    return (F.abs(F.xxhash64("userId", "song_id")) % 100) < int(fraction * 100)

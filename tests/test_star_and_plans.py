@@ -148,3 +148,20 @@ def test_upgrade_scores_are_probabilities(spark):
 def test_quality_report_schema(spark):
     report = star.check_required_columns(spark, SMALL)
     assert report.schema == quality.REPORT_SCHEMA or [f.name for f in report.schema] == quality.REPORT_SCHEMA.fieldNames()
+
+
+def test_upgrade_model_beats_chance_on_held_out_listeners(spark):
+    from starmart.operators import learning as ops
+    from starmart.sources.logs import log_events
+
+    feats = ops.upgrade_features(log_events(spark, root("sf0.1"))).cache()
+    fitted = ops.fit_upgrade_model(feats)
+    assert fitted.held_out_auc is not None and fitted.held_out_auc > 0.6
+
+
+def test_recommendations_beat_random_on_held_out_plays(spark):
+    from starmart.operators import learning as ops
+    from starmart.plans.common import inputs
+
+    recall, random_recall = ops.held_out_recall(inputs(spark, root("sf0.01")).looked_up())
+    assert recall > 2 * random_recall
