@@ -41,9 +41,17 @@ def write_bucketed(
     """Save a catalogue table bucketed (and sorted) on ``key`` at ``path``.
 
     Two tables bucketed on their join key into the same number of buckets join without a
-    shuffle; sorted buckets also skip the sort of a sort-merge join.
+    shuffle; sorted buckets also skip the sort of a sort-merge join.  Rows are first
+    hash-partitioned on the key into as many partitions as buckets (the same hash the
+    bucketing uses), so each bucket is written as one file rather than one per task.
     """
-    writer = df.write.mode(mode).format("parquet").option("path", path).bucketBy(buckets, key)
+    writer = (
+        df.repartition(buckets, key)
+        .write.mode(mode)
+        .format("parquet")
+        .option("path", path)
+        .bucketBy(buckets, key)
+    )
     if sort:
         writer = writer.sortBy(key)
     writer.saveAsTable(table)
