@@ -36,26 +36,62 @@ class QualityCheckError(ValueError):
     """A quality gate found failed checks."""
 
 
-def _report(df: DataFrame, table: str, check: str, observed: Mapping[str | None, Column], ok) -> DataFrame:
-    """One aggregation over ``df`` giving one report row per entry of ``observed``."""
-    aggs = [c.cast("bigint").alias(f"_o{i}") for i, c in enumerate(observed.values())]
-    agg = df.agg(*aggs)
+# How each check judges its observed count.
+_PASSES = {
+    "not_empty": lambda o: o >= 1,
+    "not_null": lambda o: o == 0,
+    "primary_key": lambda o: o == 0,
+    "foreign_key": lambda o: o == 0,
+    "max_length": lambda o: o == 0,
+}
+
+
+def _report_rows(df: DataFrame, table: str, entries: Sequence[tuple[str, str | None, Column]]) -> DataFrame:
+    """One aggregation over ``df`` giving one report row per ``(check, column, observed)``
+    entry, so any number of checks on a table cost one scan of it."""
+    agg = df.agg(*[c.cast("bigint").alias(f"_o{i}") for i, (_, _, c) in enumerate(entries)])
     rows = F.array(
         *[
             F.struct(
-                F.lit(name).cast("string").alias("column_name"),
+                F.lit(check).alias("check"),
+                F.lit(column).cast("string").alias("column_name"),
                 F.col(f"_o{i}").alias("observed"),
+                _PASSES[check](F.col(f"_o{i}")).alias("passed"),
             )
-            for i, name in enumerate(observed.keys())
+            for i, (check, column, _) in enumerate(entries)
         ]
     )
-    out = agg.select(F.explode(rows).alias("r")).select(
+    return agg.select(F.explode(rows).alias("r")).select(
         F.lit(table).alias("table_name"),
-        F.lit(check).alias("check"),
+        F.col("r.check").alias("check"),
         F.col("r.column_name").alias("column_name"),
         F.col("r.observed").alias("observed"),
+        F.col("r.passed").alias("passed"),
     )
-    return out.withColumn("passed", ok(F.col("observed")))
+
+
+def _report(df: DataFrame, table: str, check: str, observed: Mapping[str | None, Column]) -> DataFrame:
+    return _report_rows(df, table, [(check, column, c) for column, c in observed.items()])
+
+
+def _distinct_keys(keys: Sequence[str]) -> Column:
+    keys = list(keys)
+    if len(keys) == 1:
+        return F.count_distinct(F.col(keys[0]))
+    all_set = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    return F.count_distinct(F.when(all_set, F.struct(*keys)))
+
+
+def check_rows_and_keys(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
+    """Not-empty and primary-key checks of each table from a single scan of it."""
+    reports = []
+    for name, df in tables.items():
+        keys = list(specs[name].primary_key)
+        entries = [("not_empty", None, F.count(F.lit(1)))]
+        if keys:
+            entries.append(("primary_key", ",".join(keys), F.count(F.lit(1)) - _distinct_keys(keys)))
+        reports.append(_report_rows(df, name, entries))
+    return _union(reports)
 
 
 def _union(reports: Sequence[DataFrame]) -> DataFrame:
@@ -75,7 +111,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def check_not_empty(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(
         [
-            _report(df, name, "not_empty", {None: F.count(F.lit(1))}, lambda o: o >= 1)
+            _report(df, name, "not_empty", {None: F.count(F.lit(1))})
             for name, df in tables.items()
         ]
     )
@@ -84,19 +120,14 @@ def check_not_empty(tables: Mapping[str, DataFrame]) -> DataFrame:
 def check_not_null(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
     """Nulls per required column; empty strings are values, not nulls."""
     observed = {c: F.count_if(F.col(c).isNull()) for c in cols}
-    return _report(df, table, "not_null", observed, lambda o: o == 0)
+    return _report(df, table, "not_null", observed)
 
 
 def check_primary_key(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
     """Rows minus distinct non-null keys: every null key and every extra copy counts."""
     keys = list(keys)
-    if len(keys) == 1:
-        distinct = F.count_distinct(F.col(keys[0]))
-    else:
-        all_set = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-        distinct = F.count_distinct(F.when(all_set, F.struct(*keys)))
-    observed = {",".join(keys): F.count(F.lit(1)) - distinct}
-    return _report(df, table, "primary_key", observed, lambda o: o == 0)
+    observed = {",".join(keys): F.count(F.lit(1)) - _distinct_keys(keys)}
+    return _report(df, table, "primary_key", observed)
 
 
 def check_foreign_key(
@@ -115,14 +146,14 @@ def check_foreign_key(
     )
     orphans = refs.join(parents, "_k", "left_anti")
     observed = {column: F.coalesce(F.sum("_n"), F.lit(0))}
-    return _report(orphans, table, "foreign_key", observed, lambda o: o == 0)
+    return _report(orphans, table, "foreign_key", observed)
 
 
 def check_max_length(df: DataFrame, table: str, cols: Sequence[str], width: int) -> DataFrame:
     """Values whose UTF-8 encoding is longer than ``width`` bytes (characters are not
     bytes: an accented letter takes two)."""
     observed = {c: F.count_if(F.octet_length(F.col(c)) > F.lit(width)) for c in cols}
-    return _report(df, table, "max_length", observed, lambda o: o == 0)
+    return _report(df, table, "max_length", observed)
 
 
 def check_star_not_null(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:

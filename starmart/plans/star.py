@@ -74,10 +74,8 @@ def build_keyed_star(spark: SparkSession, root: str, out: str) -> dict[str, Data
     write_parquet(dims.time_from_plays(src.events), f"{out}/time")
     write_parquet(fact_keyed(src.events, songs, artists), f"{out}/songplays")
     tables = {name: _read(spark, f"{out}/{name}", specs[name].schema) for name in GATE_ORDER}
-    report = (
-        quality.check_not_empty(tables)
-        .unionByName(quality.check_star_keys(tables, specs))
-        .unionByName(quality.check_star_references(tables, specs))
+    report = quality.check_rows_and_keys(tables, specs).unionByName(
+        quality.check_star_references(tables, specs)
     )
     quality.raise_on_failure(report, GATE_ORDER)
     return tables
