@@ -8,7 +8,7 @@ from starmart.functions.events import (
     non_empty_user,
     EVENT_ORDER,
 )
-from starmart.functions.keys import md5_bucket, session_second_key
+from starmart.functions.keys import md5_bucket, session_second_key, session_start_key
 from starmart.functions.paths import file_date, is_visible_path
 from starmart.functions.time import (
     calendar_parts,
@@ -30,6 +30,7 @@ __all__ = [
     "non_empty_user",
     "plays",
     "session_second_key",
+    "session_start_key",
     "user_id_int",
     "utc_date",
     "weekday",

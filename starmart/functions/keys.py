@@ -18,11 +18,16 @@ def session_second_key(session_id, ts_ms) -> Column:
 
     ``concat`` is null when either part is null, and so is the key.
     """
-    start = epoch_ms_to_whole_second(ts_ms)
-    # A whole-second TIMESTAMP_NTZ cast to text is exactly 'yyyy-MM-dd HH:mm:ss' and
-    # involves no time zone; date_format would shift local times that fall into a
-    # daylight-saving gap of the session time zone.
-    return F.md5(F.concat(_col(session_id).cast("string"), start.cast("string")))
+    return session_start_key(session_id, epoch_ms_to_whole_second(ts_ms))
+
+
+def session_start_key(session_id, start) -> Column:
+    """The hashed play key from a session id and a whole-second ``TIMESTAMP_NTZ`` start.
+
+    A whole-second TIMESTAMP_NTZ cast to text is exactly 'yyyy-MM-dd HH:mm:ss' and involves
+    no time zone; date_format would shift local times that fall into a daylight-saving
+    gap of the session time zone."""
+    return F.md5(F.concat(_col(session_id).cast("string"), _col(start).cast("string")))
 
 
 def md5_bucket(c, n: int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.events import is_play, non_empty_user, plays
-from starmart.functions.keys import md5_bucket, session_second_key
+from starmart.functions.keys import md5_bucket, session_start_key
 from starmart.functions.paths import file_date
 from starmart.functions.time import (
     epoch_ms_to_timestamp,
@@ -160,16 +160,21 @@ def user_activity_summary(events: DataFrame) -> DataFrame:
 
 def late_arrivals(events: DataFrame) -> DataFrame:
     """Per file: rows, rows whose UTC event date is before the file's date, and the
-    largest lateness in days (0 when none is late)."""
-    fdate = file_date("source_path")
-    lag_days = F.datediff(fdate, utc_date("ts"))
-    per_file = events.select("source_path", fdate.alias("file_date"), lag_days.alias("d"))
-    return per_file.groupBy("source_path", "file_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("d") > 0).alias("late_rows"),
-        F.coalesce(F.max(F.when(F.col("d") > 0, F.col("d"))), F.lit(0)).cast("int").alias(
-            "max_days_late"
-        ),
+    largest lateness in days (0 when none is late).
+
+    Rows are first counted per (file, event date), combined inside each task; the file
+    date is then parsed from the path once per such pair instead of once per row."""
+    per_day = events.groupBy("source_path", utc_date("ts").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    dated = per_day.withColumn("file_date", file_date("source_path")).withColumn(
+        "d", F.datediff("file_date", "event_date")
+    )
+    late = F.col("d") > 0
+    return dated.groupBy("source_path", "file_date").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("late_rows"),
+        F.coalesce(F.max(F.when(late, F.col("d"))), F.lit(0)).cast("int").alias("max_days_late"),
     )
 
 
@@ -251,26 +256,22 @@ def match_rate_by_day(looked_up: DataFrame) -> DataFrame:
 
 def songplay_hash_keys(events: DataFrame) -> DataFrame:
     """Plays per (session, whole-second start) with their hashed key; more than one play
-    means the key repeats."""
-    return (
-        plays(events)
-        .groupBy(
-            F.col("sessionId").alias("session_id"),
-            epoch_ms_to_whole_second("ts").alias("start_time"),
-        )
-        .agg(
-            F.first(session_second_key("sessionId", "ts")).alias("songplay_id"),
-            F.count(F.lit(1)).alias("plays"),
-        )
+    means the key repeats.  The key is hashed once per group, after counting."""
+    counts = plays(events).groupBy(
+        F.col("sessionId").alias("session_id"),
+        epoch_ms_to_whole_second("ts").alias("start_time"),
+    ).agg(F.count(F.lit(1)).alias("plays"))
+    return counts.select(
+        "session_id", "start_time", session_start_key("session_id", "start_time").alias("songplay_id"), "plays"
     )
 
 
 def rows_per_bucket(events: DataFrame, n: int = 16) -> DataFrame:
-    """Play rows per MD5 bucket of the user id, every bucket listed, with its share."""
+    """Play rows per MD5 bucket of the user id, every bucket listed, with its share.
+    Plays are counted per user first, so the hash runs once per user, not per row."""
     spark = events.sparkSession
-    counts = plays(events).groupBy(md5_bucket("userId", n).alias("bucket")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    per_user = plays(events).groupBy("userId").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_user.groupBy(md5_bucket("userId", n).alias("bucket")).agg(F.sum("n").alias("rows"))
     buckets = spark.range(n).select(F.col("id").cast("int").alias("bucket"))
     total = Window.partitionBy()
     return (
