@@ -51,7 +51,8 @@ def inputs(spark: SparkSession, root: str) -> Inputs:
     return Inputs(spark, root)
 
 
-# DuckDB building blocks of the reference SQL: visible song records and plays.
+# DuckDB building blocks of the SQL that restates each job for the tests: visible song
+# records, plays, user ids, the one-per-key dimensions and the song lookup.
 SQL_RECORDS = "(SELECT * FROM song_data WHERE NOT regexp_matches(source_path, '(^|/)[._]'))"
 SQL_PLAYS = "(SELECT * FROM log_data WHERE page = 'NextSong')"
 SQL_USER_INT = (
