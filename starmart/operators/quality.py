@@ -177,11 +177,40 @@ def check_star_keys(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSp
 def check_star_references(
     tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec], fact: str = "songplays"
 ) -> DataFrame:
-    return _union(
+    """All reference checks of the fact from one scan of it.
+
+    Each reference value is tagged with its column (values as text, which keeps equality
+    exact for ids, integers and timestamps), counted per (column, value) inside each
+    task, and anti-joined once against the tagged parent keys."""
+    refs = specs[fact].references
+    tagged = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in refs])
+    )
+    values = (
+        tables[fact]
+        .select(tagged.alias("r"))
+        .select("r.c", "r.v")
+        .filter(F.col("v").isNotNull())
+        .groupBy("c", "v")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    parents = _union(
         [
-            check_foreign_key(tables[fact], fact, col, tables[parent], parent_col)
-            for col, (parent, parent_col) in specs[fact].references.items()
+            tables[parent].select(F.lit(col).alias("c"), F.col(parent_col).cast("string").alias("v"))
+            for col, (parent, parent_col) in refs.items()
         ]
+    ).distinct()
+    orphans = values.join(parents, ["c", "v"], "left_anti")
+    per_column = orphans.groupBy("c").agg(F.sum("n").alias("n"))
+    spark = tables[fact].sparkSession
+    columns = spark.createDataFrame([(c,) for c in refs], "c string")
+    observed = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return columns.join(per_column, "c", "left").select(
+        F.lit(fact).alias("table_name"),
+        F.lit("foreign_key").alias("check"),
+        F.col("c").alias("column_name"),
+        observed.alias("observed"),
+        (observed == 0).alias("passed"),
     )
 
 

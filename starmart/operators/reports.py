@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.events import is_play, non_empty_user, plays
+from starmart.functions.events import is_play, non_empty_user, plays, user_id_int
 from starmart.functions.keys import md5_bucket, session_start_key
 from starmart.functions.paths import file_date
 from starmart.functions.time import (
@@ -65,11 +65,19 @@ def top_songs(counts: DataFrame, k: int = 10) -> DataFrame:
     return top.select(rank.alias("rank"), "artist_name", "title", "times_listened")
 
 
-def top_artists(named_plays: DataFrame) -> DataFrame:
-    """Per artist: identified plays, distinct listeners and distinct songs."""
-    return named_plays.groupBy("artist_id").agg(
+def top_artists(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Per artist: identified plays, distinct listeners and distinct songs.
+
+    Plays are counted per (match key, listener) before the lookup, so only those counts
+    meet the candidates; the names come from the one-row-per-artist dimension."""
+    per_key = plays.groupBy(*PLAY_KEYS, user_id_int("userId").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    matched = per_key.join(song_candidates(songs, artists), PLAY_KEYS)
+    named = matched.join(artists.select("artist_id", "artist_name"), "artist_id")
+    return named.groupBy("artist_id").agg(
         F.first("artist_name", ignorenulls=True).alias("artist_name"),
-        F.count(F.lit(1)).alias("plays"),
+        F.sum("n").alias("plays"),
         F.count_distinct("user_id").alias("listeners"),
         F.count_distinct("song_id").alias("songs"),
     )

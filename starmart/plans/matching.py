@@ -102,7 +102,8 @@ def top_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def top_artists(spark: SparkSession, root: str) -> DataFrame:
     """Artists by identified plays, distinct listeners and distinct songs."""
-    return reports.top_artists(_named_plays(inputs(spark, root)))
+    src = inputs(spark, root)
+    return reports.top_artists(src.plays, src.songs, src.artists)
 
 
 def users_by_level(spark: SparkSession, root: str) -> DataFrame:
