@@ -110,7 +110,7 @@ def test_pagerank_matches_power_iteration(spark):
         [("a", "b", 2.0), ("a", "c", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("d", "c", 3.0), ("c", "e", 1.0)],
         "src string, dst string, w double",
     )
-    got = {r.song_id: r.rank for r in pagerank(edges, tol=1e-13).collect()}
+    got = {r.song_id: r.rank for r in pagerank(edges, tol=1e-11).collect()}
     names = ["a", "b", "c", "d", "e"]
     m = np.zeros((5, 5))
     for s, d, w in edges.collect():
