@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from starmart.operators import dims, quality
 from starmart.operators.facts import fact_hourly, fact_keyed, fact_lake, fact_warehouse
 from starmart.plans.common import SQL_PLAYS, SQL_RECORDS, SQL_USER_INT, inputs
 from starmart.schema import SONGPLAYS, STAR_TABLES, Column, TableSpec
-from starmart.session import new_run_dir
+from starmart.session import new_run_dir, path_exists, try_create_marker
 from starmart.sources.sinks import (
     create_tables,
     write_bucketed,
@@ -278,10 +279,10 @@ def with_retries(task: Callable[[], DataFrame], retries: int = 3, delay_s: float
     raise AssertionError("unreachable")
 
 
-def run_hourly_load(spark: SparkSession, root: str, out: str, database: str) -> DataFrame:
-    """One scheduled run: create the tables if absent, replace staging, append the fact,
-    truncate and reload the dimensions from the fact and staging, then fail when any of
-    the five tables is empty."""
+def run_hourly_load(spark: SparkSession, root: str, out: str, database: str, run_id: str = "") -> DataFrame:
+    """One scheduled run: create the tables if absent, replace staging, append the fact
+    (once per ``run_id``, even when the run is retried), truncate and reload the dimensions from
+    the fact and staging, then fail when any of the five tables is empty."""
     create_tables(spark, HOURLY_SPECS.values(), database, f"{out}/warehouse")
     src = inputs(spark, root)
     staged_songs, staged_events = f"{out}/staging/songs", f"{out}/staging/events"
@@ -294,7 +295,13 @@ def run_hourly_load(spark: SparkSession, root: str, out: str, database: str) ->
     def table(name: str) -> str:
         return f"`{database}`.`{name}`"
 
-    fact.select(*HOURLY_SPECS["songplays"].schema.fieldNames()).write.insertInto(table("songplays"))
+    # A retried run must not append its facts twice: a marker written after the append
+    # tells a retry of the same run (same ``run_id``) to skip it; a new run has a new id.
+    run_id = run_id or uuid.uuid4().hex
+    appended = f"{out}/runs/{run_id}.facts-appended"
+    if not path_exists(spark, appended):
+        fact.select(*HOURLY_SPECS["songplays"].schema.fieldNames()).write.insertInto(table("songplays"))
+        try_create_marker(spark, appended)
     stored_fact = spark.table(table("songplays"))
     dims_now = {
         "songs": dims.songs_distinct(records),
@@ -313,7 +320,8 @@ def star_load_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled hourly load on empty tables, retried on failure; returns the fact."""
     out = new_run_dir(spark, "star_load_hourly")
     database = "starmart_hourly_" + out.rsplit("-", 1)[-1]
-    return with_retries(lambda: run_hourly_load(spark, root, out, database))
+    run_id = uuid.uuid4().hex
+    return with_retries(lambda: run_hourly_load(spark, root, out, database, run_id))
 
 
 _TS = "make_timestamp(p.ts * 1000)"
@@ -350,5 +358,6 @@ def build_star(spark: SparkSession, root: str, out: str, style: str = "keyed") -
         return read_lake_fact(spark, out)
     if style == "hourly":
         database = "starmart_hourly_" + out.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-        return with_retries(lambda: run_hourly_load(spark, root, out, database))
+        run_id = uuid.uuid4().hex
+        return with_retries(lambda: run_hourly_load(spark, root, out, database, run_id))
     raise ValueError(f"unknown load style {style!r}; use one of {LOAD_STYLES}")

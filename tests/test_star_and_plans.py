@@ -165,3 +165,12 @@ def test_recommendations_beat_random_on_held_out_plays(spark):
 
     recall, random_recall = ops.held_out_recall(inputs(spark, root("sf0.01")).looked_up())
     assert recall > 2 * random_recall
+
+
+def test_hourly_retry_does_not_append_twice(spark):
+    out = new_run_dir(spark, "test_hourly_retry")
+    database = "t_hourly_retry"
+    first = star.run_hourly_load(spark, SMALL, out, database, run_id="r1").count()
+    retried = star.run_hourly_load(spark, SMALL, out, database, run_id="r1").count()
+    next_hour = star.run_hourly_load(spark, SMALL, out, database, run_id="r2").count()
+    assert first == retried > 0 and next_hour == 2 * first
