@@ -17,7 +17,15 @@ from pyspark.sql import types as T
 
 from starmart.operators import dims, quality
 from starmart.operators.facts import fact_hourly, fact_keyed, fact_lake, fact_warehouse
-from starmart.plans.common import SQL_PLAYS, SQL_RECORDS, SQL_USER_INT, inputs
+from starmart.plans.common import (
+    SQL_ARTISTS_FIRST,
+    SQL_LOOKUP,
+    SQL_PLAYS,
+    SQL_RECORDS,
+    SQL_SONGS_FIRST,
+    SQL_USER_INT,
+    inputs,
+)
 from starmart.schema import SONGPLAYS, STAR_TABLES, Column, TableSpec
 from starmart.session import new_run_dir, path_exists, try_create_marker
 from starmart.sources.sinks import (
@@ -361,3 +369,117 @@ def build_star(spark: SparkSession, root: str, out: str, style: str = "keyed") -
         run_id = uuid.uuid4().hex
         return with_retries(lambda: run_hourly_load(spark, root, out, database, run_id))
     raise ValueError(f"unknown load style {style!r}; use one of {LOAD_STYLES}")
+
+
+# SQL restating the report jobs over the keyed star, for the tests.
+_SQL_USERS_LATEST = """(SELECT user_id, first_name, last_name, gender, level FROM (
+  SELECT uid AS user_id,
+    first_value(firstName) OVER w AS first_name, first_value(lastName) OVER w AS last_name,
+    first_value(gender) OVER w AS gender,
+    last_value(level) OVER (PARTITION BY uid ORDER BY ts, sessionId, itemInSession, source_path,
+      level NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS level,
+    row_number() OVER w AS rn
+  FROM (SELECT *, CASE WHEN regexp_full_match(userId, '[0-9]+') THEN TRY_CAST(userId AS INTEGER)
+    END AS uid FROM log_data WHERE page = 'NextSong') WHERE uid IS NOT NULL
+  WINDOW w AS (PARTITION BY uid ORDER BY ts, sessionId, itemInSession, source_path,
+    firstName NULLS FIRST, lastName NULLS FIRST, gender NULLS FIRST)) WHERE rn = 1)"""
+_SQL_TIME = """(SELECT DISTINCT make_timestamp(ts * 1000) AS start_time FROM log_data
+  WHERE page = 'NextSong' AND ts IS NOT NULL)"""
+_SQL_FACT = f"""(SELECT make_timestamp(ts * 1000) AS start_time,
+  {SQL_USER_INT} AS user_id, level, song_id, artist_id, location, userAgent AS user_agent
+  FROM {SQL_LOOKUP})"""
+_SQL_STAR = {
+    "songs": SQL_SONGS_FIRST,
+    "artists": SQL_ARTISTS_FIRST,
+    "users": _SQL_USERS_LATEST,
+    "time": _SQL_TIME,
+    "songplays": _SQL_FACT,
+}
+
+
+def _union_sql(parts: list[str]) -> str:
+    return "\nUNION ALL ".join(parts)
+
+
+TABLE_ROW_COUNTS_SQL = _union_sql(
+    [f"SELECT '{name}' AS table_name, count(*) AS rows FROM {sql}" for name, sql in _SQL_STAR.items()]
+)
+CHECK_TABLES_NOT_EMPTY_SQL = _union_sql(
+    [
+        f"""SELECT '{name}' AS table_name, 'not_empty' AS "check", CAST(NULL AS VARCHAR) AS column_name,
+  count(*) AS observed, count(*) >= 1 AS passed FROM {sql}"""
+        for name, sql in _SQL_STAR.items()
+    ]
+)
+CHECK_REQUIRED_COLUMNS_SQL = _union_sql(
+    [
+        f"""SELECT '{name}' AS table_name, 'not_null' AS "check", '{col}' AS column_name,
+  count(*) FILTER (WHERE {'NULL' if col == 'songplay_id' else col} IS NULL) AS observed,
+  count(*) FILTER (WHERE {'NULL' if col == 'songplay_id' else col} IS NULL) = 0 AS passed
+  FROM {_SQL_STAR[name]}"""
+        if col != "songplay_id"
+        else f"""SELECT '{name}', 'not_null', '{col}', 0, true"""
+        for name, spec in STAR_TABLES.items()
+        for col in spec.required
+    ]
+)
+CHECK_TEXT_WIDTHS_SQL = _union_sql(
+    [
+        f"""SELECT '{name}' AS table_name, 'max_length' AS "check", '{col}' AS column_name,
+  count(*) FILTER (WHERE strlen({col}) > 256) AS observed,
+  count(*) FILTER (WHERE strlen({col}) > 256) = 0 AS passed FROM {_SQL_STAR[name]}"""
+        for name, spec in STAR_TABLES.items()
+        for col in spec.text_columns
+    ]
+)
+CHECK_FOREIGN_KEYS_SQL = _union_sql(
+    [
+        f"""SELECT 'songplays' AS table_name, 'foreign_key' AS "check", '{col}' AS column_name,
+  count(*) AS observed, count(*) = 0 AS passed FROM {_SQL_FACT} f
+  WHERE f.{col} IS NOT NULL AND f.{col} NOT IN (SELECT {pcol} FROM {_SQL_STAR[parent]} WHERE {pcol} IS NOT NULL)"""
+        for col, (parent, pcol) in SONGPLAYS.references.items()
+    ]
+)
+_SQL_HOURLY_KEYS = f"""(SELECT md5(CAST(p.sessionId AS VARCHAR) || strftime(make_timestamp(
+  CAST(floor(p.ts / 1000) AS BIGINT) * 1000000), '%Y-%m-%d %H:%M:%S')) AS songplay_id
+  FROM {SQL_PLAYS} p LEFT JOIN {SQL_RECORDS} r ON p.song = r.title AND p.artist = r.artist_name
+  AND CAST(trunc(p.length) AS BIGINT) = CAST(trunc(r.duration) AS BIGINT))"""
+_SQL_DISTINCT_STAR = {
+    "songs": (f"(SELECT DISTINCT song_id, title, artist_id, year, duration FROM {SQL_RECORDS})", "song_id"),
+    "artists": (
+        f"""(SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude,
+  artist_longitude FROM {SQL_RECORDS})""",
+        "artist_id",
+    ),
+    "users": (
+        f"""(SELECT DISTINCT {SQL_USER_INT} AS user_id, firstName, lastName, gender, level
+  FROM {SQL_PLAYS} WHERE {SQL_USER_INT} IS NOT NULL)""",
+        "user_id",
+    ),
+    "time": (
+        f"""(SELECT DISTINCT make_timestamp(p.ts * 1000) AS start_time FROM {SQL_PLAYS} p
+  WHERE EXISTS (SELECT 1 FROM {SQL_RECORDS} r WHERE r.title = p.song))""",
+        "start_time",
+    ),
+    "songplays": (_SQL_HOURLY_KEYS, "songplay_id"),
+}
+CHECK_PRIMARY_KEYS_SQL = _union_sql(
+    [
+        f"""SELECT '{name}' AS table_name, 'primary_key' AS "check", '{key}' AS column_name,
+  count(*) - count(DISTINCT {key}) AS observed, count(*) - count(DISTINCT {key}) = 0 AS passed
+  FROM {sql}"""
+        for name, (sql, key) in _SQL_DISTINCT_STAR.items()
+    ]
+)
+ROWS_PER_STORED_PARTITION_SQL = f"""
+SELECT 'songs' AS table_name, 'year=' || year || '/artist_id=' || artist_id AS partition,
+  count(*) AS rows FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM {SQL_RECORDS})
+  GROUP BY 2
+UNION ALL SELECT 'time', 'year=' || year(start_time) || '/month=' || month(start_time), count(*)
+  FROM {_SQL_TIME} GROUP BY 2
+UNION ALL SELECT 'songplays', 'year=' || year || '/month=' || month, count(*)
+  FROM ({STAR_LOAD_LAKE_SQL}) GROUP BY 2
+UNION ALL SELECT 'artists', '', count(*) FROM (SELECT DISTINCT artist_id, artist_name,
+  artist_location, artist_latitude, artist_longitude FROM {SQL_RECORDS})
+UNION ALL SELECT 'users', '', count(*) FROM (SELECT DISTINCT {SQL_USER_INT} AS user_id, firstName,
+  lastName, gender, level FROM {SQL_PLAYS} WHERE {SQL_USER_INT} IS NOT NULL)"""
