@@ -483,3 +483,6 @@ UNION ALL SELECT 'artists', '', count(*) FROM (SELECT DISTINCT artist_id, artist
   artist_location, artist_latitude, artist_longitude FROM {SQL_RECORDS})
 UNION ALL SELECT 'users', '', count(*) FROM (SELECT DISTINCT {SQL_USER_INT} AS user_id, firstName,
   lastName, gender, level FROM {SQL_PLAYS} WHERE {SQL_USER_INT} IS NOT NULL)"""
+WRITE_BUCKETED_STAR_SQL = f"""SELECT make_timestamp(l.ts * 1000) AS start_time,
+  {SQL_USER_INT.replace('userId', 'l.userId')} AS user_id, l.sessionId AS session_id,
+  s.song_id, s.title, s.duration FROM {SQL_LOOKUP} l JOIN {SQL_SONGS_FIRST} s ON l.song_id = s.song_id"""
