@@ -76,7 +76,7 @@ def top_artists(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataF
     matched = per_key.join(song_candidates(songs, artists), PLAY_KEYS)
     named = matched.join(artists.select("artist_id", "artist_name"), "artist_id")
     return named.groupBy("artist_id").agg(
-        F.first("artist_name", ignorenulls=True).alias("artist_name"),
+        F.min("artist_name").alias("artist_name"),
         F.sum("n").alias("plays"),
         F.count_distinct("user_id").alias("listeners"),
         F.count_distinct("song_id").alias("songs"),
