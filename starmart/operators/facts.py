@@ -79,7 +79,11 @@ def fact_warehouse(events: DataFrame, song_records: DataFrame) -> DataFrame:
     matched = title_match(plays(events), song_records.select("title", "song_id", "artist_id"))
     rows = matched.select(*_fact_columns(epoch_ms_to_timestamp("ts")), "ts").distinct()
     order = ["ts"] + [c for c in FACT_COLUMNS if c != "start_time"]
-    keyed = sequence_key(rows, order, start_after=-1, name="songplay_id", buckets=KEY_BUCKETS)
+    # The distinct title matches are costly to recompute (shared titles multiply plays),
+    # so the numbering reads them from one checkpoint.
+    keyed = sequence_key(
+        rows, order, start_after=-1, name="songplay_id", buckets=KEY_BUCKETS, materialize=True
+    )
     return keyed.select("songplay_id", *FACT_COLUMNS)
 
 

@@ -34,6 +34,7 @@ def sequence_key(
     width_ms: int = CHUNK_MS,
     partition: Sequence[str] = (),
     buckets: int = 1,
+    materialize: bool = False,
 ) -> DataFrame:
     """Number rows densely from ``start_after + 1`` in ``order`` (which must start with
     ``ts``), optionally restarting per ``partition`` group.
@@ -47,6 +48,10 @@ def sequence_key(
     busy minute is numbered by many tasks.
     """
     part = list(partition)
+    if materialize:
+        # Counts and rows are two reads of the input: materialise it once in the shared
+        # checkpoint folder instead of computing everything upstream twice.
+        df = df.checkpoint()
     chunk = _chunk(ts, width_ms)
     if buckets > 1:
         # Minute-major, bucket-minor: still one dense, repeatable numbering.
