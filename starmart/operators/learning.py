@@ -18,7 +18,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.events import is_play, non_empty_user
@@ -72,6 +72,7 @@ def pagerank(
     max_iter: int = 500,
     check_every: int = 10,
     extrapolate_every: int = 10,
+    spread_size: int = 100_000,
 ) -> DataFrame:
     """PageRank of the nodes on weighted edges ``(src, dst, w)``:
 
@@ -80,8 +81,9 @@ def pagerank(
 
     Each step is one join of a fixed transition table with the ranks and one grouped
     sum, so a step reads the ranks once and many steps can be planned together.  The
-    mass of dangling nodes flows through one virtual node, which spreads it evenly over
-    all N nodes on the next step; at the fixed point this is exactly the formula above.
+    mass of dangling nodes flows through virtual nodes -- one collector, then spreaders
+    that each cover at most ``spread_size`` nodes -- which hand it evenly to all N nodes
+    two steps later; at the fixed point this is exactly the formula above.
     A self-edge per node carries its previous rank along, for the convergence test.
     Every ``check_every`` steps the ranks are checkpointed (cutting the lineage) and the
     L1 change of the last step is compared with ``tol``; every ``extrapolate_every`` steps
@@ -108,23 +110,42 @@ def pagerank(
     real = edges.join(out_weight, "src").select(
         *key("src", False), *key("dst", False), (F.col("w") / F.col("out_w")).alias("p"), F.lit(True).alias("flow")
     )
+    def edge(src, src_virtual: bool, dst, dst_virtual: bool, p: Column) -> list[Column]:
+        """Columns of a flow edge; ``src`` and ``dst`` are columns or fixed node names."""
+        src = F.lit(src) if isinstance(src, str) else src
+        dst = F.lit(dst) if isinstance(dst, str) else dst
+        return [
+            src.alias("src"), F.lit(src_virtual).alias("src_virtual"),
+            dst.alias("dst"), F.lit(dst_virtual).alias("dst_virtual"),
+            p.cast("double").alias("p"), F.lit(True).alias("flow"),
+        ]
+
+    # Dangling mass: every dangling node -> one collector "d" -> S spreaders "e<t>" ->
+    # the nodes of their hash group.  No key carries more than about ``spread_size``
+    # edges, so no task holds an edge per node.
+    groups = max(1, -(-n // spread_size))
+    group_of = F.concat(F.lit("e"), F.pmod(F.xxhash64("node"), F.lit(groups)).cast("string"))
+    grouped = nodes.withColumn("g", group_of)
+    group_sizes = grouped.groupBy("g").agg(F.count(F.lit(1)).alias("size"))
     dangling = nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti").select(
-        F.col("node").alias("src"), F.lit(False).alias("src_virtual"),
-        F.lit("").alias("dst"), F.lit(True).alias("dst_virtual"), F.lit(1.0).alias("p"), F.lit(True).alias("flow"),
+        *edge(F.col("node"), False, "d", True, F.lit(1.0))
     )
-    spread = nodes.select(
-        F.lit("").alias("src"), F.lit(True).alias("src_virtual"),
-        F.col("node").alias("dst"), F.lit(False).alias("dst_virtual"), F.lit(1.0 / n).alias("p"), F.lit(True).alias("flow"),
+    collect = group_sizes.select(*edge("d", True, F.col("g"), True, F.col("size") / F.lit(n)))
+    spread = grouped.join(group_sizes, "g").select(
+        *edge(F.col("g"), True, F.col("node"), False, F.lit(1.0) / F.col("size"))
+    )
+    virtual_nodes = group_sizes.select(F.col("g").alias("node")).union(
+        spark.range(1).select(F.lit("d").alias("node"))
     )
     all_nodes = nodes.select("node", F.lit(False).alias("virtual")).union(
-        spark.range(1).select(F.lit("").alias("node"), F.lit(True).alias("virtual"))
+        virtual_nodes.select("node", F.lit(True).alias("virtual"))
     )
     selfs = all_nodes.select(
         F.col("node").alias("src"), F.col("virtual").alias("src_virtual"),
         F.col("node").alias("dst"), F.col("virtual").alias("dst_virtual"), F.lit(1.0).alias("p"), F.lit(False).alias("flow"),
     )
     transitions = (
-        real.unionByName(dangling).unionByName(spread).unionByName(selfs)
+        real.unionByName(dangling).unionByName(collect).unionByName(spread).unionByName(selfs)
         .repartition("src", "src_virtual")
         .checkpoint()
     )

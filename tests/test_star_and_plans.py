@@ -101,7 +101,8 @@ def test_hot_listener_history_is_numbered_per_time_chunk(spark):
     assert numbering and all(", [_chunk#" in line for line in numbering)
 
 
-def test_pagerank_matches_power_iteration(spark):
+@pytest.mark.parametrize("spread_size", [100_000, 2])
+def test_pagerank_matches_power_iteration(spark, spread_size):
     import numpy as np
 
     from starmart.operators.learning import pagerank
@@ -110,7 +111,7 @@ def test_pagerank_matches_power_iteration(spark):
         [("a", "b", 2.0), ("a", "c", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("d", "c", 3.0), ("c", "e", 1.0)],
         "src string, dst string, w double",
     )
-    got = {r.song_id: r.rank for r in pagerank(edges, tol=1e-11).collect()}
+    got = {r.song_id: r.rank for r in pagerank(edges, tol=1e-11, spread_size=spread_size).collect()}
     names = ["a", "b", "c", "d", "e"]
     m = np.zeros((5, 5))
     for s, d, w in edges.collect():
