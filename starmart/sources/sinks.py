@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.schema import TableSpec
 
@@ -15,18 +16,44 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
 
 
 def write_partitioned(
-    df: DataFrame, path: str, cols: Iterable[str], mode: str = "errorifexists"
+    df: DataFrame,
+    path: str,
+    cols: Iterable[str],
+    mode: str = "errorifexists",
+    partitions: int | None = None,
 ) -> None:
     """One folder per value of the partition columns.
 
-    Rows are first clustered by the partition columns (a ``rebalance`` hint), so a
-    folder is written by one task as one file instead of one small file per task and
-    folder.  Unlike a plain repartition, the hint lets adaptive execution split an
-    oversized cluster into several tasks (several files in the same folder), so a hot
-    partition value -- an unknown year, the current month -- does not end up in one task.
+    Rows are clustered by the partition columns over ``partitions`` tasks (default: the
+    shuffle partitions or the cluster's cores, whichever is more), so a folder is
+    normally written by one task as one file.  A partition value holding more than
+    1/``partitions`` of the rows (an unknown year, the current month) is salted over
+    proportionally many tasks instead, so no task writes a hot value alone.  Finding the
+    hot values costs one aggregation over the partition columns; there can be at most
+    ``partitions`` of them, so the list is small enough to broadcast.
     """
     cols = list(cols)
-    df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols).parquet(path)
+    spark = df.sparkSession
+    n = partitions or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    )
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    share = total / n
+    hot = counts.filter(F.col("_rows") > F.lit(share)).select(
+        *cols, F.ceil(F.col("_rows") / F.lit(max(share, 1.0))).cast("int").alias("_spread")
+    )
+    salt = F.when(
+        F.col("_spread").isNotNull(), F.pmod(F.xxhash64(*df.columns), F.col("_spread"))
+    ).otherwise(F.lit(0))
+    salted = df.join(F.broadcast(hot), cols, "left").select(*df.columns, salt.alias("_salt"))
+    (
+        salted.repartition(n, *cols, "_salt")
+        .drop("_salt")
+        .write.mode(mode)
+        .partitionBy(*cols)
+        .parquet(path)
+    )
 
 
 def write_bucketed(

@@ -151,3 +151,14 @@ def test_inferred_song_tree(spark, scratch_dir):
     _write(f"{scratch_dir}/A/TR1.json", json.dumps(SONG))
     row = read_song_json_tree(spark, scratch_dir, infer=True).first()
     assert row.title == "Tune" and row.source_path.endswith("A/TR1.json")
+
+
+def test_partitioned_write_splits_a_hot_value(spark, scratch_dir):
+    rows = [(i, 0 if i < 900 else 1990 + i % 5, "A" if i < 900 else f"B{i % 7}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "n int, year int, artist_id string")
+    out = f"{scratch_dir}/hot"
+    write_partitioned(df, out, ["year", "artist_id"], partitions=4)
+    hot_files = [f for f in os.listdir(f"{out}/year=0/artist_id=A") if f.endswith(".parquet")]
+    assert len(hot_files) > 1
+    back = spark.read.schema(df.schema).parquet(out)
+    assert sorted(map(tuple, back.select(*df.columns).collect())) == sorted(rows)
