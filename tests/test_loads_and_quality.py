@@ -130,3 +130,24 @@ def test_checks_pass_on_clean_input(spark):
         .unionByName(quality.check_foreign_key(df, "t", "k", df, "k"))
     )
     assert quality.raise_on_failure(report).filter(~F.col("passed")).count() == 0
+
+
+def test_insert_if_absent_same_for_any_ordered_split(spark, scratch_dir):
+    rnd = random.Random(11)
+    schema = "source_path string, song_id string, title string, artist_id string, year int, duration double"
+    batch = [
+        (f"f{i:03d}.json", f"S{rnd.randint(1, 8)}", rnd.choice(["A", "B", None]), "R1", rnd.choice([0, 1999]), 1.0)
+        for i in range(30)
+    ]
+    order = ["source_path", "title", "artist_id", "year", "duration"]
+    results = []
+    for split in (30, 11):
+        target = f"{scratch_dir}/songs-{split}"
+        spark.createDataFrame([("S1", "Stored", "R0", 1990, 2.0)], STORED_SONGS).write.parquet(target)
+        parts = [batch[:split], batch[split:]] if split < 30 else [batch]
+        for part in parts + [parts[-1]]:
+            df = spark.createDataFrame(part, schema)
+            loads.insert_if_absent(spark, df, target, STORED_SONGS, ["song_id"], order)
+        results.append(sorted(map(tuple, spark.read.parquet(target).collect())))
+    assert results[0] == results[1]
+    assert ("S1", "Stored", "R0", 1990, 2.0) in results[0]
