@@ -162,3 +162,12 @@ def test_partitioned_write_splits_a_hot_value(spark, scratch_dir):
     assert len(hot_files) > 1
     back = spark.read.schema(df.schema).parquet(out)
     assert sorted(map(tuple, back.select(*df.columns).collect())) == sorted(rows)
+
+
+def test_event_json_glob_with_inferred_schema(spark, scratch_dir):
+    # Made-up event lines in two daily files.
+    _write(f"{scratch_dir}/2018/11/2018-11-01-events.json", '{"ts": 1, "userId": "7", "page": "NextSong"}\n')
+    _write(f"{scratch_dir}/2018/11/2018-11-02-events.json", '{"ts": 2, "userId": "", "page": "Home"}\n')
+    rows = read_log_json(spark, f"{scratch_dir}/2018/11/*-events.json", infer=True).collect()
+    assert sorted((r.ts, r.userId, r.page) for r in rows) == [(1, "7", "NextSong"), (2, "", "Home")]
+    assert all(r.source_path.endswith("-events.json") for r in rows)
