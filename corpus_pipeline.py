@@ -17,7 +17,8 @@ from starmart.llm.common import stored, table
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     rules = quality.learn_from_labels(docs, table(spark, root, "labels"))
-    return quality.judge(docs, rules).where("kept").select(docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return quality.judge(rows, rules).where("kept").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,10 +37,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace secrets in the texts by a placeholder."""
-    found = secrets.with_secrets(docs, secrets.train(secrets.example_findings()))
+    rows = docs.select("text", F.struct("*").alias("row"))
+    found = secrets.with_secrets(rows, secrets.train(secrets.example_findings()))
     text = F.coalesce("secrets.redacted", "text")
-    changed = {"text": text, "n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)}
-    return found.select([changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    changed = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return found.select([
+        changed[f.name].cast(f.dataType).alias(f.name) if f.name in changed else F.col("row")[f.name].alias(f.name)
+        for f in docs.schema
+    ])
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

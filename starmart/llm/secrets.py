@@ -159,12 +159,12 @@ def example_findings(rows: int = 6000, seed: int = 3) -> pd.DataFrame:
         lambda: f"20{r.integers(10, 30)}-0{r.integers(1, 9)}-1{r.integers(9)}-{word()}-{word()}", lambda: f"{word()}_{word()}_{word()}_v{r.integers(99)}",
         lambda: f"www.{word()}{r.integers(99)}.example.org/{word()}", lambda: f"{word()}{word()}{word()}{r.integers(99)}.{word()}",
     ]
-    places = ['key = "', "Authorization: Bearer ", "export KEY=", "", "id: ", "see ", "(", '"']
+    places = ['key = "', "Authorization: Bearer ", "set KEY ", "", "id: ", "see ", "(", '"']
     made = []
     for _ in range(rows):
         secret = bool(r.integers(2))
         before = " ".join(word() for _ in range(4)) + " " + pick(places)
-        after = pick(['"', '",', " ", ".", "\n", ")", "!!"]) + word() + " " + word()
+        after = pick(['"', '",', " ", ". ", "\n", ")", "!!"]) + word() + " " + word()
         if r.random() < 0.3:  # the letter case of the surroundings says nothing
             before, after = before.upper(), after.upper()
         made.append((before, pick(secrets if secret else others)(), after, secret))
