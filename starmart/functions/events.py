@@ -30,7 +30,7 @@ def user_id_int(c: str | Column = "userId") -> Column:
     int range become null; the check comes before the cast, so nothing raises.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 def non_empty_user(c: str | Column = "userId") -> Column:

@@ -196,6 +196,8 @@ def pagerank(
                 break
             if extrapolate_every and i % extrapolate_every == 0:
                 ranks = extrapolate(ranks)
+    else:
+        raise RuntimeError(f"pagerank did not converge within {max_iter} steps")
     return ranks.filter(~F.col("virtual")).select(F.col("node").alias("song_id"), "rank")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 # Default chunk width: one minute of event time, in milliseconds.
 CHUNK_MS = 60_000
+DAY_MS = 24 * 60 * 60 * 1000
 
 
 def _chunk(ts: str, width_ms: int) -> Column:
@@ -58,11 +59,18 @@ def sequence_key(
         chunk = chunk * F.lit(buckets) + F.pmod(F.xxhash64(*order), F.lit(buckets))
     chunked = df.withColumn("_chunk", chunk)
     counts = chunked.groupBy(*part, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy(*part).orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(
-        *part, "_chunk", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off")
+    # Accumulated within each day, then over one row per day.
+    day = F.floor(F.col("_chunk") * F.lit(width_ms) / F.lit(buckets * DAY_MS))
+    counts = counts.withColumn("_day", day)
+
+    def before(df: DataFrame, keys: list[str], by: str, name: str) -> DataFrame:
+        running = Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(name, F.coalesce(F.sum("_n").over(running), F.lit(0)))
+
+    days = before(counts.groupBy(*part, "_day").agg(F.sum("_n").alias("_n")), part, "_day", "_before").drop("_n")
+    within = before(counts, [*part, "_day"], "_chunk", "_within")
+    offsets = within.join(days, [*part, "_day"]).select(
+        *part, "_chunk", (F.col("_before") + F.col("_within")).alias("_off")
     )
     inner = Window.partitionBy(*part, "_chunk").orderBy(*order)
     start = start_after if isinstance(start_after, Column) else F.lit(start_after)

@@ -341,3 +341,55 @@ def approx_daily_unique_users(events: DataFrame, rsd: float = 0.01) -> DataFrame
         )
     )
 
+
+WEEK_MS = 7 * 24 * 60 * 60 * 1000
+
+
+def listener_retention(events: DataFrame) -> DataFrame:
+    """Per registration week and number of weeks after the first play, how many listeners
+    played again in that week, out of those for whom the week is over."""
+    played = plays(events)
+    own = played.filter(non_empty_user("userId"))
+    # One row per listener, combined inside each task first.
+    first = own.groupBy("userId").agg(F.min("ts").alias("first"), F.min("registration").alias("registered"))
+    registered_day = F.floor(F.col("registered") / F.lit(WEEK_MS // 7)).cast("int")
+    # Day 0 of the epoch was a Thursday.
+    monday = F.date_add(F.lit("1970-01-01").cast("date"), registered_day - F.pmod(registered_day + 3, F.lit(7)))
+    latest = played.agg(F.max("ts").alias("latest"))
+    weeks = F.floor((F.col("latest") - F.col("first")) / F.lit(WEEK_MS)).cast("int")
+    # `latest` is a single row.
+    over = (
+        first.join(F.broadcast(latest)).withColumn("weeks", weeks).filter("weeks > 0")
+        .select("userId", monday.alias("cohort_week"), F.explode(F.sequence(F.lit(0), F.col("weeks") - 1)).alias("weeks_after"))
+    )
+    active = (
+        own.select("userId", "ts").distinct().join(first, "userId")
+        .select("userId", F.floor((F.col("ts") - F.col("first")) / F.lit(WEEK_MS)).cast("int").alias("weeks_after"), F.lit(1).alias("active"))
+        .distinct()
+    )
+    counted = over.join(active, ["userId", "weeks_after"], "left").groupBy("cohort_week", "weeks_after").agg(
+        F.count(F.lit(1)).alias("listeners"), F.count("active").alias("active")
+    )
+    return counted.withColumn("retention", F.col("active") / F.col("listeners"))
+
+
+def artist_daily_trend(identified: DataFrame, artists: DataFrame, days: int = 7) -> DataFrame:
+    """Daily plays per artist with the average over that day and the days before it.
+
+    Each day's plays are passed on to the days whose average they enter, so no window runs
+    over an artist's history."""
+    daily = (
+        identified.filter(F.col("artist_id").isNotNull())
+        .groupBy("artist_id", epoch_ms_to_timestamp("ts").cast("date").alias("played")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    # A single row.
+    span = F.broadcast(daily.agg(F.min("played").alias("earliest"), F.max("played").alias("latest")))
+    entered = daily.withColumn("after", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).withColumn("day", F.date_add("played", F.col("after")))
+    sums = entered.groupBy("artist_id", "day").agg(
+        F.sum(F.when(F.col("after") == 0, F.col("n")).otherwise(0)).alias("plays"), F.sum("n").alias("recent")
+    )
+    passed = F.least(F.lit(days), F.datediff("day", "earliest") + 1)
+    return (
+        sums.join(span).filter("day <= latest").join(artists.select("artist_id", "artist_name"), "artist_id")
+        .select("artist_id", "day", "artist_name", "plays", (F.col("recent") / passed).alias("avg_7d"))
+    )

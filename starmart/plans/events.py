@@ -9,7 +9,6 @@ from starmart.functions.events import EVENT_ORDER, non_empty_user
 from starmart.functions.time import epoch_ms_to_timestamp
 from starmart.operators import dims, reports
 from starmart.operators.facts import PLAY_ORDER
-from starmart.operators.match import title_match
 from starmart.operators.ordered import carry_forward_max, previous_values, sequence_key
 from starmart.plans.common import SQL_PLAYS, SQL_RECORDS, SQL_USER_INT, inputs
 from starmart.session import new_run_dir
@@ -132,11 +131,16 @@ def song_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def time_from_fact(spark: SparkSession, root: str) -> DataFrame:
     """Time rows of the title-matched fact's distinct start times, Sunday = 0."""
     src = inputs(spark, root)
-    matched = title_match(src.plays, src.records.select("title", "song_id", "artist_id"))
-    starts = matched.select(epoch_ms_to_timestamp("ts").alias("start_time"))
+    titles = src.records.select(F.col("title").alias("song"))
+    starts = src.plays.join(titles, "song", "left_semi").select(epoch_ms_to_timestamp("ts").alias("start_time"))
     return dims.time_from_fact(starts, "sun0", distinct=True)
 
 
+def listener_retention_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Share of listeners active again N weeks after their first play, per registration week."""
+    return reports.listener_retention(inputs(spark, root).events)
+
+
 def level_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every change of a listener's level, with the time it was first seen."""
     events = inputs(spark, root).events.filter(

@@ -52,7 +52,7 @@ def append_songplays(spark: SparkSession, root: str) -> DataFrame:
 
 def _users_batch(events: DataFrame) -> DataFrame:
     """Plays with an all-digit user id, as a bigint ``user_id``, with the event order."""
-    uid = F.when(F.col("userId").rlike("^[0-9]+$"), F.col("userId").try_cast("bigint"))
+    uid = F.when(F.col("userId").rlike(r"^[0-9]+\z"), F.col("userId").try_cast("bigint"))
     return (
         plays(events)
         .withColumn("user_id", uid)

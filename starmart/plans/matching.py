@@ -106,6 +106,12 @@ def top_artists(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_artists(src.plays, src.songs, src.artists)
 
 
+def artist_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily identified plays per artist with a 7-day moving average."""
+    src = inputs(spark, root)
+    return reports.artist_daily_trend(src.looked_up(), src.artists)
+
+
 def users_by_level(spark: SparkSession, root: str) -> DataFrame:
     """Users of the one-row-per-user dimension, counted per subscription level."""
     return reports.users_by_level(dims.users_latest(inputs(spark, root).events))

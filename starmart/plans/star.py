@@ -27,7 +27,7 @@ from starmart.plans.common import (
     inputs,
 )
 from starmart.schema import SONGPLAYS, STAR_TABLES, Column, TableSpec
-from starmart.session import new_run_dir, path_exists, try_create_marker
+from starmart.session import find_paths, new_run_dir, try_create_marker
 from starmart.sources.sinks import (
     create_tables,
     write_bucketed,
@@ -202,7 +202,8 @@ def star_load_lake(spark: SparkSession, root: str) -> DataFrame:
 def read_month_of_plays(spark: SparkSession, root: str, year: int = 2025, month: int = 4) -> DataFrame:
     """One month of the lake fact, reading only that month's folders."""
     out = new_run_dir(spark, "read_month_of_plays")
-    build_lake_star(spark, root, out)
+    src = inputs(spark, root)
+    write_partitioned(fact_lake(src.events, dims.songs_distinct(src.records)), f"{out}/songplays", ["year", "month"])
     fact = read_lake_fact(spark, out)
     return fact.filter((F.col("year") == year) & (F.col("month") == month))
 
@@ -303,13 +304,16 @@ def run_hourly_load(spark: SparkSession, root: str, out: str, database: str, run
     def table(name: str) -> str:
         return f"`{database}`.`{name}`"
 
-    # A retried run must not append its facts twice: a marker written after the append
-    # tells a retry of the same run (same ``run_id``) to skip it; a new run has a new id.
+    # A retried run must not append its facts twice, wherever it stopped: a marker written
+    # before the append holds the number of rows stored then, so a retry of the same run
+    # (same ``run_id``) appends only if the table still has as many; a new run has a new id.
     run_id = run_id or uuid.uuid4().hex
-    appended = f"{out}/runs/{run_id}.facts-appended"
-    if not path_exists(spark, appended):
+    stored_rows = spark.table(table("songplays")).count()
+    begun = [path for path, _ in find_paths(spark, f"{out}/runs/{run_id}.stored-*")]
+    if not begun:
+        try_create_marker(spark, f"{out}/runs/{run_id}.stored-{stored_rows}")
+    if not begun or begun[0].endswith(f".stored-{stored_rows}"):
         fact.select(*HOURLY_SPECS["songplays"].schema.fieldNames()).write.insertInto(table("songplays"))
-        try_create_marker(spark, appended)
     stored_fact = spark.table(table("songplays"))
     dims_now = {
         "songs": dims.songs_distinct(records),

@@ -67,6 +67,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def find_paths(spark: SparkSession, pattern: str) -> list[tuple[str, float]]:
+    """Paths that match a glob pattern, with their modification time in epoch seconds."""
+    fs, hpath = _fs(spark, pattern)
+    return [(s.getPath().toString(), s.getModificationTime() / 1000) for s in fs.globStatus(hpath) or []]
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run."""
     fs, hpath = _fs(spark, path)
@@ -77,10 +83,7 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 def try_create_marker(spark: SparkSession, path: str) -> bool:
     """Atomically create an empty marker file; False when it already exists."""
     fs, hpath = _fs(spark, path)
-    try:
-        return bool(fs.createNewFile(hpath))
-    except Exception:
-        return False
+    return bool(fs.createNewFile(hpath))
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
