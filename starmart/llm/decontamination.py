@@ -9,7 +9,8 @@ equal and it spans `overlap` words, or the whole benchmark item if that is short
 
 Words are lower-cased runs of letters and digits; punctuation and white space don't matter.
 Null or empty texts contain nothing.  Benchmark items of fewer than ten words can't be told
-from ordinary phrases and are never found.  Repeated benchmark items are reported each.
+from ordinary phrases and are never found.  Repeated benchmark items are reported each; texts
+without an id can't be named and are left out.
 """
 
 from __future__ import annotations
@@ -119,7 +120,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, overlap: int = 13,
             yield pd.DataFrame(rows, columns=["doc_id", "start", "words", "at", "hash"])
 
     segments = stored(
-        documents.select("doc_id", "text").mapInPandas(
+        documents.select("doc_id", "text").where("doc_id IS NOT NULL").mapInPandas(
             hits, "doc_id long, start int, words array<long>, at array<int>, hash array<long>"
         ),
         "benchmark-hits",

@@ -11,6 +11,8 @@ windows are looked up in the sorted windows that earlier shards left.
 
 "Earlier" means a smaller document id, or an earlier start in the same document.  Windows never
 cross documents; overlaps count.  Null texts are empty; texts under 100 bytes never change.
+A row without an id comes after all others.  Different texts under one id are ordered by a hash
+of the text; a repeated row is the same document again and changes nothing.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ MOST_FILTER_BITS = 31  # the filter of repeated keys takes at most 256 MB, whate
 BLOCK_BITS = 16
 BATCH = 2**22  # bytes hashed together
 
+LAST = 2**63 - 1  # stands for a missing id
 END = 5  # bytes after each stretch in a shard, enough for 8**5 stretches
 _END_BYTES = bytes.maketrans(b"01234567", bytes(range(0xF8, 0x100)))
 
@@ -99,11 +102,11 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 
 def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[bytes]]]:
-    """Document ids and texts, about BATCH bytes at a time."""
+    """Documents (id, version) and their texts, about BATCH bytes at a time."""
     ids, texts, size = [], [], 0
     for frame in frames:
-        for doc, text in zip(frame["doc_id"], frame["text"]):
-            ids.append(doc)
+        for doc, version, text in zip(frame["doc_id"], frame["version"], frame["text"]):
+            ids.append((doc, version))
             texts.append((text or "").encode("utf-8", "surrogatepass"))
             size += len(texts[-1])
             if size >= BATCH:
@@ -232,10 +235,10 @@ def repeats_in_shard(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def find_repeats(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Byte spans to remove, from stretches sorted by key, document and start."""
+    """Byte spans to remove, from stretches sorted by key, document, version and start."""
     known_key, known = None, np.zeros(0, np.uint64)  # sorted windows of a key that may go on
 
-    def shard(keys: list, docs: list, firsts: list, texts: list) -> pd.DataFrame:
+    def shard(keys: list, docs: list, versions: list, firsts: list, texts: list) -> pd.DataFrame:
         nonlocal known_key, known
         raw, starts, earliest = repeats_in_shard(texts)
         removed = (earliest >= 0) & (earliest != np.arange(len(raw)))
@@ -260,24 +263,31 @@ def find_repeats(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         begin, end = np.nonzero(edges == 1)[0], np.nonzero(edges == -1)[0]
         row = np.searchsorted(starts, begin, side="right") - 1
         shift = np.array(firsts)[row] - starts[row]
-        return pd.DataFrame({"doc_id": np.array(docs)[row], "start": begin + shift, "end": end + shift + LENGTH - 1})
+        return pd.DataFrame({
+            "doc_id": np.array(docs)[row], "version": np.array(versions)[row],
+            "start": begin + shift, "end": end + shift + LENGTH - 1,
+        })
 
     rows: list[tuple] = []
-    size = 0
+    size, before = 0, None
     for frame in frames:
-        for row in zip(frame["key"], frame["doc_id"], frame["start"], frame["part"]):
-            if rows and size + len(row[3]) + END >= SHARD:
+        for row in zip(frame["key"], frame["doc_id"], frame["version"], frame["start"], frame["part"]):
+            if row[:4] == before:
+                continue  # from a repeated row
+            before = row[:4]
+            if rows and size + len(row[4]) + END >= SHARD:
                 yield shard(*map(list, zip(*rows)))
                 rows, size = [], 0
             rows.append(row)
-            size += len(row[3]) + END
+            size += len(row[4]) + END
     if rows:
         yield shard(*map(list, zip(*rows)))
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """(doc_id, start, end): bytes covered by windows that also start earlier; spans may overlap."""
-    documents = documents.select("doc_id", "text").where(F.octet_length("text") >= LENGTH)
+    """(doc_id, version, start, end) from (doc_id, version, text), none of the first two null:
+    bytes covered by windows that also start earlier; spans may overlap."""
+    documents = documents.select("doc_id", "version", "text").where(F.octet_length("text") >= LENGTH)
     bits = documents.sparkSession.sparkContext.broadcast(repeated_key_filter(documents))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -286,15 +296,17 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
             keys, owner, first, end = stretches(texts)
             top = keys >> shift
             kept = np.nonzero(bits.value[top >> np.uint64(3)] >> (np.uint64(7) - (top & np.uint64(7))).astype(np.uint8) & 1)[0]
+            documents_here = np.array(ids)
             for some in np.array_split(kept, max(1, len(kept) // 20_000)):
                 yield pd.DataFrame({
-                    "key": keys[some].view(np.int64), "doc_id": np.array(ids)[owner[some]], "start": first[some],
+                    "key": keys[some].view(np.int64), "doc_id": documents_here[owner[some], 0],
+                    "version": documents_here[owner[some], 1], "start": first[some],
                     "part": [texts[o][a : b + LENGTH - 1] for o, a, b in zip(owner[some], first[some], end[some])],
                 })
 
-    parts = documents.mapInPandas(cut, "key long, doc_id long, start long, part binary")
-    return parts.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInPandas(
-        find_repeats, "doc_id long, start long, end long"
+    parts = documents.mapInPandas(cut, "key long, doc_id long, version int, start long, part binary")
+    return parts.repartition("key").sortWithinPartitions("key", "doc_id", "version", "start").mapInPandas(
+        find_repeats, "doc_id long, version int, start long, end long"
     )
 
 
@@ -313,14 +325,17 @@ def without_spans(text: str | None, spans: list | None) -> tuple[int, int, int,
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each row of (doc_id, text)."""
-    spans = repeated_spans(documents).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    named = documents.select(
+        "text", F.col("doc_id").alias("own_id"), F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), F.hash("text").alias("version")
+    )
+    spans = repeated_spans(named).groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def removed(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([without_spans(t, s) for t, s in zip(texts, spans)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = documents.select("doc_id", "text").join(stored(spans, "repeated-spans"), "doc_id", "left")
-    return joined.select("doc_id", removed("text", "spans").alias("r")).select("doc_id", "r.*")
+    joined = named.join(stored(spans, "repeated-spans"), ["doc_id", "version"], "left")
+    return joined.select(F.col("own_id").alias("doc_id"), removed("text", "spans").alias("r")).select("doc_id", "r.*")
 
 
 def repeat_report(spark: SparkSession, root: str) -> DataFrame:

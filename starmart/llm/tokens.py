@@ -9,6 +9,8 @@ the whole text).  Where an overlap has none, as inside one endless word, the chu
 together.  The pieces are encoded in parallel, and their ids and decoded bytes are joined in order.
 
 A null text counts as empty and gives no ids.  Strings of special tokens are ordinary text.
+Every row gets a result of its own, also where ids are null or repeated; copies of a long text
+are encoded once.
 """
 
 from __future__ import annotations
@@ -55,32 +57,32 @@ def boundaries_before_space(text: str) -> list[int]:
 
 
 def _pieces(long_texts: DataFrame, chunk: int, overlap: int) -> DataFrame:
-    """(doc_id, start, piece) for each text, cut where neighbouring chunks agree."""
+    """(digest, start, piece) for each row of (digest, text), cut where neighbouring chunks agree."""
     step = chunk - overlap
     chunks = long_texts.select(
-        "doc_id", "text", F.explode(F.expr(f"sequence(0, (char_length(text) - {overlap} - 1) div {step})")).alias("k")
-    ).select("doc_id", "k", F.expr(f"substring(text, int(k * {step} + 1), {chunk})").alias("part"))
+        "digest", "text", F.explode(F.expr(f"sequence(0, (char_length(text) - {overlap} - 1) div {step})")).alias("k")
+    ).select("digest", "k", F.expr(f"substring(text, int(k * {step} + 1), {chunk})").alias("part"))
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, k, part in batch.itertuples(index=False):
+            for digest, k, part in batch.itertuples(index=False):
                 places = np.array(boundaries_before_space(part), np.int64)
                 head, tail = places[places < overlap], places[places >= step]
-                rows.append((doc, k, head + k * step, tail + k * step))
-            yield pd.DataFrame(rows, columns=["doc_id", "k", "head", "tail"])
+                rows.append((digest, k, head + k * step, tail + k * step))
+            yield pd.DataFrame(rows, columns=["digest", "k", "head", "tail"])
 
-    order = Window.partitionBy("doc_id").orderBy("k")
-    marks = chunks.repartition("doc_id", "k").mapInPandas(mark, "doc_id long, k long, head array<long>, tail array<long>")
+    order = Window.partitionBy("digest").orderBy("k")
+    marks = chunks.repartition("digest", "k").mapInPandas(mark, "digest string, k long, head array<long>, tail array<long>")
     cuts = (
         marks.withColumn("cut", F.when(F.col("k") == 0, 0).otherwise(F.array_min(F.array_intersect(F.lag("tail").over(order), "head"))))
-        .groupBy("doc_id").agg(F.array_sort(F.collect_set("cut")).alias("cuts"))
+        .groupBy("digest").agg(F.array_sort(F.collect_set("cut")).alias("cuts"))
     )
     spans = F.expr("transform(cuts, (c, i) -> struct(c AS start, coalesce(get(cuts, i + 1), char_length(text)) AS end))")
     return (
-        long_texts.join(cuts, "doc_id").select("doc_id", "text", F.explode(spans).alias("s"))
-        .select("doc_id", F.col("s.start").alias("start"), F.expr("substring(text, int(s.start + 1), int(s.end - s.start))").alias("piece"))
-        .repartition("doc_id", "start")
+        long_texts.join(cuts, "digest").select("digest", "text", F.explode(spans).alias("s"))
+        .select("digest", F.col("s.start").alias("start"), F.expr("substring(text, int(s.start + 1), int(s.end - s.start))").alias("piece"))
+        .repartition("digest", "start")
     )
 
 
@@ -94,13 +96,15 @@ def encode(documents: DataFrame, path: str, chunk: int = CHUNK, overlap: int = O
     documents = documents.select("doc_id", "text")
     is_long = F.coalesce(F.char_length("text") > chunk, F.lit(False))
     short = documents.where(~is_long).select("doc_id", encoded("text").alias("e")).select("doc_id", "e.*")
-    pieces = _pieces(documents.where(is_long), chunk, overlap).select("doc_id", "start", encoded("piece").alias("e"))
+    long_texts = documents.where(is_long).withColumn("digest", F.sha2("text", 256))
+    different = long_texts.select("digest", "text").dropDuplicates(["digest"])
+    pieces = _pieces(different, chunk, overlap).select("digest", "start", encoded("piece").alias("e"))
     whole = (
-        pieces.groupBy("doc_id")
+        pieces.groupBy("digest")
         .agg(F.sum("e.n_tokens").alias("n_tokens"), F.array_sort(F.collect_list(F.struct("start", "e.ids", "e.decoded"))).alias("p"))
-        .select("doc_id", "n_tokens", *[F.expr(f"aggregate(p.{c}, X'', (a, x) -> a || x)").alias(c) for c in ("ids", "decoded")])
+        .select("digest", "n_tokens", *[F.expr(f"aggregate(p.{c}, X'', (a, x) -> a || x)").alias(c) for c in ("ids", "decoded")])
     )
-    return short.union(whole)
+    return short.union(long_texts.select("doc_id", "digest").join(whole, "digest").drop("digest"))
 
 
 def vocabulary_path() -> str:

@@ -222,7 +222,7 @@ def test_repeats_across_small_shards(monkeypatch):
     monkeypatch.setattr(repeats, "SHARD", 2000)
     texts = [t.encode() for t in repeating_texts() if t]
     keys, owner, first, end = repeats.stretches(texts)
-    rows = pd.DataFrame({"key": keys.view(np.int64), "doc_id": owner, "start": first})
+    rows = pd.DataFrame({"key": keys.view(np.int64), "doc_id": owner, "version": 0, "start": first})
     rows["part"] = [texts[o][a : b + repeats.LENGTH - 1] for o, a, b in zip(owner, first, end)]
     rows = rows.sort_values(["key", "doc_id", "start"])
     spans = pd.concat(repeats.find_repeats(iter([rows]))).groupby("doc_id")
@@ -230,6 +230,18 @@ def test_repeats_across_small_shards(monkeypatch):
     assert [repeats.without_spans(t.decode(), own.get(i))[3] for i, t in enumerate(texts)] == plain_repeats([t.decode() for t in texts])
 
 
+def test_repeated_and_missing_ids_keep_their_own_results(spark):
+    long, other = prose(60, 400), prose(61, 400)
+    rows = [(1, long), (1, long), (1, other), (None, long), (None, "short"), (2, other + "!")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = tokens.encode(docs, tokens.vocabulary_path(), chunk=200, overlap=40).collect()
+    assert sorted((r["doc_id"] or 0, bytes(r["decoded"]).decode()) for r in found) == sorted((i or 0, t) for i, t in rows)
+    kept = sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in repeats.remove_repeats(docs).collect())
+    assert kept == sorted([(1, long), (1, long), (1, other), (0, ""), (0, "short"), (2, "!")])
+    item = spark.createDataFrame([(5, prose(60, 30))], "item_id long, text string")
+    assert {r["doc_id"] for r in decontamination.find_passages(docs, item).collect()} == {1}
+
+
 def test_pipeline_keeps_clean_texts_and_columns(spark, tmp_path):
     clean = [prose(k, 150) for k in range(30)]
     leak = prose(40, 60) + " " + prose(77, 25) + " " + prose(41, 60)
