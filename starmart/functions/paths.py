@@ -19,6 +19,12 @@ def is_visible_path(c="source_path") -> Column:
     return ~_col(c).rlike("(^|/)[._]")
 
 
+def path_below(c, folder: str) -> Column:
+    """The part of a file's URI below a folder, decoded; ``folder`` is the folder's raw URI path."""
+    start = F.instr(_col(c), folder) + len(folder) + 1
+    return F.url_decode(F.replace(F.substring(_col(c), start, F.length(_col(c))), F.lit("+"), F.lit("%2B")))
+
+
 def file_date(c="source_path") -> Column:
     """The ``YYYY-MM-DD`` date in the file name of a daily event file."""
     name = F.regexp_extract(_col(c), r"([^/]*)$", 1)

@@ -74,9 +74,19 @@ def fact_keyed(
     )
 
 
+def fact_unnumbered(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """The keyed fact for reports that need a unique key but no dense one: no row is numbered."""
+    looked_up = matched_plays(events, songs, artists)
+    return looked_up.select(
+        (F.monotonically_increasing_id() + 1).alias("songplay_id"), *_fact_columns(epoch_ms_to_timestamp("ts"))
+    )
+
+
 def fact_warehouse(events: DataFrame, song_records: DataFrame) -> DataFrame:
     """Title-matched fact made distinct over all columns but the key, keyed from 0."""
-    matched = title_match(plays(events), song_records.select("title", "song_id", "artist_id"))
+    # Repeats go before the join, where shared titles would multiply them.
+    played = plays(events).select("song", "ts", "userId", "level", "sessionId", "location", "userAgent").distinct()
+    matched = title_match(played, song_records.select("title", "song_id", "artist_id").distinct())
     rows = matched.select(*_fact_columns(epoch_ms_to_timestamp("ts")), "ts").distinct()
     order = ["ts"] + [c for c in FACT_COLUMNS if c != "start_time"]
     # The distinct title matches are costly to recompute (shared titles multiply plays),

@@ -81,3 +81,32 @@ def track_match_left(plays: DataFrame, records: DataFrame, whole_seconds: bool =
         & (length == duration)
     )
     return plays.join(rec, cond, "left").drop("_t", "_a", "_d")
+
+
+def near_misses(looked_up: DataFrame, songs: DataFrame, artists: DataFrame, max_seconds: float) -> DataFrame:
+    """One row per distinct (song, artist, length) of unidentified plays that has a song with the
+    same title and artist, letter case and outer spaces aside, at most ``max_seconds`` longer or
+    shorter: the nearest in length, then the smallest id.
+
+    Lengths are joined by slices of that width, so a very common title isn't compared with all
+    of its namesakes."""
+    folded = lambda c: F.lower(F.trim(c))
+    width = F.lit(float(max(max_seconds, 1.0)))
+    played = (
+        looked_up.filter("song_id IS NULL AND song IS NOT NULL AND artist IS NOT NULL AND length IS NOT NULL")
+        .groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("plays"))
+        .withColumns({"_title": folded("song"), "_artist": folded("artist"), "_slice": F.floor(F.col("length") / width)})
+    )
+    slice_ = F.floor(F.col("duration") / width)
+    attributes = songs.select("song_id", "title", "duration", "artist_id")
+    known = attributes.join(artists.select("artist_id", "artist_name"), "artist_id").select(
+        "song_id", "artist_id", "duration", folded("title").alias("_title"), folded("artist_name").alias("_artist"),
+        F.explode(F.array(slice_ - 1, slice_, slice_ + 1)).alias("_slice"),
+    )
+    off = F.col("length") - F.col("duration")
+    nearest = F.min(F.struct(F.abs(off).alias("distance"), "song_id", "artist_id", off.alias("seconds_off"))).alias("n")
+    return (
+        played.join(known, ["_title", "_artist", "_slice"]).filter(F.abs(off) <= max_seconds)
+        .groupBy("song", "artist", "length", "plays").agg(nearest)
+        .select("song", "artist", "length", "n.song_id", "n.artist_id", "n.seconds_off", "plays")
+    )

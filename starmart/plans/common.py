@@ -5,13 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.functions.events import plays
+from starmart.functions.paths import is_visible_path, path_below
 from starmart.operators import dims
 from starmart.operators.facts import matched_plays
-from starmart.session import tune
-from starmart.sources.logs import log_events
-from starmart.sources.songs import song_records
+from starmart.session import tune, uri_path
+from starmart.sources.logs import log_events, read_log_json
+from starmart.sources.songs import read_song_json_tree, song_records
 
 
 @dataclass
@@ -46,6 +48,29 @@ class Inputs:
         return matched_plays(self.events, self.songs, self.artists)
 
 
+class JsonTrees(Inputs):
+    """The same inputs from raw files: every ``.json`` file below ``song_data`` and ``log_data``
+    of the root, except under names that start with '.' or '_'.  Paths count from the root, so
+    the rows don't depend on where the trees are."""
+
+    def _below_root(self, rows: DataFrame) -> DataFrame:
+        own = path_below("source_path", uri_path(self.spark, self.root))
+        return rows.withColumn("source_path", own).filter(is_visible_path("source_path"))
+
+    @property
+    def records(self) -> DataFrame:
+        return self._below_root(read_song_json_tree(self.spark, f"{self.root}/song_data"))
+
+    @property
+    def events(self) -> DataFrame:
+        return self._below_root(read_log_json(self.spark, f"{self.root}/log_data"))
+
+    def file_counts(self) -> dict[str, int]:
+        """Number of files with records in each tree."""
+        count = F.count_distinct("source_path")
+        return {"song_data": self.records.agg(count).first()[0], "log_data": self.events.agg(count).first()[0]}
+
+
 def inputs(spark: SparkSession, root: str) -> Inputs:
     tune(spark)
     return Inputs(spark, root)

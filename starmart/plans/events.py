@@ -12,7 +12,8 @@ from starmart.operators.facts import PLAY_ORDER
 from starmart.operators.ordered import carry_forward_max, previous_values, sequence_key
 from starmart.plans.common import SQL_PLAYS, SQL_RECORDS, SQL_USER_INT, inputs
 from starmart.session import new_run_dir
-from starmart.sources.logs import RAW_EVENT_COLUMNS, log_month, stage_log_events as stage_events
+from starmart.schema import STAGED_EVENTS, TableSpec
+from starmart.sources.logs import RAW_EVENT_COLUMNS, log_month, stage_by_spec, stage_log_events as stage_events
 from starmart.sources.sinks import sql_over_views
 
 # Silence that closes a listening session, in milliseconds.
@@ -35,6 +36,12 @@ def stage_log_events(spark: SparkSession, root: str) -> DataFrame:
     return stage_events(inputs(spark, root).events, staging)
 
 
+def stage_events_by_table_spec(spark: SparkSession, root: str, spec: TableSpec = STAGED_EVENTS) -> DataFrame:
+    """Events staged under the column types that a target table declares."""
+    staging = new_run_dir(spark, "stage_events_by_table_spec") + f"/{spec.name}"
+    return stage_by_spec(inputs(spark, root).events, spec, staging)
+
+
 def epoch_to_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct event time as a UTC timestamp with milliseconds."""
     return reports.epoch_conversions(inputs(spark, root).events)
@@ -223,6 +230,10 @@ STAGE_LOG_EVENTS_SQL = f"""SELECT source_path, artist, auth, firstName AS first_
   itemInSession AS item_in_session, lastName AS last_name, length, level, location, method,
   page, TRY_CAST(registration AS BIGINT) AS registration, sessionId AS session_id, song, status,
   ts, {_TS} AS start_time, userAgent AS user_agent, {SQL_USER_INT} AS user_id FROM log_data"""
+STAGE_EVENTS_BY_TABLE_SPEC_SQL = f"""SELECT artist, auth, firstName, gender, itemInSession, lastName,
+  TRY_CAST(trunc(length) AS DECIMAL(18, 0)) AS length, level, location, method, page,
+  TRY_CAST(trunc(registration) AS DECIMAL(18, 0)) AS registration, sessionId, song, status, ts, userAgent,
+  {SQL_USER_INT} AS userid FROM log_data"""
 EPOCH_TO_TIMESTAMP_SQL = f"SELECT DISTINCT ts, {_TS} AS start_time FROM log_data WHERE ts IS NOT NULL"
 EPOCH_TO_WHOLE_SECOND_SQL = """SELECT DISTINCT ts, make_timestamp(CAST(floor(ts / 1000) AS BIGINT)
   * 1000000) AS start_time FROM log_data WHERE ts IS NOT NULL"""

@@ -9,7 +9,7 @@ from starmart.functions.events import user_id_int
 from starmart.functions.time import epoch_ms_to_timestamp
 from starmart.operators import dims, reports
 from starmart.operators.facts import fact_keyed
-from starmart.operators.match import title_match, track_match_left
+from starmart.operators.match import near_misses, title_match, track_match_left
 from starmart.plans.common import (
     SQL_ARTISTS_FIRST,
     SQL_LOOKUP,
@@ -123,6 +123,13 @@ def unmatched_titles(spark: SparkSession, root: str) -> DataFrame:
     return reports.unmatched_titles(src.looked_up(), dims.songs_distinct(src.records))
 
 
+def resolve_near_miss_plays(spark: SparkSession, root: str, max_seconds: float = 1.0) -> DataFrame:
+    """Songs behind unidentified plays that differ from the catalogue only by letter case, outer
+    spaces or up to ``max_seconds`` of length."""
+    src = inputs(spark, root)
+    return near_misses(src.looked_up(), src.songs, src.artists, max_seconds)
+
+
 def match_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily share of plays whose song was identified."""
     return reports.match_rate_by_day(inputs(spark, root).looked_up())
@@ -164,6 +171,15 @@ SELECT level, count(*) AS users FROM (
   SELECT uid, level, row_number() OVER (PARTITION BY uid ORDER BY ts DESC, sessionId DESC,
     itemInSession DESC, source_path DESC, level DESC NULLS LAST) AS rn
   FROM p WHERE uid IS NOT NULL) WHERE rn = 1 GROUP BY level"""
+RESOLVE_NEAR_MISS_PLAYS_SQL = f"""SELECT song, artist, length, song_id, artist_id, seconds_off, plays FROM (
+  SELECT p.*, s.song_id, s.artist_id, p.length - s.duration AS seconds_off,
+    row_number() OVER (PARTITION BY p.song, p.artist, p.length
+      ORDER BY abs(p.length - s.duration), s.song_id) AS nearest
+  FROM (SELECT song, artist, length, count(*) AS plays FROM {SQL_LOOKUP} WHERE song_id IS NULL
+    AND song IS NOT NULL AND artist IS NOT NULL AND length IS NOT NULL GROUP BY ALL) p
+  JOIN {SQL_SONGS_FIRST} s ON lower(trim(p.song)) = lower(trim(s.title)) AND abs(p.length - s.duration) <= 1
+  JOIN {SQL_ARTISTS_FIRST} a ON a.artist_id = s.artist_id AND lower(trim(p.artist)) = lower(trim(a.artist_name)))
+  WHERE nearest = 1"""
 UNMATCHED_TITLES_SQL = f"""SELECT song, artist, count(*) AS plays,
   count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS listeners,
   EXISTS (SELECT 1 FROM {SQL_RECORDS} r WHERE r.title = l.song) AS title_known

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators import dims, quality
-from starmart.operators.facts import fact_hourly, fact_keyed, fact_lake, fact_warehouse
+from starmart.operators.facts import fact_hourly, fact_keyed, fact_lake, fact_unnumbered, fact_warehouse
 from starmart.plans.common import (
     SQL_ARTISTS_FIRST,
     SQL_LOOKUP,
@@ -24,12 +24,15 @@ from starmart.plans.common import (
     SQL_RECORDS,
     SQL_SONGS_FIRST,
     SQL_USER_INT,
+    Inputs,
+    JsonTrees,
     inputs,
 )
 from starmart.schema import SONGPLAYS, STAR_TABLES, Column, TableSpec
-from starmart.session import find_paths, new_run_dir, try_create_marker
+from starmart.session import find_paths, new_run_dir, try_create_marker, tune
 from starmart.sources.sinks import (
     create_tables,
+    reset_tables,
     write_bucketed,
     write_parquet,
     write_partitioned,
@@ -56,12 +59,13 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 # Keyed load: one fact row per play, ids by exact lookup, conflict rules on keys.
 
 
-def keyed_star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The five keyed star tables as lazy DataFrames (nothing written)."""
+def keyed_star_tables(spark: SparkSession, root: str, numbered: bool = True) -> dict[str, DataFrame]:
+    """The five keyed star tables as lazy DataFrames (nothing written).  Reports that don't
+    show the fact's key leave out its dense numbering."""
     src = inputs(spark, root)
     songs, artists = src.songs, src.artists
     return {
-        "songplays": fact_keyed(src.events, songs, artists),
+        "songplays": (fact_keyed if numbered else fact_unnumbered)(src.events, songs, artists),
         "users": dims.users_latest(src.events),
         "songs": songs,
         "artists": artists,
@@ -69,11 +73,12 @@ def keyed_star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def build_keyed_star(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
+def build_keyed_star(spark: SparkSession, root: str, out: str, src: Inputs | None = None) -> dict[str, DataFrame]:
     """Load the keyed star into ``out``: songs and artists first, then users and time,
     then the fact looked up against the stored dimensions; then gate on not-empty,
-    primary-key and reference checks, failing the run on any failed check."""
-    src = inputs(spark, root)
+    primary-key and reference checks, failing the run on any failed check.  ``src`` gives
+    inputs of another form than the root's tables."""
+    src = src or inputs(spark, root)
     specs = STAR_TABLES
     write_parquet(src.songs, f"{out}/songs")
     write_parquet(src.artists, f"{out}/artists")
@@ -96,30 +101,65 @@ def star_load_keyed(spark: SparkSession, root: str) -> DataFrame:
     return build_keyed_star(spark, root, out)["songplays"]
 
 
+def star_from_json_trees(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed star from the raw JSON trees ``song_data`` and ``log_data`` below ``root``."""
+    tune(spark)
+    trees = JsonTrees(spark, root)
+    for name, files in trees.file_counts().items():
+        log.info("%s: %d files", name, files)
+    return build_keyed_star(spark, root, new_run_dir(spark, "star_from_json_trees"), trees)["songplays"]
+
+
+def reset_star_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Load the keyed star into catalogue tables, drop them all, create them empty and load
+    again; reports each table's rows after each step."""
+    out = new_run_dir(spark, "reset_star_tables")
+    database = "starmart_reset_" + out.rsplit("-", 1)[-1]
+    specs = STAR_TABLES.values()
+
+    def load() -> None:
+        for name, rows in keyed_star_tables(spark, root).items():
+            rows.select(*STAR_TABLES[name].schema.fieldNames()).write.insertInto(f"`{database}`.`{name}`")
+
+    def counts() -> list[int]:
+        return [spark.table(f"`{database}`.`{name}`").count() for name in STAR_TABLES]
+
+    create_tables(spark, specs, database, f"{out}/warehouse")
+    load()
+    before = counts()
+    reset_tables(spark, specs, database, f"{out}/warehouse")
+    reset = counts()
+    load()
+    return spark.createDataFrame(
+        list(zip(STAR_TABLES, before, reset, counts())),
+        "table_name string, rows_before long, rows_reset long, rows_after long",
+    )
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of each of the five keyed star tables."""
-    return quality.row_counts(keyed_star_tables(spark, root))
+    return quality.row_counts(keyed_star_tables(spark, root, numbered=False))
 
 
 def check_tables_not_empty(spark: SparkSession, root: str) -> DataFrame:
     """Not-empty gate over the keyed star: reports every count, raises on an empty table."""
-    tables = keyed_star_tables(spark, root)
+    tables = keyed_star_tables(spark, root, numbered=False)
     return quality.raise_on_failure(quality.check_not_empty(tables), GATE_ORDER)
 
 
 def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
     """Nulls in every required column of the keyed star."""
-    return quality.check_star_not_null(keyed_star_tables(spark, root), STAR_TABLES)
+    return quality.check_star_not_null(keyed_star_tables(spark, root, numbered=False), STAR_TABLES)
 
 
 def check_text_widths(spark: SparkSession, root: str) -> DataFrame:
     """Text values wider than the declared 256 bytes in the keyed star."""
-    return quality.check_star_widths(keyed_star_tables(spark, root), STAR_TABLES)
+    return quality.check_star_widths(keyed_star_tables(spark, root, numbered=False), STAR_TABLES)
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Fact references of the keyed star that point to no dimension row."""
-    return quality.check_star_references(keyed_star_tables(spark, root), STAR_TABLES)
+    return quality.check_star_references(keyed_star_tables(spark, root, numbered=False), STAR_TABLES)
 
 
 def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -249,7 +289,7 @@ def write_bucketed_star(spark: SparkSession, root: str, buckets: int = 8) -> Dat
     on song_id then reads matching buckets without a shuffle."""
     out = new_run_dir(spark, "write_bucketed_star")
     tag = out.rsplit("-", 1)[-1]
-    tables = keyed_star_tables(spark, root)
+    tables = keyed_star_tables(spark, root, numbered=False)
     names = {t: f"starmart_{t}_{tag}" for t in ("songplays", "songs", "artists")}
     write_bucketed(tables["songplays"], names["songplays"], "song_id", buckets, f"{out}/songplays")
     write_bucketed(tables["songs"], names["songs"], "song_id", buckets, f"{out}/songs")

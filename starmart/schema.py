@@ -204,6 +204,17 @@ SONGPLAYS = TableSpec(
     },
 )
 
+# Events as the hourly load stages them: column names of the events in lower case, whole-number
+# lengths and registration times.
+_W = T.DecimalType(18, 0)
+STAGED_EVENTS = TableSpec(
+    "staged_events",
+    tuple(
+        Column(name.lower(), {"length": _W, "registration": _W, "userId": _I}.get(name, dtype))
+        for name, dtype in LOG_FIELDS
+    ),
+)
+
 # Fact first, then dimensions: the order in which a not-empty gate reports failures.
 STAR_TABLES: dict[str, TableSpec] = {
     "songplays": SONGPLAYS,

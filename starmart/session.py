@@ -67,6 +67,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The path part of a folder's full URI, as file listings encode it."""
+    fs, hpath = _fs(spark, path)
+    return fs.makeQualified(hpath).toUri().getRawPath().rstrip("/")
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[tuple[str, float]]:
     """Paths that match a glob pattern, with their modification time in epoch seconds."""
     fs, hpath = _fs(spark, pattern)

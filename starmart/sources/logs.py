@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from starmart.functions.events import user_id_int
-from starmart.functions.time import epoch_ms_to_timestamp
-from starmart.schema import LOG_EVENT, LOG_FIELDS
+from starmart.functions.time import epoch_ms_to_timestamp, utc_date
+from starmart.schema import LOG_EVENT, LOG_FIELDS, TableSpec
 from starmart.sources.tables import read_input
 
 
@@ -24,7 +24,7 @@ def read_log_json(spark: SparkSession, path: str, strict: bool = False, infer: b
     null.  With ``infer`` the schema is inferred instead (a full extra scan).  The file of
     each row is kept as ``source_path``.
     """
-    fields = StructType([f for f in LOG_EVENT.fields if f.name != "source_path"])
+    fields = T.StructType([f for f in LOG_EVENT.fields if f.name != "source_path"])
     reader = spark.read if infer else spark.read.schema(fields)
     return (
         reader
@@ -85,4 +85,33 @@ def stage_log_events(events: DataFrame, staging_path: str) -> DataFrame:
     return events.sparkSession.read.schema(typed.schema).parquet(staging_path)
 
 
+def as_type(c: Column, source: T.DataType, target: T.DataType) -> Column:
+    """A value under the type that a table declares, or null where the type can't hold it.
+
+    Text becomes a number only when it is ASCII digits.  Whole-number decimals drop the
+    fraction and never round.  Dates are the UTC date of an epoch-millisecond time."""
+    if isinstance(source, T.StringType):
+        return c if isinstance(target, T.StringType) else F.when(c.rlike(r"^[0-9]+\z"), c.try_cast(target))
+    if isinstance(target, T.DateType):
+        return utc_date(c.try_cast("bigint"))
+    if isinstance(target, T.DecimalType) and target.scale == 0:
+        return (c - c % 1).try_cast(target)
+    if isinstance(target, T.FloatType):
+        too_large = (F.abs(c.cast(target)) == float("inf")) & (F.abs(c) != float("inf"))
+        return F.when(~too_large, c.cast(target))
+    return c.try_cast(target)
+
+
+def stage_by_spec(events: DataFrame, spec: TableSpec, staging_path: str) -> DataFrame:
+    """Write the events under the columns and types of a table spec, replacing an earlier
+    staging table, and return it as read back.  Column names match in any case."""
+    fields = {f.name.lower(): f for f in events.schema}
+    typed = events.select([
+        as_type(F.col(fields[c.name.lower()].name), fields[c.name.lower()].dataType, c.dtype).alias(c.name)
+        for c in spec.columns
+    ])
+    typed.write.mode("overwrite").parquet(staging_path)
+    return events.sparkSession.read.schema(spec.schema).parquet(staging_path)
+
+
 RAW_EVENT_COLUMNS = ["source_path"] + [name for name, _ in LOG_FIELDS]

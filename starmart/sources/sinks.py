@@ -68,12 +68,14 @@ def write_bucketed(
     """Save a catalogue table bucketed (and sorted) on ``key`` at ``path``.
 
     Two tables bucketed on their join key into the same number of buckets join without a
-    shuffle; sorted buckets also skip the sort of a sort-merge join.  Rows are first
-    hash-partitioned on the key into as many partitions as buckets (the same hash the
-    bucketing uses), so each bucket is written as one file rather than one per task.
+    shuffle.  The writing tasks are a multiple of the buckets and take rows by the hash
+    that the bucketing uses, so each task writes one file of one bucket; rows without a key,
+    which all belong to one bucket, are spread over all tasks.
     """
+    tasks = buckets * -(-int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // buckets)
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*df.columns)).otherwise(F.hash(key))
     writer = (
-        df.repartition(buckets, key)
+        df.repartitionById(tasks, F.pmod(spread, F.lit(tasks)).cast("int"))
         .write.mode(mode)
         .format("parquet")
         .option("path", path)
