@@ -217,22 +217,29 @@ _PAGE_FEATURES = {
 FEATURES = ["plays", "sessions", "songs", "active_days", "plays_per_session"] + list(_PAGE_FEATURES)
 
 
-def upgrade_features(events: DataFrame) -> DataFrame:
+def upgrade_features(events: DataFrame, now: bool = False) -> DataFrame:
     """Per listener: behaviour while on the free level before their first upgrade, the
     label ``upgraded`` (a 'Submit Upgrade' or a free-to-paid change was seen) and
-    ``currently_free`` (the last event's level is 'free')."""
+    ``currently_free`` (the last event's level is 'free').
+
+    With ``now`` it is the behaviour since they last were on the paid level, which everyone
+    has who is free now, also after an earlier upgrade."""
     ev = events.filter(non_empty_user("userId")).select(
         "userId", "ts", "sessionId", "itemInSession", "page", "level", "song", "artist"
     )
     upgrades = ev.filter(
         (F.col("page") == "Submit Upgrade") | (F.col("level") == "paid")
-    ).groupBy("userId").agg(F.min("ts").alias("first_upgrade"))
+    ).groupBy("userId").agg(
+        F.min("ts").alias("first_upgrade"), F.max(F.when(F.col("level") == "paid", F.col("ts"))).alias("last_paid")
+    )
     last = ev.groupBy("userId").agg(
         F.max(F.struct("ts", "sessionId", "itemInSession", "level")).getField("level").alias("last_level")
     )
-    free = ev.join(upgrades, "userId", "left").filter(
-        (F.col("level") == "free") & (F.col("first_upgrade").isNull() | (F.col("ts") < F.col("first_upgrade")))
+    own_time = (
+        F.col("last_paid").isNull() | (F.col("ts") >= F.col("last_paid"))
+        if now else F.col("first_upgrade").isNull() | (F.col("ts") < F.col("first_upgrade"))
     )
+    free = ev.join(upgrades, "userId", "left").filter((F.col("level") == "free") & own_time)
     play = is_play()
     aggs = [
         F.count_if(play).alias("plays"),
@@ -292,10 +299,9 @@ def fit_upgrade_model(feats: DataFrame, holdout_fraction: float = 0.2) -> Upgrad
 
 
 def upgrade_propensity(events: DataFrame, holdout_fraction: float = 0.2) -> DataFrame:
-    """Score the listeners who are free now with the fitted upgrade model."""
-    feats = upgrade_features(events).cache()
-    fitted = fit_upgrade_model(feats, holdout_fraction)
-    return fitted.score(feats.filter("currently_free")).select(
+    """Score every listener who is free now by what they did since they last were paid."""
+    fitted = fit_upgrade_model(upgrade_features(events).cache(), holdout_fraction)
+    return fitted.score(upgrade_features(events, now=True).filter("currently_free")).select(
         "user_id",
         *FEATURES,
         vector_to_array("probability")[1].alias("upgrade_probability"),

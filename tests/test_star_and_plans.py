@@ -144,6 +144,10 @@ def test_recommendations_leave_out_played_songs(spark):
 def test_upgrade_scores_are_probabilities(spark):
     scored = learning.upgrade_propensity_model(spark, SMALL).collect()
     assert all(0.0 <= r.upgrade_probability <= 1.0 for r in scored)
+    # Everyone whose last event is on the free level has one row.
+    free = duck(SMALL).execute("""SELECT userId FROM log_data WHERE userId <> '' GROUP BY userId
+      HAVING arg_max(level, (ts, sessionId, itemInSession, level)) = 'free'""").fetchall()
+    assert scored and sorted(r.user_id for r in scored) == sorted(u for u, in free)
 
 
 def test_quality_report_schema(spark):
