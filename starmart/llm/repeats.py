@@ -3,10 +3,10 @@
 Every window of 100 bytes is filed under the smallest hash of the 32-byte strings inside it,
 so equal windows share a key, and the 30 or so neighbouring windows of one key travel as one
 stretch of text.  Keys that occur once are left out.  Each task sorts its stretches by key into
-shards of up to 2 MB and builds a suffix array of each: Larsson-Sadakane refinement sorts by the
-first 5, 10, 20, ... bytes and only touches suffixes that aren't in place yet.  Kasai's rule then
-gives the common prefix of neighbours, and runs of at least 100 bytes are equal windows, of which
-the earliest stays.  A key that goes on in the next shard is merged by binary search: its
+shards of up to 64 KB, which stay in a core's cache, and builds a suffix array of each:
+Larsson-Sadakane refinement sorts by the first 6, 18, 54, ... bytes and only touches suffixes that
+aren't in place yet.  Kasai's rule then gives the common prefix of neighbours, and runs of at least
+100 bytes are equal windows, of which the earliest stays.  A key that goes on in the next shard is merged by binary search: its
 windows are looked up in the sorted windows that earlier shards left.
 
 "Earlier" means a smaller document id, or an earlier start in the same document.  Windows never
@@ -18,6 +18,7 @@ of the text; a repeated row is the same document again and changes nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -28,10 +29,11 @@ from starmart.llm.common import stored, table
 
 LENGTH, GRAM = 100, 32
 STRINGS = LENGTH - GRAM + 1  # in each window
-SHARD = 2**21  # bytes of a shard: ranks and positions of a suffix fit into one 64-bit key
+SHARD = 2**16 - 1  # bytes of a shard: three ranks and a position fit into one 64-bit key
+HEAD = 6  # bytes that the first sort compares
 MOST_FILTER_BITS = 31  # the filter of repeated keys takes at most 256 MB, whatever the input
 BLOCK_BITS = 16
-BATCH = 2**22  # bytes hashed together
+BATCH = 2**18  # bytes hashed together
 
 LAST = 2**63 - 1  # stands for a missing id
 END = 5  # bytes after each stretch in a shard, enough for 8**5 stretches
@@ -41,12 +43,19 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    factors = np.full(n, base, np.uint64)
+@cache
+def _first_powers(base: int, bits: int) -> np.ndarray:
+    factors = np.full(2**bits, base, np.uint64)
     factors[0] = 1
     return np.multiply.accumulate(factors)
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    if n <= 2 * BATCH:
+        return _first_powers(base, (2 * BATCH).bit_length() - 1)[:n]
+    return _first_powers.__wrapped__(base, n.bit_length())[:n]  # a very long text: not kept
+
+
 def string_hashes(raw: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of the `length` bytes from each position."""
     n = len(raw) + 1
@@ -146,71 +155,68 @@ def repeated_key_filter(documents: DataFrame) -> np.ndarray:
     return found.ravel()
 
 
-def _sorted(keys: np.ndarray, width: np.uint64, own: np.ndarray, bits: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+def _sorted(keys: np.ndarray, width: int, own: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes in the order of their keys, and where a new key begins."""
     if width + bits <= 64:  # key and suffix in one number: much faster to sort
-        order = np.sort((keys << bits) | own)
-        own, keys = order & np.uint64((1 << int(bits)) - 1), order >> bits
+        order = (keys << np.uint64(bits)) | own.view(np.uint64)
+        order.sort()
+        own, keys = (order & np.uint64(2**bits - 1)).view(np.int64), order >> np.uint64(bits)
     else:  # a single stretch larger than a shard
         order = np.argsort(keys, kind="stable")
         own, keys = own[order], keys[order]
-    return own.astype(np.int64), np.append(True, keys[1:] != keys[:-1])
+    return own, np.append(True, keys[1:] != keys[:-1])
 
 
 def suffix_array(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted suffixes and their ranks by Larsson-Sadakane refinement."""
+    """Sorted suffixes and their ranks by Larsson-Sadakane refinement, three ranks at a time."""
     n = len(raw)
-    bits = np.uint64(max(1, int(n).bit_length()))
-    padded = np.concatenate([raw, np.zeros(5, np.uint8)]).astype(np.uint64)
+    bits = n.bit_length()
+    together = 3 if 3 * bits <= 64 else 2
+    padded = np.concatenate([raw, np.zeros(HEAD, np.uint8)]).astype(np.uint64)
     head = padded[:n]
-    for k in range(1, 5):
+    for k in range(1, HEAD):
         head = (head << np.uint64(8)) | padded[k : n + k]
-    suffixes, new = _sorted(head, np.uint64(40), np.arange(n, dtype=np.uint64), bits)
-    ranks = np.zeros(2 * n + 1, np.uint64)  # rank of the group's first suffix, from 1; 0 beyond the end
-    starts = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    ranks[suffixes] = starts + 1
-    open_places = np.nonzero(~(new & np.append(new[1:], True)))[0]
-    depth = 5
-    while len(open_places):
-        own = suffixes[open_places]
-        pair = (ranks[own] << bits) | ranks[np.minimum(own + depth, n)]
-        own, new = _sorted(pair, bits + bits, own.astype(np.uint64), bits)
-        suffixes[open_places] = own
-        starts = np.maximum.accumulate(np.where(new, open_places, 0))
-        ranks[own] = starts + 1
-        open_places = open_places[~(new & np.append(new[1:], True))]
-        depth *= 2
-    return suffixes, ranks[:n].astype(np.int64) - 1
-
-
-def common_prefixes(raw: np.ndarray, suffixes: np.ndarray, ranks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Bytes that each suffix shares with the one sorted before it, LENGTH at most.
-
-    Kasai's rule: the next suffix in the text shares at most one byte less.  All stretches
-    advance together, one position at a time."""
-    shared = np.zeros(len(raw), np.int64)
-    padded = np.concatenate([raw, np.zeros(LENGTH + 8, np.uint8)])
-    words = np.lib.stride_tricks.as_strided(padded[: len(raw) + LENGTH].view(), (len(raw) + LENGTH, 8), (1, 1))
-    before = np.where(ranks > 0, suffixes[np.maximum(ranks - 1, 0)], -1)
-    at, stop = starts.copy(), ends
-    length = np.zeros(len(at), np.int64)
-    while len(at):
-        length = np.maximum(length - 1, 0)
-        other = before[at]
-        going = np.nonzero((other >= 0) & (length < LENGTH))[0]
-        while len(going):
-            a, b = words[at[going] + length[going]], words[other[going] + length[going]]
-            differ = a != b
-            same = np.where(differ.any(1), differ.argmax(1), 8)
-            length[going] = np.minimum(length[going] + same, LENGTH)
-            going = going[(same == 8) & (length[going] < LENGTH)]
-        length[other < 0] = 0
-        shared[at] = length
-        at = at + 1
-        left = at < stop
-        if not left.all():
-            at, stop, length = at[left], stop[left], length[left]
-    return shared
+    suffixes, new = _sorted(head, 8 * HEAD, np.arange(n), bits)
+    ranks = np.zeros(together * n + HEAD, np.uint64)  # place of the group's first suffix, from 1; 0 beyond the end
+    places, depth = np.arange(n), HEAD
+    while True:
+        own = suffixes[places]
+        ranks[own] = np.maximum.accumulate(np.where(new, places, 0)) + 1
+        unsettled = ~(new & np.append(new[1:], True))
+        places, own = places[unsettled], own[unsettled]
+        if not len(places):
+            return suffixes, ranks[:n].view(np.int64) - 1
+        keys = ranks[own]
+        for k in range(1, together):
+            keys = (keys << np.uint64(bits)) | ranks[own + k * depth]
+        suffixes[places], new = _sorted(keys, together * bits, own, bits)
+        depth *= together
+
+
+def common_prefixes(raw: np.ndarray, suffixes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Bytes that each suffix shares with the one sorted before it.
+
+    Kasai's rule: the next suffix in the text shares at least one byte less, and exactly one less
+    if the same byte stands before both neighbours.  So only the others are compared."""
+    n = len(raw)
+    padded = np.concatenate([raw, np.zeros(8, np.uint8)])
+    words = np.ndarray((n + 1,), "<u8", padded, strides=(1,)).copy()
+    before = suffixes[ranks - 1]
+    compared = (raw[before - 1] != raw[np.arange(n) - 1]) | (before == 0) | (ranks == 0)
+    compared[0] = True
+    compared[1:] |= ranks[:-1] == 0
+    own = np.nonzero(compared)[0]
+    length = np.zeros(len(own), np.int64)
+    going = np.nonzero(ranks[own] > 0)[0]
+    while len(going):
+        a, b = own[going] + length[going], before[own[going]] + length[going]
+        differ = words[np.minimum(a, n)] ^ words[np.minimum(b, n)]
+        # Bits below the lowest that differs; 64 if none does.
+        same = np.bitwise_count((differ & (~differ + np.uint64(1))) - np.uint64(1)).astype(np.int64) >> 3
+        length[going] += same
+        going = going[same == 8]
+    last = np.cumsum(compared) - 1
+    return length[last] - (np.arange(n) - own[last])
 
 
 def repeats_in_shard(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -222,7 +228,7 @@ def repeats_in_shard(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
     ends = np.cumsum([len(t) + END for t in texts]) - END
     starts = ends - np.array([len(t) for t in texts])
     suffixes, ranks = suffix_array(raw)
-    shared = common_prefixes(raw, suffixes, ranks, starts, ends - LENGTH + 1)
+    shared = common_prefixes(raw, suffixes, ranks)
     windows = np.zeros(len(raw) + 1, np.int64)
     np.add.at(windows, starts, 1)
     np.add.at(windows, ends - LENGTH + 1, -1)
@@ -236,7 +242,7 @@ def repeats_in_shard(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
 
 def find_repeats(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Byte spans to remove, from stretches sorted by key, document, version and start."""
-    known_key, known = None, np.zeros(0, np.uint64)  # sorted windows of a key that may go on
+    known_key, known = None, []  # of a key that may go on: its windows, in sorted runs
 
     def shard(keys: list, docs: list, versions: list, firsts: list, texts: list) -> pd.DataFrame:
         nonlocal known_key, known
@@ -248,17 +254,20 @@ def find_repeats(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             end = starts[rows[-1]] + len(texts[rows[-1]])
             hashes = string_hashes(raw[:end], LENGTH)
             single = np.nonzero((earliest[: len(hashes)] >= 0) & ~removed[: len(hashes)])[0]
-            if keys[0] == known_key and len(known):
-                at = np.minimum(np.searchsorted(known, hashes[single]), len(known) - 1)
-                seen = known[at] == hashes[single]
+            for run in known if keys[0] == known_key else []:
+                at = np.minimum(np.searchsorted(run, hashes[single]), len(run) - 1)
                 # Windows equal to one that an earlier shard had go too, with all their copies.
-                removed[single[seen]] = True
+                removed[single[run[at] == hashes[single]]] = True
         if keys[-1] != known_key:
-            known_key, known = keys[-1], np.zeros(0, np.uint64)
+            known_key, known = keys[-1], []
         first = starts[np.nonzero(keys == known_key)[0][0]]
         hashes = string_hashes(raw[first:], LENGTH)
         own = earliest[first : first + len(hashes)] == np.arange(first, first + len(hashes))
-        known = np.union1d(known, hashes[own])
+        if len(unseen := hashes[own & ~removed[first : first + len(hashes)]]):
+            known.append(np.sort(unseen))
+        # Merging only runs of like size keeps them few, and each window is merged few times.
+        while len(known) > 1 and 2 * len(known[-1]) >= len(known[-2]):
+            known.append(np.sort(np.concatenate([known.pop(), known.pop()])))
         edges = np.diff(np.concatenate([[False], removed, [False]]).astype(np.int8))
         begin, end = np.nonzero(edges == 1)[0], np.nonzero(edges == -1)[0]
         row = np.searchsorted(starts, begin, side="right") - 1
