@@ -177,7 +177,7 @@ def suffix_array(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for k in range(1, HEAD):
         head = (head << np.uint64(8)) | padded[k : n + k]
     suffixes, new = _sorted(head, 8 * HEAD, np.arange(n), bits)
-    ranks = np.zeros(together * n + HEAD, np.uint64)  # place of the group's first suffix, from 1; 0 beyond the end
+    ranks = np.zeros(together * n + HEAD, np.uint16 if bits <= 16 else np.uint64)  # place of the group's first suffix, from 1; 0 beyond the end
     places, depth = np.arange(n), HEAD
     while True:
         own = suffixes[places]
@@ -185,10 +185,11 @@ def suffix_array(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         unsettled = ~(new & np.append(new[1:], True))
         places, own = places[unsettled], own[unsettled]
         if not len(places):
-            return suffixes, ranks[:n].view(np.int64) - 1
-        keys = ranks[own]
+            return suffixes, ranks[:n].astype(np.int64) - 1
+        keys = ranks.take(own).astype(np.uint64)
         for k in range(1, together):
-            keys = (keys << np.uint64(bits)) | ranks[own + k * depth]
+            keys <<= np.uint64(bits)
+            keys |= ranks.take(own + k * depth)
         suffixes[places], new = _sorted(keys, together * bits, own, bits)
         depth *= together
 
