@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,15 +64,16 @@ def fact_keyed(
     songs: DataFrame,
     artists: DataFrame,
     start_after: int | Column = 0,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Keyed fact: one row per play, repeats kept, dense ``songplay_id`` after
-    ``start_after``."""
+    ``start_after``; ``also`` names event columns to keep beside the fact's own."""
     looked_up = matched_plays(events, songs, artists)
     keyed = sequence_key(
         looked_up, PLAY_ORDER, start_after=start_after, name="songplay_id", buckets=KEY_BUCKETS
     )
     return keyed.select(
-        "songplay_id", *_fact_columns(epoch_ms_to_timestamp("ts"))
+        "songplay_id", *_fact_columns(epoch_ms_to_timestamp("ts")), *also
     )
 
 

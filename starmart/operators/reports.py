@@ -8,6 +8,9 @@ two-level aggregation keyed on (group, value), which also spreads a hot group.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -274,6 +277,25 @@ def songplay_hash_keys(events: DataFrame) -> DataFrame:
     )
 
 
+def compare_facts(plays: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
+    """What several loads made of the same plays: one row per day with a play and load, with
+    zeros where a load has no fact row that day."""
+    day = F.to_date("start_time").alias("day")
+    found = [
+        fact.groupBy(day).agg(
+            F.count(F.lit(1)).alias("fact_rows"), F.count("song_id").alias("identified"), F.count_distinct("user_id").alias("listeners")
+        ).withColumn("load_name", F.lit(name))
+        for name, fact in facts.items()
+    ]
+    days = plays.filter("ts IS NOT NULL").groupBy(utc_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("plays"))
+    counts = ["fact_rows", "identified", "listeners"]
+    return (
+        days.withColumn("load_name", F.explode(F.array(*map(F.lit, facts))))
+        .join(reduce(DataFrame.unionByName, found), ["day", "load_name"], "left")
+        .select("day", "load_name", "plays", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+    )
+
+
 def rows_per_bucket(events: DataFrame, n: int = 16) -> DataFrame:
     """Play rows per MD5 bucket of the user id, every bucket listed, with its share.
     Plays are counted per user first, so the hash runs once per user, not per row."""

@@ -13,7 +13,8 @@ from starmart.functions.events import EVENT_ORDER, plays, user_id_int
 from starmart.functions.time import epoch_ms_to_timestamp
 from starmart.operators import dims, loads, quality
 from starmart.operators.facts import fact_keyed
-from starmart.plans.common import SQL_PLAYS, SQL_RECORDS, SQL_USER_INT, inputs
+from starmart.operators.match import PLAY_KEYS, lookup_song_ids
+from starmart.plans.common import SQL_LOOKUP, SQL_PLAYS, SQL_RECORDS, SQL_SONGS_FIRST, SQL_USER_INT, inputs
 from starmart.schema import SONGPLAYS, STORED_SONGS, STORED_USERS
 from starmart.session import new_run_dir
 from starmart.sources.logs import log_month
@@ -93,10 +94,11 @@ def insert_new_songs(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(STORED_SONGS).parquet(target)
 
 
-def _upsert_users(spark: SparkSession, src, target: str) -> None:
+def merge_users(spark: SparkSession, events: DataFrame, target: str) -> None:
+    """Insert the users of these plays into the stored users; known ones take their latest level."""
     loads.upsert(
         spark,
-        _users_batch(src.events),
+        _users_batch(events),
         target,
         STORED_USERS,
         keys=["user_id"],
@@ -110,7 +112,7 @@ def upsert_users(spark: SparkSession, root: str) -> DataFrame:
     src = inputs(spark, root)
     target = new_run_dir(spark, "upsert_users") + "/users"
     copy_stored(spark, root, "stored_users", target)
-    _upsert_users(spark, src, target)
+    merge_users(spark, src.events, target)
     return spark.read.schema(STORED_USERS).parquet(target)
 
 
@@ -126,7 +128,7 @@ def refresh_star(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
         "songplays": loads.read_target(spark, plays_t, SONGPLAYS.schema).count(),
     }
     _insert_songs(spark, src, songs_t)
-    _upsert_users(spark, src, users_t)
+    merge_users(spark, src.events, users_t)
     stored_plays = loads.read_target(spark, plays_t, SONGPLAYS.schema)
     largest = stored_plays.agg(F.coalesce(F.max("songplay_id"), F.lit(0)).alias("m")).first()["m"]
     fact = fact_keyed(src.events, src.songs, src.artists, start_after=int(largest))
@@ -146,6 +148,48 @@ def refresh_star(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 
 
+def rematch_plays(spark: SparkSession, warehouse: str, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Look up again, among ``songs``, the stored plays at ``warehouse`` that have no song.
+
+    A fact row doesn't hold what was played, so the load keeps title, artist and length of every
+    play that it couldn't identify in ``unidentified``; only those are looked up.  Ids that are
+    stored already never change.  Returns the stored fact with a mark on the rows filled in now."""
+    target = f"{warehouse}/songplays"
+    found_now = new_run_dir(spark, "rematched")
+    with loads.single_writer(spark, target):
+        stored = loads.read_target(spark, target, SONGPLAYS.schema)
+        unidentified = spark.read.parquet(f"{warehouse}/unidentified")
+        found = lookup_song_ids(unidentified, songs, artists).filter("song_id IS NOT NULL")
+        still_open = stored.filter("song_id IS NULL").select("songplay_id")
+        found.join(still_open, "songplay_id", "left_semi").select(
+            "songplay_id", F.col("song_id").alias("new_song"), F.col("artist_id").alias("new_artist")
+        ).write.parquet(found_now)
+        filled = stored.join(spark.read.parquet(found_now), "songplay_id", "left").withColumns(
+            {"song_id": F.coalesce("song_id", "new_song"), "artist_id": F.coalesce("artist_id", "new_artist")}
+        )
+        loads.rewrite_via_staged_copy(spark, filled.select(*SONGPLAYS.schema.fieldNames()), target)
+    mark = spark.read.parquet(found_now).select("songplay_id", F.lit(True).alias("rematched"))
+    return (
+        loads.read_target(spark, target, SONGPLAYS.schema).join(mark, "songplay_id", "left")
+        .withColumn("rematched", F.coalesce("rematched", F.lit(False)))
+    )
+
+
+def rematch_stored_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Plays loaded against the old song catalogue, looked up again after new songs came in."""
+    src = inputs(spark, root)
+    warehouse = new_run_dir(spark, "rematch_stored_plays")
+    songs = f"{warehouse}/songs"
+    copy_stored(spark, root, "stored_songs", songs)
+    loaded = fact_keyed(src.events, spark.read.schema(STORED_SONGS).parquet(songs), src.artists, also=PLAY_KEYS)
+    loaded.write.parquet(f"{warehouse}/loaded")
+    loaded = spark.read.parquet(f"{warehouse}/loaded")
+    loads.append(loaded, f"{warehouse}/songplays", SONGPLAYS.schema.fieldNames())
+    loads.append(loaded.filter("song_id IS NULL"), f"{warehouse}/unidentified", ["songplay_id", *PLAY_KEYS])
+    _insert_songs(spark, src, songs)
+    return rematch_plays(spark, warehouse, spark.read.schema(STORED_SONGS).parquet(songs), src.artists)
+
+
 def star_refresh_into_stored(spark: SparkSession, root: str) -> DataFrame:
     """Refresh a star that starts from the stored songs and users and an empty fact."""
     warehouse = new_run_dir(spark, "star_refresh_into_stored")
@@ -155,6 +199,12 @@ def star_refresh_into_stored(spark: SparkSession, root: str) -> DataFrame:
 
 
 _TS = "make_timestamp(ts * 1000)"
+
+
+def _sql_lookup_in(catalogue: str) -> str:
+    return SQL_LOOKUP.replace(SQL_SONGS_FIRST, catalogue)
+
+
 APPEND_SONGPLAYS_SQL = f"""SELECT {_TS} AS start_time, {SQL_USER_INT} AS user_id, level,
   sessionId AS session_id, location, userAgent AS user_agent, source_path FROM {SQL_PLAYS}
   WHERE starts_with(source_path, 'log_data/2025/03/') OR starts_with(source_path, 'log_data/2025/04/')"""
@@ -167,6 +217,15 @@ SELECT song_id, title, artist_id, year, duration FROM (
     artist_id NULLS FIRST, year NULLS FIRST, duration NULLS FIRST) AS rn
   FROM {SQL_RECORDS} WHERE song_id IS NOT NULL
     AND song_id NOT IN (SELECT song_id FROM stored_songs)) WHERE rn = 1"""
+# Without the songplay_id, whose order is open.
+REMATCHED_PLAYS_SQL = f"""WITH old AS (SELECT * FROM {_sql_lookup_in('stored_songs')}),
+found AS (SELECT DISTINCT song, artist, length, song_id, artist_id
+  FROM {_sql_lookup_in(f'({INSERT_NEW_SONGS_SQL})')} WHERE song_id IS NOT NULL)
+SELECT make_timestamp(ts * 1000) AS start_time, {SQL_USER_INT} AS user_id, level,
+  coalesce(o.song_id, f.song_id) AS song_id, coalesce(o.artist_id, f.artist_id) AS artist_id,
+  sessionId AS session_id, location, userAgent AS user_agent,
+  o.song_id IS NULL AND f.song_id IS NOT NULL AS rematched
+  FROM old o LEFT JOIN found f ON o.song = f.song AND o.artist = f.artist AND o.length = f.length"""
 UPSERT_USERS_SQL = f"""WITH p AS (SELECT *, CASE WHEN regexp_full_match(userId, '[0-9]+')
     THEN TRY_CAST(userId AS BIGINT) END AS uid FROM {SQL_PLAYS}),
 b AS (SELECT uid,

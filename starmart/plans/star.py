@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators import dims, quality
+from starmart.operators import dims, quality, reports
 from starmart.operators.facts import fact_hourly, fact_keyed, fact_lake, fact_unnumbered, fact_warehouse
 from starmart.plans.common import (
     SQL_ARTISTS_FIRST,
@@ -239,6 +239,21 @@ def star_load_lake(spark: SparkSession, root: str) -> DataFrame:
     return read_lake_fact(spark, out)
 
 
+def reconcile_star_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Day by day, what the four loads make of the same input, before reports move from one to
+    another.  The facts are compared as the loads compute them, without being stored."""
+    src = inputs(spark, root)
+    title_matched = fact_lake(src.events, dims.songs_distinct(src.records)).checkpoint()
+    facts = {
+        "keyed": fact_unnumbered(src.events, src.songs, src.artists),
+        # The warehouse and the lake load differ in keys and layout, not in rows.
+        "warehouse": title_matched,
+        "lake": title_matched,
+        "hourly": fact_hourly(src.events, src.records),
+    }
+    return reports.compare_facts(src.plays, facts)
+
+
 def read_month_of_plays(spark: SparkSession, root: str, year: int = 2025, month: int = 4) -> DataFrame:
     """One month of the lake fact, reading only that month's folders."""
     out = new_run_dir(spark, "read_month_of_plays")
@@ -391,6 +406,19 @@ STAR_LOAD_HOURLY_SQL = f"""SELECT md5(CAST(p.sessionId AS VARCHAR) || strftime({
   '%Y-%m-%d %H:%M:%S')) AS songplay_id, {_WS} AS start_time, {_FACT_COLS}
   FROM {SQL_PLAYS} p LEFT JOIN {SQL_RECORDS} r ON p.song = r.title AND p.artist = r.artist_name
   AND CAST(trunc(p.length) AS BIGINT) = CAST(trunc(r.duration) AS BIGINT)"""
+_KEYED_SQL = f"""SELECT make_timestamp(ts * 1000) AS start_time, {SQL_USER_INT} AS user_id, song_id FROM {SQL_LOOKUP}"""
+RECONCILE_STAR_LOADS_SQL = f"""WITH facts AS (
+  SELECT 'keyed' AS load_name, start_time, user_id, song_id FROM ({_KEYED_SQL})
+  UNION ALL SELECT 'warehouse', start_time, user_id, song_id FROM ({STAR_LOAD_WAREHOUSE_SQL})
+  UNION ALL SELECT 'lake', start_time, user_id, song_id FROM ({STAR_LOAD_LAKE_SQL})
+  UNION ALL SELECT 'hourly', start_time, user_id, song_id FROM ({STAR_LOAD_HOURLY_SQL})),
+days AS (SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day, count(*) AS plays
+  FROM {SQL_PLAYS} WHERE ts IS NOT NULL GROUP BY 1)
+SELECT day, n.load_name, any_value(plays) AS plays, count(f.load_name) AS fact_rows,
+  count(song_id) AS identified, count(DISTINCT user_id) AS listeners
+  FROM days CROSS JOIN (SELECT unnest(['keyed', 'warehouse', 'lake', 'hourly']) AS load_name) n
+  LEFT JOIN facts f ON f.load_name = n.load_name AND CAST(f.start_time AS DATE) = day
+  GROUP BY day, n.load_name"""
 WRITE_PARTITIONED_SONGS_SQL = f"""SELECT DISTINCT song_id, title, artist_id, year, duration
   FROM {SQL_RECORDS}"""
 

@@ -4,8 +4,9 @@ from starmart.streaming.ingest import (
     dedup_events,
     hourly_plays,
     ingest_plays,
+    load_landed_lines,
     read_landing,
     stage_landed_lines,
 )
 
-__all__ = ["dedup_events", "hourly_plays", "ingest_plays", "read_landing", "stage_landed_lines"]
+__all__ = ["dedup_events", "hourly_plays", "ingest_plays", "load_landed_lines", "read_landing", "stage_landed_lines"]

@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import loads, quality
-from starmart.schema import STORED_SONGS, STORED_USERS
+from rows import songs
+from starmart.operators import dims, loads, quality
+from starmart.plans.loads import rematch_plays
+from starmart.schema import SONGPLAYS, STORED_SONGS, STORED_USERS
 
 USER_COLS = ["user_id", "first_name", "last_name", "gender", "level"]
 
@@ -151,3 +153,20 @@ def test_insert_if_absent_same_for_any_ordered_split(spark, scratch_dir):
         results.append(sorted(map(tuple, spark.read.parquet(target).collect())))
     assert results[0] == results[1]
     assert ("S1", "Stored", "R0", 1990, 2.0) in results[0]
+
+
+def test_second_rematch_fills_nothing_and_keeps_stored_ids(spark, scratch_dir):
+    recs = songs(spark, {"song_id": "S1", "title": "Tune", "artist_name": "Band", "duration": 200.0})
+    rows = [(1, "S9", "AR9"), (2, None, None), (3, None, None)]
+    fact = spark.createDataFrame(rows, "songplay_id long, song_id string, artist_id string")
+    missing = [c for c in SONGPLAYS.schema if c.name not in fact.columns]
+    fact.select("*", *[F.lit(None).cast(c.dataType).alias(c.name) for c in missing]).write.parquet(f"{scratch_dir}/songplays")
+    played = [(2, "Tune", "Band", 200.0), (3, "Tune", "Band", 201.0)]
+    spark.createDataFrame(played, "songplay_id long, song string, artist string, length double").write.parquet(f"{scratch_dir}/unidentified")
+
+    def rematch():
+        found = rematch_plays(spark, scratch_dir, dims.songs_first(recs), dims.artists_first(recs))
+        return sorted((r.songplay_id, r.song_id, r.rematched) for r in found.collect())
+
+    assert rematch() == [(1, "S9", False), (2, "S1", True), (3, None, False)]
+    assert rematch() == [(1, "S9", False), (2, "S1", False), (3, None, False)]
