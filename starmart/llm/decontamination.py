@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -91,21 +92,27 @@ def _segments(words: np.ndarray, known: np.ndarray) -> Iterator[tuple]:
         yield int(start), own, at[part] - start, found[part]
 
 
-def best_overlap(text: np.ndarray, item: np.ndarray, shift: int, share: float) -> tuple[int, int]:
-    """Start and end in `text` of the stretch, aligned by item place = text place + shift, that
-    has the most equal words beyond `share` of its length."""
+def best_overlap(text: np.ndarray, item: np.ndarray, shift: int, overlap: int, share: Fraction) -> tuple[int, int] | None:
+    """Start and end in `text` of a passage, aligned by item place = text place + shift.
+
+    Of the stretches of at least `overlap` words, or of the whole item if that is shorter, it is the
+    one with the most equal words beyond `share` of its length; None if no stretch has that share."""
     lo, hi = max(0, -shift), min(len(text), len(item) - shift)
+    least = min(overlap, len(item))
+    if hi - lo < least:
+        return None
     equal = text[lo:hi] == item[lo + shift : hi + shift]
-    total = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - share, -share))])
-    gain = total - np.minimum.accumulate(total)
-    end = int(np.argmax(gain + 1e-9 * np.arange(len(gain))))
-    start = int(np.argmin(total[: end + 1]))
-    return lo + start, lo + end
+    total = np.concatenate([[0], np.cumsum(np.where(equal, share.denominator, 0) - share.numerator)])
+    gain = total[least:] - np.minimum.accumulate(total[: len(total) - least])
+    if gain.max() < 0:
+        return None
+    last = int(np.nonzero(gain == gain.max())[0][-1])
+    return lo + int(np.argmin(total[: last + 1])), lo + last + least
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, overlap: int = 13, share: float = 0.8) -> DataFrame:
     """(doc_id, item_id, start, end): benchmark passages in texts, in words from 0."""
-    spark = documents.sparkSession
+    spark, wanted = documents.sparkSession, Fraction(str(share))
     benchmark = benchmark.select("item_id", "text")
     index = stored(benchmark_index(benchmark), "benchmark-index")
     known = spark.sparkContext.broadcast(_hash_filter(index))
@@ -138,9 +145,9 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, overlap: int = 13,
             rows = []
             for doc, start, item, shift, words, text in batch.itertuples(index=False):
                 item_words = np.array(word_hashes(text), np.int64)
-                a, b = best_overlap(np.asarray(words), item_words, shift, share)
-                if b - a >= min(overlap, len(item_words)):
-                    rows.append((doc, item, start + a, start + b))
+                passage = best_overlap(np.asarray(words), item_words, shift, overlap, wanted)
+                if passage:
+                    rows.append((doc, item, start + passage[0], start + passage[1]))
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "end"])
 
     kind = benchmark.schema["item_id"].dataType.simpleString()

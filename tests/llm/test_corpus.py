@@ -5,6 +5,7 @@ All texts, keys and chat turns are made up for these tests."""
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import zlib
 
@@ -100,6 +101,18 @@ def test_benchmark_passages_are_found_with_changed_words(spark):
     assert decontamination.find_passages(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("length, changes", [(14, 2), (20, 3)])
+def test_passages_are_found_wherever_their_words_changed(spark, length, changes):
+    item = prose(7, length).split()
+    texts = []
+    for places in itertools.combinations(range(length), changes):
+        passage = " ".join("changed" if k in places else w for k, w in enumerate(item))
+        texts.append(prose(8, 40) + " " + passage + " " + prose(9, 40))
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_passages(documents(spark, texts), benchmark)
+    assert {r["doc_id"] for r in found.collect()} == set(range(len(texts)))
+
+
 @pytest.fixture(scope="module")
 def network():
     return secrets.train(secrets.example_findings(3000))
