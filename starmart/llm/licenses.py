@@ -1,10 +1,10 @@
 """License scan: a positional index of rare words finds license texts, whole or in part.
 
-Reference texts are indexed by word and position.  For each document the license words it
-holds are looked up, rarest first: the `RARE` words with the highest inverse document frequency
-over the corpus.  Words that stand in the same relative position as in a template meet at the
-same offset; the share of the template's rare words that do is the score.  A label needs one of
-its key phrases too, word for word.  Fixed phrases give labels of their own in any case.
+Reference texts are indexed by word and by every position.  Where a document has one of a text's
+key phrases, word for word, the words of that text which stand around it are looked up, rarest
+first: the `RARE` ones with the highest inverse document frequency over the corpus.  Words that
+stand in the same relative position as in the reference text meet at the same offset; their number
+divided by `RARE` is the score.  Fixed phrases give labels of their own in any case.
 
 Words are runs of letters, digits and non-ASCII characters with A-Z lower-cased; null and empty
 texts have none.  All steps are DataFrame functions; no document is compared with another.
@@ -25,19 +25,30 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Notices that documents carry, and the phrases of which one has to be present.
-TEMPLATES = {
-    "mit": ("permission is hereby granted free of charge to any person obtaining a copy of this software", ["permission is hereby granted"]),
-    "apache-2": ("licensed under the apache license version 2 0 you may not use this file except in compliance with the license", ["apache license"]),
-    "gpl-3": ("this work is licensed under the gnu general public license version 3", ["gnu general public license version 3"]),
-    "gpl-2": ("free software foundation gnu general public license version 2 of the license", ["gnu general public license version 2"]),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted", ["redistribution and use in source and binary forms"]),
-    "mpl-2": ("this source code form is subject to the terms of the mozilla public license v 2 0", ["mozilla public license"]),
-    "cc-by-nc": ("licensed under the creative commons attribution noncommercial 4 0 international license", ["attribution noncommercial"]),
-}
-RARE = 5  # words of each template that are looked up
+_GPL = "gnu general public license"
+_HEADER = f"this program is free software you can redistribute it and or modify it under the terms of the {_GPL} as published by the free software foundation"
+_LATER = "of the license or at your option any later version"
+#: (label, notice that documents carry, the phrases of which one has to be present).
+TEMPLATES = [
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", ["permission is hereby granted free of charge"]),
+    ("apache-2", "licensed under the apache license version 2 0 you may not use this file except in compliance with the license", [
+        "apache license version 2", "apache license v2", "apache license v 2", "apache license 2",
+        "apache license you may not use this file", "apache license the license you may not use this file",
+    ]),
+    *((f"gpl-{n}", text, [key]) for n in "32" for text, key in [
+        (f"{_GPL} version {n}", f"{_GPL} version {n}"),
+        (f"{_HEADER} either version {n} {_LATER}", f"{_GPL} as published by the free software foundation either version {n}"),
+        (f"under the terms of version {n} of the {_GPL} as published by the free software foundation", f"version {n} of the {_GPL}"),
+    ]),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", ["redistribution and use in source and binary forms"]),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", [
+        "mozilla public license v 2", "mozilla public license version 2", "mozilla public license 2",
+    ]),
+    ("cc-by-nc", "licensed under the creative commons attribution noncommercial 4 0 international license", ["attribution noncommercial"]),
+]
+RARE = 5  # words around a key phrase that are looked up
 LEAST = 0.6  # share of them that must meet at one offset
-VOCABULARY = sorted({w for t, keys in TEMPLATES.values() for w in t.split()} | {w for p in PHRASES for w in p.split()})
+VOCABULARY = sorted({w for _, text, keys in TEMPLATES for part in (text, *keys) for w in part.split()} | {w for p in PHRASES for w in p.split()})
 
 
 def with_words(documents: DataFrame) -> DataFrame:
@@ -46,52 +57,65 @@ def with_words(documents: DataFrame) -> DataFrame:
     return documents.withColumn("words", F.filter(F.split(spaced, " "), lambda w: w != ""))
 
 
-def phrase_places(places: Column, phrase: str) -> Column:
-    """Starts of the phrase, from the sorted (at, word) places of license words."""
+def phrase_starts(places: Column, phrase: str) -> Column:
+    """Where the phrase starts in the sorted (at, word) places of license words, as (nth place, at)."""
     tokens = phrase.split()
     return F.filter(
         F.transform(places, lambda p, i: F.when(
             reduce(Column.__and__, (
                 (F.get(places, i + k)["word"] == w) & (F.get(places, i + k)["at"] == p["at"] + k) for k, w in enumerate(tokens)
-            )), p["at"])),
-        lambda at: at.isNotNull(),
+            )), F.struct(i.alias("nth"), p["at"].alias("at")))),
+        lambda start: start.isNotNull(),
+    )
+
+
+def noticed(rows: DataFrame) -> DataFrame:
+    """(row, found, score): labels of the notices in each row of (row, places) that has any."""
+    spark = rows.sparkSession
+    # Document frequencies of the license words, at most one row for each.
+    counts = dict(rows.select(F.explode(F.array_distinct("places.word"))).groupBy("col").count().collect())
+    texts = [text.split() for _, text, _ in TEMPLATES]
+    ranked = F.broadcast(spark.createDataFrame(
+        [(n, label, len(texts[n]), sorted(set(texts[n]), key=lambda w: (counts.get(w, 0), w))) for n, (label, _, _) in enumerate(TEMPLATES)],
+        "template int, label string, length int, ranked array<string>",
+    ))
+    index = F.broadcast(spark.createDataFrame(
+        [(n, word, at) for n, text in enumerate(texts) for at, word in enumerate(text)], "template int, word string, template_at int"
+    ))
+    starts = [
+        F.struct(F.lit(n).alias("template"), F.concat(*[phrase_starts(F.col("places"), k) for k in keys]).alias("starts"))
+        for n, (_, _, keys) in enumerate(TEMPLATES)
+    ]
+    around = F.slice("places", F.greatest(F.col("start.nth") + 1 - F.col("length"), F.lit(1)), 2 * F.col("length"))
+    return (
+        rows.select("row", "places", F.explode(F.array(*starts)).alias("t"))
+        .select("row", "places", "t.template", F.explode("t.starts").alias("start")).join(ranked, "template")
+        .withColumn("near", F.filter(around, lambda p: F.abs(p["at"] - F.col("start.at")) <= F.col("length")))
+        .withColumn("rare", F.slice(F.filter("ranked", lambda w: F.array_contains("near.word", w)), 1, RARE))
+        .select("row", "template", "label", "start.at", "rare", F.explode("near").alias("p"))
+        .where(F.array_contains("rare", F.col("p.word")))
+        .select("row", "template", "label", F.col("at").alias("start"), "p.at", "p.word").join(index, ["template", "word"])
+        .groupBy("row", "template", "label", "start", (F.col("at") - F.col("template_at")).alias("offset"))
+        .agg((F.count_distinct("word") / RARE).alias("score")).where(F.col("score") >= LEAST)
+        .groupBy("row").agg(F.collect_set("label").alias("found"), F.max("score").alias("score"))
     )
 
 
 def scan(documents: DataFrame) -> DataFrame:
     """(doc_id, n_words, phrases, base_labels, labels, score) for each row of (doc_id, text)."""
-    spark = documents.sparkSession
     place = F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word")))
     known = F.filter(place, lambda p: p["word"].isin(VOCABULARY))
     rows = stored(
         with_words(documents.select("doc_id", "text"))
-        .select("doc_id", F.size("words").cast("long").alias("n_words"), known.alias("places")),
+        .select(F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("long").alias("n_words"), known.alias("places")),
         "license-words",
     )
-    found = [(F.transform(phrase_places(F.col("places"), p), lambda at: F.struct(at.alias("at"), F.lit(label).alias("label")))) for p, label in PHRASES.items()]
-    rows = rows.withColumn("phrases", F.concat(*found))
-
-    # Document frequencies of the template words, at most one row for each.
-    counts = dict(rows.select(F.explode(F.array_distinct("places.word"))).groupBy("col").count().collect())
-    postings = [
-        (label, word, text.split().index(word))
-        for label, (text, _) in TEMPLATES.items()
-        for word in sorted(set(text.split()), key=lambda w: (counts.get(w, 0), w))[:RARE]
+    found = [
+        F.transform(phrase_starts(F.col("places"), p), lambda start: F.struct(start["at"].alias("at"), F.lit(label).alias("label")))
+        for p, label in PHRASES.items()
     ]
-    index = F.broadcast(spark.createDataFrame(postings, "label string, word string, template_at int"))
-    has_key = {label: reduce(Column.__or__, (F.size(phrase_places(F.col("places"), k)) > 0 for k in keys)) for label, (_, keys) in TEMPLATES.items()}
-    candidates = rows.select(
-        "doc_id", "places", F.filter(F.array(*[F.when(has, label) for label, has in has_key.items()]), lambda x: x.isNotNull()).alias("keyed")
-    ).where(F.size("keyed") > 0)
-    learned = (
-        candidates.select("doc_id", "keyed", F.explode("places").alias("p")).select("doc_id", "keyed", "p.at", "p.word")
-        .join(index, "word").where(F.array_contains("keyed", F.col("label")))
-        .groupBy("doc_id", "label", (F.col("at") - F.col("template_at")).alias("offset"))
-        .agg((F.count_distinct("word") / RARE).alias("score")).where(F.col("score") >= LEAST)
-        .groupBy("doc_id").agg(F.collect_set("label").alias("found"), F.max("score").alias("score"))
-    )
     base = F.array_sort(F.array_distinct("phrases.label"))
-    return rows.join(learned, "doc_id", "left").select(
+    return rows.withColumn("phrases", F.concat(*found)).join(noticed(rows.select("row", "places")), "row", "left").select(
         "doc_id", "n_words", "phrases", base.alias("base_labels"),
         F.array_sort(F.array_union(base, F.coalesce("found", F.array().cast("array<string>")))).alias("labels"),
         F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce("score", F.lit(0.0))).alias("score"),

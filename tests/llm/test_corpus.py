@@ -206,6 +206,25 @@ def test_licenses_by_phrase_and_by_rare_words(spark):
     assert licenses.scan(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_gpl_notices_are_found_in_their_usual_forms(spark):
+    header = """
+    # This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+    # Public License as published by the Free Software Foundation, either version {} of the License, or (at your
+    # option) any later version."""
+    want = {
+        "Under the GNU General Public License, version 2": ["gpl-2"],
+        "The Free Software Foundation wrote the GNU General Public License, version 2, for free software": ["gpl-2"],
+        "under the terms of version 2 of the GNU General Public License": ["gpl-2"],
+        header.format(3): ["gpl-3"], header.format(2): ["gpl-2"], header.format(3).replace("GNU", "GNU Lesser"): [],
+        "Permission is hereby granted, free of charge" + header.format(2) + prose(5, 90): ["gpl-2", "mit"],
+        "Permission is hereby granted to park here": [], "licensed under the Apache License, version 1.1": [],
+    }
+    rows = spark.createDataFrame([(None if k % 2 else 1, text) for k, text in enumerate(want)], "doc_id long, text string")
+    found = licenses.scan(rows).select("doc_id", "n_words", "labels").collect()
+    words = lambda text: len("".join(c if c.isalnum() else " " for c in text).split())
+    assert sorted((r["n_words"], r["labels"]) for r in found) == sorted((words(t), own) for t, own in want.items())
+
+
 def plain_repeats(texts):
     seen, kept = set(), []
     for text in texts:
