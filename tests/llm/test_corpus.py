@@ -289,3 +289,16 @@ def test_pipeline_keeps_clean_texts_and_columns(spark, tmp_path):
     done = by_id(corpus_pipeline.run(spark, str(tmp_path)))
     assert sorted(done) == [*range(30), 32]
     assert hashlib.sha256(done[0]["ids"]).digest() == hashlib.sha256(tokens.encode_decode(clean[0], tokens.vocabulary_path())[1]).digest()
+
+
+def test_pipeline_drops_rows_and_not_ids(spark, tmp_path):
+    copied, leak = prose(70, 150), prose(71, 60) + " " + prose(77, 25)
+    rows = [(None, copied), (3, copied), (3, copied), (4, copied), (4, prose(72, 150)), (None, prose(73, 150)), (None, leak), (5, leak), (5, prose(74, 150))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, prose(77, 25))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    stage = dict(corpus_pipeline.STAGES)
+    left = lambda name: sorted((r["doc_id"] or 0, r["text"]) for r in stage[name](spark, docs, str(tmp_path)).collect())
+    clean = [(4, rows[4][1]), (0, rows[5][1]), (5, rows[8][1])]
+    assert [r for r in left("SimHash near-dedup") if r[1] != leak] == sorted([(3, copied), *clean])
+    assert left("SimHash near-dedup").count((5, leak)) == 1 and (0, leak) not in left("SimHash near-dedup")
+    assert left("benchmark decontamination") == sorted([(i or 0, t) for i, t in rows[:4]] + clean)
