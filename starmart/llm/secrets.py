@@ -1,8 +1,9 @@
 """Secret scan: fixed patterns plus a small character convolutional network.
 
 Three patterns find assigned passwords and tokens, access keys and long hexadecimal strings.
-Every other run of at least 16 key-like characters with a digit is a candidate: the network
-reads it with the text around it and says how likely it is a secret.  It is trained in numpy
+Every other run of at least 16 key-like characters is a candidate: the network reads it with the
+text around it and says how likely it is a secret.  Of a long run it reads one window after the
+other, and the likeliest counts, so that a key inside a path is seen.  It is trained in numpy
 on labelled findings, its scores are calibrated on findings it has not seen, and for each
 shape of candidate the threshold still finds `recall` of those secrets; where that leaves a gap
 above all false findings, it lies in the middle of the gap.  A shape without labelled secrets is never reported.
@@ -33,6 +34,7 @@ LONG_HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
 
 AROUND, INSIDE, WIDTH, DEPTH, FILTERS = 20, 40, 5, 8, 16
+STEP = 8  # characters from one window on a long candidate to the next
 LENGTH = 2 * AROUND + INSIDE
 SPANS = "spans array<struct<start:int,end:int,kind:string>>"
 
@@ -49,17 +51,19 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int,
     """Key-like runs that overlap no pattern's finding."""
     return [
         m.span() for m in CANDIDATE.finditer(text)
-        if any(map(str.isdigit, m.group())) and not any(a < m.end() and m.start() < b for a, _, b in taken)
+        if not any(a < m.end() and m.start() < b for a, _, b in taken)
     ]
 
 
-def window(text: str, start: int, end: int) -> np.ndarray:
-    """Codes of the text before, the candidate (its middle left out if long), and the text after."""
-    inner = text[start:end]
-    if len(inner) > INSIDE:
-        inner = inner[: INSIDE // 2] + inner[-INSIDE // 2 :]
-    whole = text[max(0, start - AROUND) : start].rjust(AROUND, "\0") + inner.ljust(INSIDE, "\0") + text[end : end + AROUND].ljust(AROUND, "\0")
-    return np.minimum(np.frombuffer(whole.encode("utf-32-le", "surrogatepass"), "<u4"), 127).astype(np.int64)
+def windows(text: str, start: int, end: int) -> np.ndarray:
+    """Codes of each window on the candidate, with the text before and after the window."""
+    last = max(start, end - INSIDE)
+    rows = []
+    for at in [*range(start, last, STEP), last]:
+        to = min(end, at + INSIDE)
+        rows.append(text[max(0, at - AROUND) : at].rjust(AROUND, "\0") + text[at:to].ljust(INSIDE, "\0") + text[to : to + AROUND].ljust(AROUND, "\0"))
+    codes = np.frombuffer("".join(rows).encode("utf-32-le", "surrogatepass"), "<u4")
+    return np.minimum(codes, 127).astype(np.uint8).reshape(len(rows), LENGTH)
 
 
 def shape(value: str) -> str:
@@ -96,16 +100,22 @@ class Network:
         pooled = np.maximum(0, z[np.arange(len(z))[:, None], at, twice])
         return pooled @ self.output[:-1] + self.output[-1], pooled, at
 
-    def train(self, codes: np.ndarray, secret: np.ndarray, epochs: int = 12, seed: int = 5) -> None:
-        """Adam on the logistic loss; the gradient flows through the places of the maxima only."""
+    def train(self, codes: np.ndarray, firsts: np.ndarray, secret: np.ndarray, epochs: int = 12, seed: int = 5) -> None:
+        """Adam on the logistic loss; the gradient flows through the places of the maxima only.
+
+        `firsts` has the first window of each finding; an epoch learns from its likeliest window."""
         r = np.random.default_rng(seed)
         weights = [self.embedding, self.kernel, self.bias, self.output]
         first, second, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
         twice = np.tile(np.arange(FILTERS), 2)
+        owner = np.repeat(np.arange(len(firsts)), np.diff([*firsts, len(codes)]))
         for _ in range(epochs):
-            for rows in np.array_split(r.permutation(len(codes)), max(1, len(codes) // 64)):
+            order = np.lexsort((-self.forward(codes)[0], owner))
+            likeliest = order[firsts]
+            for own in np.array_split(r.permutation(len(firsts)), max(1, len(firsts) // 64)):
+                rows = likeliest[own]
                 score, pooled, at = self.forward(codes[rows])
-                error = (1 / (1 + np.exp(-score)) - secret[rows]) / len(rows)
+                error = (1 / (1 + np.exp(-score)) - secret[own]) / len(rows)
                 back = error[:, None] * self.output[:-1] * (pooled > 0)
                 under = codes[rows][np.arange(len(rows))[:, None, None], at[:, :, None] + np.arange(WIDTH)]
                 seen = self.embedding[under].reshape(len(rows), 2 * FILTERS, -1)
@@ -125,14 +135,14 @@ class Network:
         a, b = self.scale
         return 1 / (1 + np.exp(-np.clip(a * self.forward(codes)[0] + b, -30, 30)))
 
-    def calibrate(self, codes: np.ndarray, secret: np.ndarray, shapes: np.ndarray, recall: float) -> None:
+    def calibrate(self, codes: np.ndarray, firsts: np.ndarray, secret: np.ndarray, shapes: np.ndarray, recall: float) -> None:
         """Fit the score's scale by gradient steps, then set each shape's threshold."""
-        score, (a, b) = self.forward(codes)[0], (1.0, 0.0)
+        score, (a, b) = np.maximum.reduceat(self.forward(codes)[0], firsts), (1.0, 0.0)
         for _ in range(500):
             error = 1 / (1 + np.exp(-np.clip(a * score + b, -30, 30))) - secret
             a, b = a - 0.05 * float((error * score).mean()), b - 0.05 * float(error.mean())
         self.scale = (a, b)
-        chance = self.probability(codes)
+        chance = np.maximum.reduceat(self.probability(codes), firsts)
         self.thresholds = {}
         for own in np.unique(shapes[secret]):
             most = float(np.quantile(chance[(shapes == own) & secret], 1 - recall))
@@ -140,6 +150,13 @@ class Network:
             self.thresholds[own] = (most + wrong) / 2 if wrong < most else most
 
 
+#: Parts of long words, names and paths that hold no secret.
+PARTS = """inter national ization counter revolution ary micro scopic psycho logical under standing knowledge throughput
+abstract factory proxy controller service manager exception handler buffer queue java python example main config object
+schiff fahrt gesellschaft wirtschaft versicherung recht schutz zwischen pflicht geschwindigkeit begrenzung krankenhaus
+anti constitution nellement developpement responsabilidad desarrollo extra ordinaire jeux quiz web xml http jpg""".split()
+
+
 def example_findings(rows: int = 6000, seed: int = 3) -> pd.DataFrame:
     """Labelled findings (before, value, after, secret) made from the public formats of keys and
     of the strings that are mistaken for them.  All values are random."""
@@ -148,16 +165,22 @@ def example_findings(rows: int = 6000, seed: int = 3) -> pd.DataFrame:
     chars = lambda alphabet, n: "".join(np.array(list(alphabet))[r.integers(0, len(alphabet), n)])
     word = lambda: chars("aeiounrstlhd", r.integers(2, 9))
     letters = string.ascii_letters + string.digits
+    path = lambda n, mark="/": mark + mark.join(word() for _ in range(n)) + mark
+    compound = lambda case, mark: mark.join(case(pick(PARTS)) for _ in range(r.integers(3, 9)))
     secrets = [
         lambda: chars(letters, r.integers(20, 48)), lambda: chars(letters + "+/", 40), lambda: "ghp_" + chars(letters, 36),
         lambda: "sk_live_" + chars(letters, 24), lambda: "eyJ" + chars(letters + "_-", 60), lambda: chars("0123456789ABCDEF", pick([32, 40, 64])),
         lambda: "xoxb-" + chars(string.digits, 12) + "-" + chars(letters, 24),
+        lambda: path(r.integers(1, 5)) + chars(letters, r.integers(20, 41)) + path(r.integers(1, 5)),
     ]
     others = [
         lambda: chars(string.digits, r.integers(16, 20)), lambda: f"{word()}.{r.integers(99)}@mail{r.integers(9)}.example.com",
         lambda: f"/{word()}/{word()}/{r.integers(9999)}/{word()}.html", lambda: f"{word()}-{word()}-{word()}-{r.integers(9999)}",
         lambda: f"20{r.integers(10, 30)}-0{r.integers(1, 9)}-1{r.integers(9)}-{word()}-{word()}", lambda: f"{word()}_{word()}_{word()}_v{r.integers(99)}",
         lambda: f"www.{word()}{r.integers(99)}.example.org/{word()}", lambda: f"{word()}{word()}{word()}{r.integers(99)}.{word()}",
+        lambda: path(r.integers(4, 14), pick("/.-_")) + "index.html", lambda: "".join(word() for _ in range(r.integers(4, 9))),
+        *[lambda: compound(pick([str.lower, str.title, str.upper]), pick(["", "", "-", ".", "_", "/"]))] * 4,
+        lambda: pick("=-._a") * r.integers(16, 90),
     ]
     places = ['key = "', "Authorization: Bearer ", "set KEY ", "", "id: ", "see ", "(", '"']
     made = []
@@ -173,12 +196,17 @@ def example_findings(rows: int = 6000, seed: int = 3) -> pd.DataFrame:
 
 def train(findings: pd.DataFrame, recall: float = 0.95, seed: int = 1) -> Network:
     """Train on three quarters of the labelled findings; calibrate on the rest."""
-    codes = np.stack([window(b + v + a, len(b), len(b) + len(v)) for b, v, a in zip(findings["before"], findings["value"], findings["after"])])
+    codes = [windows(b + v + a, len(b), len(b) + len(v)) for b, v, a in zip(findings["before"], findings["value"], findings["after"])]
     secret, shapes = findings["secret"].to_numpy(bool), findings["value"].map(shape).to_numpy()
     held_out = np.random.default_rng(seed).random(len(codes)) < 0.25
+
+    def part(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        own = [codes[k] for k in np.nonzero(chosen)[0]]
+        return np.concatenate(own), np.cumsum([0, *map(len, own[:-1])]), secret[chosen]
+
     network = Network.new(seed)
-    network.train(codes[~held_out], secret[~held_out])
-    network.calibrate(codes[held_out], secret[held_out], shapes[held_out], recall)
+    network.train(*part(~held_out))
+    network.calibrate(*part(held_out), shapes[held_out], recall)
     return network
 
 
@@ -191,12 +219,13 @@ def find_secrets(texts: list[str | None], network: Network) -> list[list[tuple[i
         for start, end in candidates(text, found[-1]):
             owners.append(number)
             places.append((start, end, network.thresholds.get(shape(text[start:end]), 2.0)))
-            codes.append(window(text, start, end))
-    for at in range(0, len(codes), 512):
-        for k, chance in enumerate(network.probability(np.stack(codes[at : at + 512])), at):
-            start, end, threshold = places[k]
+            codes.append(windows(text, start, end))
+    if codes:
+        firsts, codes = np.cumsum([0, *map(len, codes[:-1])]), np.concatenate(codes)
+        chances = np.concatenate([network.probability(codes[at : at + 512]) for at in range(0, len(codes), 512)])
+        for number, chance, (start, end, threshold) in zip(owners, np.maximum.reduceat(chances, firsts), places):
             if chance >= threshold:
-                found[owners[k]].append((start, 3, end))
+                found[number].append((start, 3, end))
     return [[(start, end, KINDS[kind]) for start, kind, end in sorted(spans)] for spans in found]
 
 

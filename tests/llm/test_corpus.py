@@ -7,6 +7,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import random
+import string
 import zlib
 
 import numpy as np
@@ -126,6 +127,15 @@ def test_network_finds_unseen_secrets(network):
     assert found[truth].mean() > 0.85 and found[~truth].mean() < 0.05
 
 
+def test_network_finds_keys_in_long_runs_and_without_digits(network):
+    r = random.Random(4)  # the keys are random, made up for this test
+    key = lambda n, letters=string.ascii_letters + string.digits: "".join(r.choices(letters, k=n))
+    found = lambda texts: np.mean([any(kind == "model" for *_, kind in spans) for spans in secrets.find_secrets(texts, network)])
+    assert found([f"see /account/session/reset/{key(32)}/confirm/step/index.html now" for _ in range(100)]) > 0.9
+    assert found([f'key = "{key(20, string.ascii_letters)}" is' for _ in range(100)]) > 0.9
+    assert found(["see /account/session/reset/password/confirm/step/index.html now", "a state-of-the-art-technology", "-" * 90]) == 0
+
+
 def test_pattern_spans_and_redaction(network):
     text = "é pass PASSWORD='abc123' token: abc " + "AKIA" + "Q" * 16 + " " + "0a" * 12
     spans = [s for s in secrets.find_secrets([text, None, ""], network)[0] if s[2] != "model"]
