@@ -22,25 +22,25 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
-    """(key, text, row): every row under a key of its own, as ids can be missing or repeated."""
-    return stored(docs.select(F.monotonically_increasing_id().alias("key"), "text", F.struct("*").alias("row")), "keyed")
+    """(key, row): every row under a key of its own, as ids can be missing or repeated."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each class of near-duplicates, keep the document with the smallest id."""
     keyed = with_keys(docs)
-    found = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
+    found = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"))
     classes = found.select(F.col("doc_id").alias("key"), "component_id")
     # Rows without an id come last.
-    first = F.min(F.struct(F.col("row.doc_id").isNull().alias("missing"), "row.doc_id", "key"))["key"]
-    kept = keyed.select("key", "row").join(classes, "key").groupBy("component_id").agg(first.alias("key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "key"))["key"]
+    kept = keyed.select("key", "row.doc_id").join(classes, "key").groupBy("component_id").agg(first.alias("key"))
     return keyed.join(stored(kept.select("key"), "firsts"), "key", "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain a passage of the benchmark."""
     keyed = with_keys(docs)
-    found = decontamination.find_passages(keyed.select(F.col("key").alias("doc_id"), "text"), table(spark, root, "benchmark"))
+    found = decontamination.find_passages(keyed.select(F.col("key").alias("doc_id"), "row.text"), table(spark, root, "benchmark"))
     leaks = stored(found.select(F.col("doc_id").alias("key")).distinct(), "leaks")
     return keyed.join(leaks, "key", "left_anti").select("row.*")
 
