@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +35,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def ascii_lower(column):
     """Lower-case A-Z only."""
     return F.translate(column, UPPER, LOWER)
+
+
+MOST_FILTER_BITS = 31  # a filter takes at most 256 MB, whatever the input
+BLOCK_BITS = 16
+
+
+def bit_filter(keys: DataFrame) -> np.ndarray:
+    """A bit array in which the top bits of every `key` (long, spread evenly) are set.
+
+    Other keys may share those bits, so use it only to leave out work, never rows that count.
+    Its size follows the number of keys up to a fixed bound."""
+    size = min(MOST_FILTER_BITS, max(BLOCK_BITS, int(keys.count() * 16).bit_length()))
+
+    def block(group: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(2**BLOCK_BITS, bool)
+        bits[group["bit"].to_numpy() % 2**BLOCK_BITS] = True
+        return pd.DataFrame({"block": [group["bit"].iloc[0] >> BLOCK_BITS], "bits": [np.packbits(bits).tobytes()]})
+
+    blocks = (
+        keys.select(F.shiftrightunsigned("key", 64 - size).alias("bit")).distinct()
+        .groupBy(F.shiftright("bit", BLOCK_BITS)).applyInPandas(block, "block long, bits binary")
+    )
+    found = np.zeros((2 ** (size - BLOCK_BITS), 2**BLOCK_BITS // 8), np.uint8)
+    for number, bits in blocks.toLocalIterator():
+        found[number] = np.frombuffer(bits, np.uint8)
+    return found.ravel()
+
+
+def in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the filter may hold each key; never false for one that it holds."""
+    top = keys >> np.uint64(64 - (8 * len(bits) - 1).bit_length())
+    return (bits[top >> np.uint64(3)] >> (np.uint64(7) - (top & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
