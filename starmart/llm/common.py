@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.session import new_run_dir, tune
+from starmart.session import new_run_dir, remove_own_path, tune
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: bytes.translate table that lower-cases A-Z and leaves every other byte alone.
@@ -24,14 +26,31 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+_open_scopes: list[list[str]] = []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back, so that it is
     computed once and a lost executor costs no more than its running tasks."""
     path = new_run_dir(df.sparkSession, name)
+    for made in _open_scopes[-1:]:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def intermediate_tables(spark: SparkSession):
+    """Delete what `stored` writes inside the block at its end; results that go on have to be
+    written elsewhere by then."""
+    _open_scopes.append([])
+    try:
+        yield
+    finally:
+        for path in _open_scopes.pop():
+            remove_own_path(spark, path)
+
+
 def ascii_lower(column):
     """Lower-case A-Z only."""
     return F.translate(column, UPPER, LOWER)
@@ -41,12 +60,12 @@ MOST_FILTER_BITS = 31  # a filter takes at most 256 MB, whatever the input
 BLOCK_BITS = 16
 
 
-def bit_filter(keys: DataFrame) -> np.ndarray:
+def bit_filter(keys: DataFrame, spread: int = 16) -> np.ndarray:
     """A bit array in which the top bits of every `key` (long, spread evenly) are set.
 
-    Other keys may share those bits, so use it only to leave out work, never rows that count.
-    Its size follows the number of keys up to a fixed bound."""
-    size = min(MOST_FILTER_BITS, max(BLOCK_BITS, int(keys.count() * 16).bit_length()))
+    Other keys may share those bits, at most one in `spread` of them unless the filter has reached
+    its largest size; so use it only to leave out work, never rows that count."""
+    size = min(MOST_FILTER_BITS, max(BLOCK_BITS, int(keys.count() * spread).bit_length()))
 
     def block(group: pd.DataFrame) -> pd.DataFrame:
         bits = np.zeros(2**BLOCK_BITS, bool)

@@ -2,7 +2,8 @@
 
 Every window of 100 bytes is filed under the smallest hash of the 32-byte strings inside it,
 so equal windows share a key, and the 30 or so neighbouring windows of one key travel as one
-stretch of text.  Keys that occur once are left out.  Each task sorts its stretches by key into
+stretch of text.  Windows whose smallest and largest hash don't occur together elsewhere can't be
+repeated and are left out.  Each task sorts its stretches by key into
 shards of up to 64 KB, which stay in a core's cache, and builds a suffix array of each:
 Larsson-Sadakane refinement sorts by the first 6, 18, 54, ... bytes and only touches suffixes that
 aren't in place yet.  Kasai's rule then gives the common prefix of neighbours, and runs of at least
@@ -25,14 +26,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import stored, table
+from starmart.llm.common import bit_filter, in_filter, stored, table
 
 LENGTH, GRAM = 100, 32
 STRINGS = LENGTH - GRAM + 1  # in each window
 SHARD = 2**16 - 1  # bytes of a shard: three ranks and a position fit into one 64-bit key
 HEAD = 6  # bytes that the first sort compares
-MOST_FILTER_BITS = 31  # the filter of repeated keys takes at most 256 MB, whatever the input
-BLOCK_BITS = 16
 BATCH = 2**18  # bytes hashed together
 
 LAST = 2**63 - 1  # stands for a missing id
@@ -87,24 +86,52 @@ def filed_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return hashes, keys, owner, np.arange(len(keys)) + LENGTH <= np.cumsum(lengths)[owner]
 
 
-def key_places(texts: list[bytes]) -> np.ndarray:
-    """The key of some window, once for each place where its string stands."""
-    hashes, keys, _, inside = filed_windows(texts)
+def window_pairs(hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """One number for the smallest and the largest hash in each window; equal windows have equal ones."""
+    pairs = keys ^ (sliding(np.maximum, hashes, STRINGS) * np.uint64(0x94D049BB133111EB))
+    pairs *= np.uint64(0xBF58476D1CE4E5B9)
+    return pairs ^ (pairs >> np.uint64(31))
+
+
+def runs(*values: np.ndarray) -> np.ndarray:
+    """Where a run of equal values begins."""
+    new = np.ones(len(values[0]), bool)
+    new[1:] = np.logical_or.reduce([v[1:] != v[:-1] for v in values])
+    return np.flatnonzero(new)
+
+
+def pair_places(texts: list[bytes]) -> np.ndarray:
+    """The pair of every run of windows that share it; twice where windows of one run may be equal."""
+    hashes, keys, owner, inside = filed_windows(texts)
+    if not len(keys):
+        return keys
+    pairs = window_pairs(hashes, keys)
+    first = runs(pairs, owner, inside)
+    # Equal windows in one run hold their key at two places, with no other key between them.
     around = np.zeros(len(keys) + 2 * (STRINGS - 1), np.uint64)
     around[STRINGS - 1 : STRINGS - 1 + len(keys)] = np.where(inside, keys, 0)
     # No window has a key above the hashes in it, so a string is a key where the largest is equal.
-    return hashes[sliding(np.maximum, around, STRINGS) == hashes]
-
-
-def stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Key, text number, first and end window of each run of windows with one key."""
-    _, keys, owner, inside = filed_windows(texts)
-    new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]) | (inside[1:] != inside[:-1])
-    first = np.nonzero(new)[0]
+    places = np.flatnonzero(hashes[: len(keys) + STRINGS - 1] == sliding(np.maximum, around, STRINGS))
+    twice = np.flatnonzero(hashes[places[1:]] == hashes[places[:-1]])
+    edges = np.zeros(len(keys) + 1, np.int64)
+    np.add.at(edges, np.maximum(places[twice] - STRINGS + 1, 0), 1)
+    np.add.at(edges, np.minimum(places[twice + 1] + 1, len(keys)), -1)
+    again = first[np.maximum.reduceat(np.cumsum(edges)[:-1], first) > 0]
+    return np.concatenate([pairs[first[inside[first]]], pairs[again[inside[again]]]])
+
+
+def stretches(texts: list[bytes], repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Key, text number, first and end window of each run of windows with one key, without those
+    whose pair isn't in the filter."""
+    hashes, keys, owner, inside = filed_windows(texts)
+    if not len(keys):
+        return keys, owner, owner, owner
+    pairs = window_pairs(hashes, keys)
+    found = runs(pairs)
+    kept = inside & np.repeat(in_filter(repeated, pairs[found]), np.diff(np.append(found, len(pairs))))
+    first = runs(keys, owner, kept)
     end = np.append(first[1:], len(keys))
-    kept = inside[first]
-    first, end = first[kept], end[kept]
+    first, end = first[kept[first]], end[kept[first]]
     lengths = np.array([len(t) for t in texts])
     offset = (np.cumsum(lengths) - lengths)[owner[first]]
     return keys[first], owner[first], first - offset, end - offset
@@ -125,34 +152,15 @@ def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[bytes]
         yield ids, texts
 
 
-def repeated_key_filter(documents: DataFrame) -> np.ndarray:
-    """A bit array in which the top bits of every key that occurs more than once are set.
+def repeated_pair_filter(documents: DataFrame) -> np.ndarray:
+    """A filter of the pairs of all windows that may stand at more than one place."""
 
-    Other keys may share those bits; they only cost a comparison later."""
-
-    def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, texts in _batches(frames):
-            yield pd.DataFrame({"key": key_places(texts).view(np.int64)})
-
-    repeated = stored(
-        documents.mapInPandas(keys, "key long").groupBy("key").count().where("count > 1").select("key"), "repeated-keys"
-    )
-    size = min(MOST_FILTER_BITS, max(BLOCK_BITS, int(repeated.count() * 16).bit_length()))
-    top = F.shiftrightunsigned("key", 64 - size)
+            yield pd.DataFrame({"key": pair_places(texts).view(np.int64)})
 
-    def block(group: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(2**BLOCK_BITS, bool)
-        bits[group["bit"].to_numpy() % 2**BLOCK_BITS] = True
-        return pd.DataFrame({"block": [group["bit"].iloc[0] >> BLOCK_BITS], "bits": [np.packbits(bits).tobytes()]})
-
-    blocks = (
-        repeated.select(top.alias("bit")).distinct().groupBy(F.shiftright("bit", BLOCK_BITS))
-        .applyInPandas(block, "block long, bits binary")
-    )
-    found = np.zeros((2 ** (size - BLOCK_BITS), 2**BLOCK_BITS // 8), np.uint8)
-    for number, bits in blocks.toLocalIterator():
-        found[number] = np.frombuffer(bits, np.uint8)
-    return found.ravel()
+    found = documents.mapInPandas(pairs, "key long").groupBy("key").count().where("count > 1").select("key")
+    return bit_filter(stored(found, "repeated-pairs"), spread=64)
 
 
 def _sorted(keys: np.ndarray, width: int, own: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -298,25 +306,22 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """(doc_id, version, start, end) from (doc_id, version, text), none of the first two null:
     bytes covered by windows that also start earlier; spans may overlap."""
     documents = documents.select("doc_id", "version", "text").where(F.octet_length("text") >= LENGTH)
-    bits = documents.sparkSession.sparkContext.broadcast(repeated_key_filter(documents))
+    bits = documents.sparkSession.sparkContext.broadcast(repeated_pair_filter(documents))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shift = np.uint64(64 - (8 * len(bits.value) - 1).bit_length())
         for ids, texts in _batches(frames):
-            keys, owner, first, end = stretches(texts)
-            top = keys >> shift
-            kept = np.nonzero(bits.value[top >> np.uint64(3)] >> (np.uint64(7) - (top & np.uint64(7))).astype(np.uint8) & 1)[0]
+            keys, owner, first, end = stretches(texts, bits.value)
             documents_here = np.array(ids)
-            for some in np.array_split(kept, max(1, len(kept) // 20_000)):
+            for some in np.array_split(np.arange(len(keys)), max(1, len(keys) // 20_000)):
                 yield pd.DataFrame({
                     "key": keys[some].view(np.int64), "doc_id": documents_here[owner[some], 0],
                     "version": documents_here[owner[some], 1], "start": first[some],
                     "part": [texts[o][a : b + LENGTH - 1] for o, a, b in zip(owner[some], first[some], end[some])],
                 })
 
-    parts = documents.mapInPandas(cut, "key long, doc_id long, version int, start long, part binary")
+    parts = documents.mapInPandas(cut, "key long, doc_id long, version long, start long, part binary")
     return parts.repartition("key").sortWithinPartitions("key", "doc_id", "version", "start").mapInPandas(
-        find_repeats, "doc_id long, version int, start long, end long"
+        find_repeats, "doc_id long, version long, start long, end long"
     )
 
 
@@ -336,7 +341,7 @@ def without_spans(text: str | None, spans: list | None) -> tuple[int, int, int,
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each row of (doc_id, text)."""
     named = documents.select(
-        "text", F.col("doc_id").alias("own_id"), F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), F.hash("text").alias("version")
+        "text", F.col("doc_id").alias("own_id"), F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), F.coalesce(F.xxhash64("text"), F.lit(0)).alias("version")
     )
     spans = repeated_spans(named).groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 

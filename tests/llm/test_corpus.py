@@ -260,10 +260,22 @@ def test_repeats_equal_brute_force(spark):
     assert repeats.remove_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_only_repeated_windows_pass_the_pair_filter():
+    """Every window that stands at two places has a pair that is counted twice."""
+    texts = [t.encode() for t in repeating_texts() if t]
+    pairs, n = np.unique(repeats.pair_places(texts), return_counts=True)
+    hashes, keys, owner, inside = repeats.filed_windows(texts)
+    windows = repeats.string_hashes(np.frombuffer(b"".join(texts), np.uint8), repeats.LENGTH)[inside]
+    _, back, times = np.unique(windows, return_inverse=True, return_counts=True)
+    counted = n[np.searchsorted(pairs, repeats.window_pairs(hashes, keys)[inside])]
+    assert (counted[times[back] > 1] > 1).all()
+    assert (counted > 1).sum() < 1.3 * (times[back] > 1).sum()
+
+
 def test_repeats_across_small_shards(monkeypatch):
     monkeypatch.setattr(repeats, "SHARD", 2000)
     texts = [t.encode() for t in repeating_texts() if t]
-    keys, owner, first, end = repeats.stretches(texts)
+    keys, owner, first, end = repeats.stretches(texts, np.full(2**13, 255, np.uint8))
     rows = pd.DataFrame({"key": keys.view(np.int64), "doc_id": owner, "version": 0, "start": first})
     rows["part"] = [texts[o][a : b + repeats.LENGTH - 1] for o, a, b in zip(owner, first, end)]
     rows = rows.sort_values(["key", "doc_id", "start"])
