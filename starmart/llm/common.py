@@ -39,6 +39,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Keys that every executor can hold in memory, about 100 MB.
+MOST_BROADCAST_KEYS = 2_000_000
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose keys, the columns of `dropped`, are not among the dropped ones.
+
+    A short list of keys goes to the rows, so that texts stay where they are; only a list too long
+    for memory makes Spark exchange the rows."""
+    dropped = stored(dropped, "dropped")
+    few = dropped.count() <= MOST_BROADCAST_KEYS
+    return rows.join(F.broadcast(dropped) if few else dropped, dropped.columns, "left_anti")
+
+
 @contextmanager
 def intermediate_tables(spark: SparkSession):
     """Delete what `stored` writes inside the block at its end; results that go on have to be

@@ -10,6 +10,9 @@ aren't in place yet.  Kasai's rule then gives the common prefix of neighbours, a
 100 bytes are equal windows, of which the earliest stays.  A key that goes on in the next shard is merged by binary search: its
 windows are looked up in the sorted windows that earlier shards left.
 
+A whole text that an earlier document has too goes at once and takes no part in this, and neither
+does its original unless other texts repeat it.
+
 "Earlier" means a smaller document id, or an earlier start in the same document.  Windows never
 cross documents; overlaps count.  Null texts are empty; texts under 100 bytes never change.
 A row without an id comes after all others.  Different texts under one id are ordered by a hash
@@ -26,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import bit_filter, in_filter, stored, table
+from starmart.llm.common import bit_filter, in_filter, stored, table, without
 
 LENGTH, GRAM = 100, 32
 STRINGS = LENGTH - GRAM + 1  # in each window
@@ -343,7 +346,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     named = documents.select(
         "text", F.col("doc_id").alias("own_id"), F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), F.coalesce(F.xxhash64("text"), F.lit(0)).alias("version")
     )
-    spans = repeated_spans(named).groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    sizes = stored(named.select("doc_id", "version", F.octet_length("text").cast("long").alias("end")).where(F.col("end") >= LENGTH), "sizes")
+    firsts = sizes.groupBy("version", "end").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = sizes.join(firsts.drop("last"), ["version", "end"]).where("doc_id > first").select("doc_id", "version", F.lit(0).cast("long").alias("start"), "end")
+    copies = stored(copies.distinct(), "copies")
+    others = repeated_spans(without(named, copies.select("doc_id", "version")))
+    spans = others.union(copies).groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def removed(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
