@@ -11,12 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import decontamination, quality, secrets, simhash, tokens
-from starmart.llm.common import intermediate_tables, stored, table
+from starmart.llm.common import intermediate_tables, stored, table, without
 from starmart.session import new_run_dir
 
-# Keys of dropped rows that every executor can hold in memory, about 100 MB.
-MOST_BROADCAST_KEYS = 2_000_000
-
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -30,16 +27,6 @@ def with_keys(docs: DataFrame) -> DataFrame:
     return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed")
 
 
-def without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows whose keys are not among the dropped ones.
-
-    Few documents are dropped, so their keys go to the texts; only a list too long for memory
-    makes Spark sort and exchange the texts."""
-    dropped = stored(dropped, "dropped")
-    few = dropped.count() <= MOST_BROADCAST_KEYS
-    return keyed.join(F.broadcast(dropped) if few else dropped, "key", "left_anti").select("row.*")
-
-
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each class of near-duplicates, keep the document with the smallest id."""
     keyed = with_keys(docs)
@@ -49,14 +36,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     # Rows without an id come last.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "key"))["key"]
     kept = ids.groupBy("component_id").agg(first.alias("key"))
-    return without(keyed, ids.select("key").join(kept, "key", "left_anti"))
+    return without(keyed, ids.select("key").join(kept, "key", "left_anti")).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain a passage of the benchmark."""
     keyed = with_keys(docs)
     found = decontamination.find_passages(keyed.select(F.col("key").alias("doc_id"), "row.text"), table(spark, root, "benchmark"))
-    return without(keyed, found.select(F.col("doc_id").alias("key")).distinct())
+    return without(keyed, found.select(F.col("doc_id").alias("key")).distinct()).select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
