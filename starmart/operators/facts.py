@@ -85,17 +85,21 @@ def fact_unnumbered(events: DataFrame, songs: DataFrame, artists: DataFrame) ->
     )
 
 
-def fact_warehouse(events: DataFrame, song_records: DataFrame) -> DataFrame:
-    """Title-matched fact made distinct over all columns but the key, keyed from 0."""
+def warehouse_rows(events: DataFrame, song_records: DataFrame) -> DataFrame:
+    """Title-matched plays made distinct over all fact columns but the key, with their ``ts``."""
     # Repeats go before the join, where shared titles would multiply them.
     played = plays(events).select("song", "ts", "userId", "level", "sessionId", "location", "userAgent").distinct()
     matched = title_match(played, song_records.select("title", "song_id", "artist_id").distinct())
-    rows = matched.select(*_fact_columns(epoch_ms_to_timestamp("ts")), "ts").distinct()
+    return matched.select(*_fact_columns(epoch_ms_to_timestamp("ts")), "ts").distinct()
+
+
+def fact_warehouse(events: DataFrame, song_records: DataFrame) -> DataFrame:
+    """Title-matched fact made distinct over all columns but the key, keyed from 0."""
     order = ["ts"] + [c for c in FACT_COLUMNS if c != "start_time"]
     # The distinct title matches are costly to recompute (shared titles multiply plays),
     # so the numbering reads them from one checkpoint.
     keyed = sequence_key(
-        rows, order, start_after=-1, name="songplay_id", buckets=KEY_BUCKETS, materialize=True
+        warehouse_rows(events, song_records), order, start_after=-1, name="songplay_id", buckets=KEY_BUCKETS, materialize=True
     )
     return keyed.select("songplay_id", *FACT_COLUMNS)
 

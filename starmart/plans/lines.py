@@ -122,3 +122,7 @@ SELECT source_path, line_no, CASE
 FROM o WHERE len(list_filter({_KEY_LIST}, lambda k: NOT list_contains(keys, k))) > 0
   OR len(list_filter(keys, lambda k: NOT list_contains({_KEY_LIST}, k))) > 0
   OR {' OR '.join(_sql_wrong(k) for k in _KEYS)}"""
+# Staged rows of the lines that are not quarantined.
+SQL_CLEAN_LINES = f"""(SELECT * FROM ({STAGE_LOG_LINES_BY_POSITION_SQL}) s
+  WHERE NOT EXISTS (SELECT 1 FROM ({QUARANTINE_BAD_LOG_LINES_SQL}) q
+    WHERE q.source_path = s.source_path AND q.line_no = s.line_no))"""

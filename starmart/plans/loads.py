@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions.events import EVENT_ORDER, plays, user_id_int
 from starmart.functions.time import epoch_ms_to_timestamp
@@ -107,6 +108,34 @@ def merge_users(spark: SparkSession, events: DataFrame, target: str) -> None:
     )
 
 
+def user_changes(events: DataFrame) -> DataFrame:
+    """(user_id, first, last): who each listener was at the first of these plays and on which level
+    at the last, with the event order, so that changes of several batches can be compared."""
+    first = F.min(F.struct(*EVENT_ORDER, "first_name", "last_name", "gender"))
+    last = F.max(F.struct(*EVENT_ORDER, "level"))
+    return _users_batch(events).groupBy("user_id").agg(first.alias("first"), last.alias("last"))
+
+
+def merge_user_changes(spark: SparkSession, changes: str, target: str) -> None:
+    """Bring the users at ``target`` to the state after all changes stored at ``changes``, as one
+    merge of all their plays would, whatever order the batches came in.
+
+    Listeners that these changes brought in are remembered beside them, since only those take
+    their names from the earliest play; the others keep what was stored."""
+    cols = STORED_USERS.fieldNames()
+    ids = STORED_USERS["user_id"]
+    with loads.single_writer(spark, target, wait=True):
+        stored = loads.read_target(spark, target, STORED_USERS)
+        found = spark.read.parquet(changes).groupBy("user_id").agg(F.min("first").alias("first"), F.max("last").alias("last")).checkpoint()
+        loads.add_missing(spark, found.join(stored, "user_id", "left_anti"), f"{changes}_added", T.StructType([ids]))
+        added = spark.read.schema(T.StructType([ids])).parquet(f"{changes}_added").distinct().withColumn("added", F.lit(True))
+        changed = found.join(added, "user_id", "left")
+        kept = stored.join(found, "user_id", "left_anti")
+        names = [F.when(F.col("added"), F.col(f"first.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in cols[1:-1]]
+        merged = changed.join(stored.alias("s"), "user_id", "left").select("user_id", *names, "last.level")
+        loads.rewrite_via_staged_copy(spark, kept.select(*cols).unionByName(merged), target)
+
+
 def upsert_users(spark: SparkSession, root: str) -> DataFrame:
     """Merge this run's users: new users inserted, known users take their latest level."""
     src = inputs(spark, root)

@@ -7,6 +7,7 @@ checkpoint root) and returns its fact table as read back from storage.
 from __future__ import annotations
 
 import logging
+import re
 import time
 import uuid
 from collections.abc import Callable
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators import dims, quality, reports
-from starmart.operators.facts import fact_hourly, fact_keyed, fact_lake, fact_unnumbered, fact_warehouse
+from starmart.operators.facts import fact_hourly, fact_keyed, fact_lake, fact_unnumbered, fact_warehouse, warehouse_rows
 from starmart.plans.common import (
     SQL_ARTISTS_FIRST,
     SQL_LOOKUP,
@@ -29,7 +30,7 @@ from starmart.plans.common import (
     inputs,
 )
 from starmart.schema import SONGPLAYS, STAR_TABLES, Column, TableSpec
-from starmart.session import find_paths, new_run_dir, try_create_marker, tune
+from starmart.session import new_run_dir, tune
 from starmart.sources.sinks import (
     create_tables,
     reset_tables,
@@ -243,12 +244,10 @@ def reconcile_star_loads(spark: SparkSession, root: str) -> DataFrame:
     """Day by day, what the four loads make of the same input, before reports move from one to
     another.  The facts are compared as the loads compute them, without being stored."""
     src = inputs(spark, root)
-    title_matched = fact_lake(src.events, dims.songs_distinct(src.records)).checkpoint()
     facts = {
         "keyed": fact_unnumbered(src.events, src.songs, src.artists),
-        # The warehouse and the lake load differ in keys and layout, not in rows.
-        "warehouse": title_matched,
-        "lake": title_matched,
+        "warehouse": warehouse_rows(src.events, src.records),
+        "lake": fact_lake(src.events, dims.songs_distinct(src.records)),
         "hourly": fact_hourly(src.events, src.records),
     }
     return reports.compare_facts(src.plays, facts)
@@ -323,9 +322,10 @@ HOURLY_SPECS: dict[str, TableSpec] = {
     **STAR_TABLES,
     "songplays": TableSpec(
         "songplays",
-        (Column("songplay_id", T.StringType(), True),) + SONGPLAYS.columns[1:],
+        (Column("songplay_id", T.StringType(), True),) + SONGPLAYS.columns[1:] + (Column("run_id", T.StringType()),),
         primary_key=("songplay_id",),
         references=SONGPLAYS.references,
+        partitioned_by=("run_id",),
     ),
 }
 
@@ -359,17 +359,14 @@ def run_hourly_load(spark: SparkSession, root: str, out: str, database: str, run
     def table(name: str) -> str:
         return f"`{database}`.`{name}`"
 
-    # A retried run must not append its facts twice, wherever it stopped: a marker written
-    # before the append holds the number of rows stored then, so a retry of the same run
-    # (same ``run_id``) appends only if the table still has as many; a new run has a new id.
-    run_id = run_id or uuid.uuid4().hex
-    stored_rows = spark.table(table("songplays")).count()
-    begun = [path for path, _ in find_paths(spark, f"{out}/runs/{run_id}.stored-*")]
-    if not begun:
-        try_create_marker(spark, f"{out}/runs/{run_id}.stored-{stored_rows}")
-    if not begun or begun[0].endswith(f".stored-{stored_rows}"):
-        fact.select(*HOURLY_SPECS["songplays"].schema.fieldNames()).write.insertInto(table("songplays"))
-    stored_fact = spark.table(table("songplays"))
+    # Each run has a partition of its own, so a retry replaces what a stopped try had committed.
+    run = re.sub(r"\W", "_", run_id or uuid.uuid4().hex)
+    columns = HOURLY_SPECS["songplays"].schema.fieldNames()[:-1]
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {table('songplays')} PARTITION (run_id = '{run}') SELECT * FROM {{rows}}",
+        rows=fact.select(*columns),
+    )
+    stored_fact = spark.table(table("songplays")).select(*columns)
     dims_now = {
         "songs": dims.songs_distinct(records),
         "artists": dims.artists_distinct(records),

@@ -114,6 +114,7 @@ class TableSpec:
     primary_key: tuple[str, ...] = ()
     references: dict[str, tuple[str, str]] = field(default_factory=dict)
     text_width: int = 256
+    partitioned_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> T.StructType:

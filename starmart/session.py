@@ -92,6 +92,12 @@ def try_create_marker(spark: SparkSession, path: str) -> bool:
     return bool(fs.createNewFile(hpath))
 
 
+def renew_marker(spark: SparkSession, path: str) -> None:
+    """Write a marker file again, so that its modification time is now."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread rows over the cluster's cores before CPU-heavy per-row work, but only when
     the input has fewer partitions than that: a large input already arrives in many

@@ -22,7 +22,8 @@ def write_partitioned(
     mode: str = "errorifexists",
     partitions: int | None = None,
 ) -> None:
-    """One folder per value of the partition columns.
+    """One folder per value of the partition columns.  With mode ``overwrite`` only the
+    folders of the given values are replaced; all others keep their files.
 
     Rows are clustered by the partition columns over ``partitions`` tasks (default: the
     shuffle partitions or the cluster's cores, whichever is more), so a folder is
@@ -30,14 +31,16 @@ def write_partitioned(
     1/``partitions`` of the rows (an unknown year, the current month) is salted over
     proportionally many tasks instead, so no task writes a hot value alone.  Finding the
     hot values costs one aggregation over the partition columns; there can be at most
-    ``partitions`` of them, so the list is small enough to broadcast.
+    ``partitions`` of them, so the list is small enough to broadcast.  The input is computed
+    once, into the checkpoint folder.
     """
     cols = list(cols)
+    df = df.checkpoint()
     spark = df.sparkSession
     n = partitions or max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
-    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.agg(F.sum("_rows")).first()[0] or 0
     share = total / n
     hot = counts.filter(F.col("_rows") > F.lit(share)).select(
@@ -51,6 +54,7 @@ def write_partitioned(
         salted.repartition(n, *cols, "_salt")
         .drop("_salt")
         .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(path)
     )
@@ -97,8 +101,9 @@ def create_tables(
     dropping one also removes its files."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for spec in specs:
+        parts = f" PARTITIONED BY ({', '.join(spec.partitioned_by)})" if spec.partitioned_by else ""
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{database}`.`{spec.name}` ({spec.ddl()}) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{spec.name}` ({spec.ddl()}) USING parquet{parts}"
         )
 
 

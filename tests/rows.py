@@ -3,7 +3,9 @@ for the tests."""
 
 from __future__ import annotations
 
-from starmart.schema import LOG_EVENT, SONG_RECORD
+import json
+
+from starmart.schema import LOG_EVENT, LOG_FIELDS, SONG_RECORD
 
 EVENT_DEFAULTS = {
     "source_path": "log_data/2018/11/2018-11-01-events-00.json",
@@ -50,3 +52,9 @@ def events(spark, *rows: dict):
 def songs(spark, *rows: dict):
     data = [tuple({**SONG_DEFAULTS, **r}[f.name] for f in SONG_RECORD.fields) for r in rows]
     return spark.createDataFrame(data, SONG_RECORD)
+
+
+def line(**changes) -> str:
+    """A made-up raw JSON line of one event."""
+    event = {name: EVENT_DEFAULTS[name] for name, _ in LOG_FIELDS}
+    return json.dumps({**event, **changes})
