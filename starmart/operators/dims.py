@@ -114,6 +114,14 @@ def time_from_fact(fact: DataFrame, convention: str = "sun0", distinct: bool = T
     return time_rows(fact, convention, distinct)
 
 
+def title_matched_times(played: DataFrame, records: DataFrame) -> DataFrame:
+    """Calendar rows of the distinct times at which a known title was played, Sunday = 0; no play is
+    multiplied by the songs that share its title."""
+    titles = records.select(F.col("title").alias("song"))
+    starts = played.join(titles, "song", "left_semi").select(epoch_ms_to_timestamp("ts").alias("start_time"))
+    return time_from_fact(starts, "sun0", distinct=True)
+
+
 def time_daily(events: DataFrame) -> DataFrame:
     """One row per UTC date with a play, keyed by the date, holding the hour of that
     date's earliest play."""

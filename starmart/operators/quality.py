@@ -174,6 +174,19 @@ def check_star_keys(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSp
     return _union([check_primary_key(tables[n], n, specs[n].primary_key) for n in tables])
 
 
+def load_report(tables: Mapping[str, DataFrame], keys: Mapping[str, str]) -> DataFrame:
+    """``(table_name, row_count, repeated_keys, passed)`` for each table of a load: repeated and
+    missing keys are only reported, a table without rows has not passed."""
+
+    def row(name: str) -> DataFrame:
+        key = keys.get(name)
+        repeated = F.count(F.lit(1)) - _distinct_keys([key]) if key else F.lit(None).cast("bigint")
+        counts = tables[name].agg(F.count(F.lit(1)).alias("row_count"), repeated.alias("repeated_keys"))
+        return counts.select(F.lit(name).alias("table_name"), "*", (F.col("row_count") > 0).alias("passed"))
+
+    return _union([row(name) for name in tables])
+
+
 def check_star_references(
     tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec], fact: str = "songplays"
 ) -> DataFrame:

@@ -138,9 +138,7 @@ def song_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def time_from_fact(spark: SparkSession, root: str) -> DataFrame:
     """Time rows of the title-matched fact's distinct start times, Sunday = 0."""
     src = inputs(spark, root)
-    titles = src.records.select(F.col("title").alias("song"))
-    starts = src.plays.join(titles, "song", "left_semi").select(epoch_ms_to_timestamp("ts").alias("start_time"))
-    return dims.time_from_fact(starts, "sun0", distinct=True)
+    return dims.title_matched_times(src.plays, src.records)
 
 
 def listener_retention_by_cohort(spark: SparkSession, root: str) -> DataFrame:

@@ -30,7 +30,7 @@ from starmart.plans.common import (
     inputs,
 )
 from starmart.schema import SONGPLAYS, STAR_TABLES, Column, TableSpec
-from starmart.session import new_run_dir, tune
+from starmart.session import estimated_bytes, new_run_dir, tune
 from starmart.sources.sinks import (
     create_tables,
     reset_tables,
@@ -172,9 +172,7 @@ def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
         "songs": dims.songs_distinct(src.records),
         "artists": dims.artists_distinct(src.records),
         "users": dims.users_distinct(src.events),
-        "time": dims.time_from_fact(
-            fact_warehouse(src.events, src.records), "sun0", distinct=True
-        ),
+        "time": dims.title_matched_times(src.plays, src.records),
         "songplays": fact,
     }
     return quality.check_star_keys(tables, STAR_TABLES)
@@ -184,16 +182,28 @@ def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
 # Warehouse load: staged inputs, title-only matches, distinct rows, key from zero.
 
 
-def build_warehouse_star(spark: SparkSession, root: str, out: str, buckets: int = 8) -> dict[str, DataFrame]:
-    """Stage both inputs (replacing earlier staging), then write the star.  Songs and
-    plays are bucketed on song_id into the same buckets so they join without a shuffle;
-    the fact is written before the time table, which is built from it."""
-    src = inputs(spark, root)
+BUCKET_BYTES = 128 * 1024 * 1024
+
+
+def bucket_count(df: DataFrame, least: int = 8) -> int:
+    """Buckets for a table made from ``df``, one for each 128 MB of it; a power of two, so that
+    tables of different sizes can still be joined bucket by bucket."""
+    return max(least, 1 << (estimated_bytes(df) // BUCKET_BYTES).bit_length())
+
+
+def build_warehouse_star(
+    spark: SparkSession, root: str, out: str, buckets: int | None = None, src: Inputs | None = None
+) -> dict[str, DataFrame]:
+    """Stage both inputs (replacing earlier staging), then write the star and fail if a table is
+    empty.  Songs and plays are bucketed on song_id into the same buckets so they join without a
+    shuffle; the fact is written before the time table, which is built from it."""
+    src = src or inputs(spark, root)
     staged_songs, staged_events = f"{out}/staging/songs", f"{out}/staging/events"
     src.records.write.mode("overwrite").parquet(staged_songs)
     src.events.write.mode("overwrite").parquet(staged_events)
     records = spark.read.schema(src.records.schema).parquet(staged_songs)
     events = spark.read.schema(src.events.schema).parquet(staged_events)
+    buckets = buckets or bucket_count(events)
     tag = out.rstrip("/").rsplit("-", 1)[-1]
     fact_table, songs_table = f"starmart_songplays_{tag}", f"starmart_songs_{tag}"
     write_bucketed(fact_warehouse(events, records), fact_table, "song_id", buckets, f"{out}/songplays")
@@ -202,7 +212,10 @@ def build_warehouse_star(spark: SparkSession, root: str, out: str, buckets: int
     write_parquet(dims.users_distinct(events), f"{out}/users")
     fact = spark.table(fact_table)
     write_parquet(dims.time_from_fact(fact, "sun0", distinct=True), f"{out}/time")
-    return {"songplays": fact, "songs": spark.table(songs_table)}
+    tables = {"songplays": fact, "songs": spark.table(songs_table)}
+    tables |= {name: _read(spark, f"{out}/{name}", STAR_TABLES[name].schema) for name in ("users", "artists", "time")}
+    quality.raise_on_failure(quality.check_not_empty(tables), GATE_ORDER)
+    return tables
 
 
 def star_load_warehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -215,16 +228,20 @@ def star_load_warehouse(spark: SparkSession, root: str) -> DataFrame:
 # Lake load: partitioned Parquet folders; a second run into the same folder fails.
 
 
-def build_lake_star(spark: SparkSession, root: str, out: str) -> None:
-    """Write the five lake tables under ``out``.  Every write refuses an existing path, so
-    a repeated run fails before changing anything."""
-    src = inputs(spark, root)
+def build_lake_star(spark: SparkSession, root: str, out: str, src: Inputs | None = None) -> dict[str, DataFrame]:
+    """Write the five lake tables under ``out`` and fail if one is empty.  Every write refuses an
+    existing path, so a repeated run fails before changing anything."""
+    src = src or inputs(spark, root)
     write_partitioned(dims.songs_distinct(src.records), f"{out}/songs", ["year", "artist_id"])
     write_parquet(dims.artists_distinct(src.records), f"{out}/artists")
     write_parquet(dims.users_distinct(src.events), f"{out}/users")
     write_partitioned(dims.time_from_plays(src.events, "sun1"), f"{out}/time", ["year", "month"])
     stored_songs = _read(spark, f"{out}/songs", LAKE_SONGS_SCHEMA)
     write_partitioned(fact_lake(src.events, stored_songs), f"{out}/songplays", ["year", "month"])
+    tables = {"songplays": read_lake_fact(spark, out), "songs": stored_songs}
+    tables |= {name: _read(spark, f"{out}/{name}", STAR_TABLES[name].schema) for name in ("users", "artists", "time")}
+    quality.raise_on_failure(quality.check_not_empty(tables), GATE_ORDER)
+    return tables
 
 
 def read_lake_fact(spark: SparkSession, out: str) -> DataFrame:
@@ -298,12 +315,13 @@ def write_partitioned_songs(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, out, LAKE_SONGS_SCHEMA).select(*dims.SONG_COLUMNS)
 
 
-def write_bucketed_star(spark: SparkSession, root: str, buckets: int = 8) -> DataFrame:
+def write_bucketed_star(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
     """Fact and songs bucketed and sorted on song_id, artists on artist_id; their join
     on song_id then reads matching buckets without a shuffle."""
     out = new_run_dir(spark, "write_bucketed_star")
     tag = out.rsplit("-", 1)[-1]
     tables = keyed_star_tables(spark, root, numbered=False)
+    buckets = buckets or bucket_count(inputs(spark, root).events)
     names = {t: f"starmart_{t}_{tag}" for t in ("songplays", "songs", "artists")}
     write_bucketed(tables["songplays"], names["songplays"], "song_id", buckets, f"{out}/songplays")
     write_bucketed(tables["songs"], names["songs"], "song_id", buckets, f"{out}/songs")
@@ -343,12 +361,14 @@ def with_retries(task: Callable[[], DataFrame], retries: int = 3, delay_s: float
     raise AssertionError("unreachable")
 
 
-def run_hourly_load(spark: SparkSession, root: str, out: str, database: str, run_id: str = "") -> DataFrame:
+def run_hourly_load(
+    spark: SparkSession, root: str, out: str, database: str, run_id: str = "", src: Inputs | None = None
+) -> DataFrame:
     """One scheduled run: create the tables if absent, replace staging, append the fact
     (once per ``run_id``, even when the run is retried), truncate and reload the dimensions from
     the fact and staging, then fail when any of the five tables is empty."""
     create_tables(spark, HOURLY_SPECS.values(), database, f"{out}/warehouse")
-    src = inputs(spark, root)
+    src = src or inputs(spark, root)
     staged_songs, staged_events = f"{out}/staging/songs", f"{out}/staging/events"
     src.records.write.mode("overwrite").parquet(staged_songs)
     src.events.write.mode("overwrite").parquet(staged_events)
@@ -388,6 +408,29 @@ def star_load_hourly(spark: SparkSession, root: str) -> DataFrame:
     return with_retries(lambda: run_hourly_load(spark, root, out, database, run_id))
 
 
+def star_loads_from_trees(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse, lake and hourly stars from the raw JSON trees below ``root``, each ending with
+    its checks; reports the rows and repeated keys of all their tables."""
+    tune(spark)
+    trees, out = JsonTrees(spark, root), new_run_dir(spark, "star_loads_from_trees")
+    tag = out.rsplit("-", 1)[-1]
+    database = f"starmart_trees_{tag}"
+    run_id = uuid.uuid4().hex
+    with_retries(lambda: run_hourly_load(spark, root, f"{out}/hourly", database, run_id, trees))
+    loads = {
+        "warehouse": build_warehouse_star(spark, root, f"{out}/warehouse-{tag}", src=trees),
+        "lake": build_lake_star(spark, root, f"{out}/lake", trees),
+        "hourly": {name: spark.table(f"`{database}`.`{name}`") for name in GATE_ORDER},
+    }
+    keys = {name: spec.primary_key[0] for name, spec in STAR_TABLES.items()}
+    report = None
+    for name, tables in loads.items():
+        known = {table: key for table, key in keys.items() if key in tables[table].columns}
+        part = quality.load_report(tables, known).select(F.lit(name).alias("load_name"), "*")
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
 _TS = "make_timestamp(p.ts * 1000)"
 _UID = SQL_USER_INT.replace("userId", "p.userId")
 _FACT_COLS = f"""{_UID} AS user_id, p.level, r.song_id, r.artist_id, p.sessionId AS session_id,
@@ -431,8 +474,7 @@ def build_star(spark: SparkSession, root: str, out: str, style: str = "keyed") -
     if style == "warehouse":
         return build_warehouse_star(spark, root, out)["songplays"]
     if style == "lake":
-        build_lake_star(spark, root, out)
-        return read_lake_fact(spark, out)
+        return build_lake_star(spark, root, out)["songplays"]
     if style == "hourly":
         database = "starmart_hourly_" + out.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
         run_id = uuid.uuid4().hex
@@ -555,3 +597,21 @@ UNION ALL SELECT 'users', '', count(*) FROM (SELECT DISTINCT {SQL_USER_INT} AS u
 WRITE_BUCKETED_STAR_SQL = f"""SELECT make_timestamp(l.ts * 1000) AS start_time,
   {SQL_USER_INT.replace('userId', 'l.userId')} AS user_id, l.sessionId AS session_id,
   s.song_id, s.title, s.duration FROM {SQL_LOOKUP} l JOIN {SQL_SONGS_FIRST} s ON l.song_id = s.song_id"""
+
+_SQL_ARTISTS, _SQL_SONGS = _SQL_DISTINCT_STAR["artists"][0], _SQL_DISTINCT_STAR["songs"][0]
+_SQL_USERS, _SQL_FACT_TIMES = _SQL_DISTINCT_STAR["users"][0], _SQL_DISTINCT_STAR["time"][0]
+_SQL_LOADS = {
+    "warehouse": {"songplays": (f"({STAR_LOAD_WAREHOUSE_SQL})", "row_number() OVER ()"), "time": (_SQL_FACT_TIMES, "start_time")},
+    "lake": {"songplays": (f"({STAR_LOAD_LAKE_SQL})", None), "time": (_SQL_TIME, "start_time")},
+    "hourly": {"songplays": (f"({STAR_LOAD_HOURLY_SQL})", "songplay_id"), "time": (f"({STAR_LOAD_HOURLY_SQL})", "start_time")},
+}
+_SQL_SHARED = {"users": (_SQL_USERS, "user_id"), "songs": (_SQL_SONGS, "song_id"), "artists": (_SQL_ARTISTS, "artist_id")}
+STAR_LOADS_FROM_TREES_SQL = _union_sql(
+    [
+        f"""SELECT '{load}' AS load_name, '{name}' AS table_name, count(*) AS row_count,
+  {f'count(*) - count(DISTINCT k)' if key else 'NULL'} AS repeated_keys, count(*) > 0 AS passed
+  FROM (SELECT {key or 'NULL'} AS k FROM {sql})"""
+        for load, own in _SQL_LOADS.items()
+        for name, (sql, key) in (own | _SQL_SHARED).items()
+    ]
+)

@@ -92,6 +92,11 @@ def try_create_marker(spark: SparkSession, path: str) -> bool:
     return bool(fs.createNewFile(hpath))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate of a DataFrame's size; for a scan the size of its files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def renew_marker(spark: SparkSession, path: str) -> None:
     """Write a marker file again, so that its modification time is now."""
     fs, hpath = _fs(spark, path)

@@ -72,14 +72,16 @@ def write_bucketed(
     """Save a catalogue table bucketed (and sorted) on ``key`` at ``path``.
 
     Two tables bucketed on their join key into the same number of buckets join without a
-    shuffle.  The writing tasks are a multiple of the buckets and take rows by the hash
-    that the bucketing uses, so each task writes one file of one bucket; rows without a key,
-    which all belong to one bucket, are spread over all tasks.
+    shuffle.  The writing tasks are a multiple of the buckets.  Each writes one file of one
+    bucket, and the rows of a bucket go to its tasks whatever their key, so that a hot key is
+    written by all of them; rows without a key, which all belong to one bucket, go to all tasks.
     """
-    tasks = buckets * -(-int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // buckets)
-    spread = F.when(F.col(key).isNull(), F.xxhash64(*df.columns)).otherwise(F.hash(key))
+    each = -(-int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // buckets)
+    row = F.xxhash64(*df.columns)
+    own = F.pmod(F.hash(key), F.lit(buckets)) + buckets * F.pmod(row, F.lit(each))
+    task = F.when(F.col(key).isNull(), F.pmod(row, F.lit(buckets * each))).otherwise(own)
     writer = (
-        df.repartitionById(tasks, F.pmod(spread, F.lit(tasks)).cast("int"))
+        df.repartitionById(buckets * each, task.cast("int"))
         .write.mode(mode)
         .format("parquet")
         .option("path", path)

@@ -76,3 +76,14 @@ def test_bucketed_rows_without_a_key_spread_and_joins_stay_local(spark, scratch_
     joined = stored.hint("merge").join(spark.table("spread_right"), "k")
     assert joined.count() == 2000
     assert "Exchange hashpartitioning(k" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_every_style_loads_json_trees_and_reports_its_tables(spark, scratch_dir):
+    put(scratch_dir, "song_data/A/one.json", {**SONG_DEFAULTS, "title": "Tune"}, {**SONG_DEFAULTS, "title": "Tune", "song_id": "SO2"})
+    play = {**EVENT_DEFAULTS, "song": "Tune", "artist": "Band", "length": 200.0}
+    put(scratch_dir, "log_data/a.json", play, {**play, "level": "paid"}, {**play, "song": "Other", "ts": 1})
+    report = {(r.load_name, r.table_name): (r.row_count, r.repeated_keys) for r in star.star_loads_from_trees(spark, scratch_dir).collect()}
+    assert len(report) == 15 and report["lake", "songplays"] == (4, None) and report["warehouse", "songplays"] == (4, 0)
+    # Both songs have the artist and length of both plays; the third play has no song.
+    assert report["hourly", "songplays"] == (5, 3) and report["hourly", "time"] == (5, 3)
+    assert report["lake", "users"] == (2, 1) and report["lake", "time"] == (2, 0) and report["warehouse", "time"] == (1, 0)
