@@ -1,15 +1,18 @@
-"""Sharding: cut ordered groups of equal texts into shards so that the largest is smallest.
+"""Sharding: cut ordered groups of equal texts into shards so that the largest is smallest, and
+among all such cuts the smallest is largest.
 
-Groups are ordered by a digest of their text and never split.  The smallest feasible capacity
+Groups are ordered by a digest of their text, those larger than an even share before all others, and
+never split.  The smallest feasible capacity
 is found by binary search, each guess checked greedily: a shard takes groups until the next
-one would exceed the capacity.  The driver only sees totals of digest ranges.  A range of
+one would exceed the capacity.  One large group thus sets the capacity, but must not fill the other
+shards as well: a second search finds the largest size that every shard can reach.  The driver only sees totals of digest ranges.  A range of
 several groups may at first be cut anywhere, which gives a lower bound of the capacity; the
 ranges that are cut inside are then asked for in finer steps, until every cut falls between two
 groups.  The bound is then reached, so no smaller capacity exists.
 
 A text counts its UTF-8 bytes plus one; a null text is the same as an empty one.  Repeated rows
-belong to their text's group.  With fewer groups than shards, some shards stay empty; a group
-larger than an even share makes its shard as large as itself.
+belong to their text's group.  With fewer groups than shards, the last shards stay empty; a group
+larger than an even share makes its shard as large as itself, and the others share the rest.
 """
 
 from __future__ import annotations
@@ -44,8 +47,8 @@ def greedy_ends(ends: list[int], atomic: list[bool], capacity: int, shards: int)
     return found
 
 
-def best_ends(ends: list[int], atomic: list[bool], shards: int) -> list[int]:
-    """The greedy ends for the smallest feasible capacity."""
+def smallest_capacity(ends: list[int], atomic: list[bool], shards: int) -> int:
+    """The smallest capacity for which the greedy ends suffice."""
     low, high = -(-ends[-1] // shards), ends[-1]
     while low < high:
         middle = (low + high) // 2
@@ -53,7 +56,61 @@ def best_ends(ends: list[int], atomic: list[bool], shards: int) -> list[int]:
             low = middle + 1
         else:
             high = middle
-    return greedy_ends(ends, atomic, low, shards)
+    return low
+
+
+def open_places(ends: list[int], atomic: list[bool], least: int, most: int, shards: int) -> list[list[tuple[int, int]]] | None:
+    """For 0, 1, 2, ... shards the places, as intervals, from which that many shards of `least` to
+    `most` bytes reach the end exactly; None if all of them can't start at the beginning."""
+    allowed = [[0, 0]]
+    for end, single in zip(ends, atomic):
+        if single:
+            allowed.append([end, end])
+        else:
+            allowed[-1][1] = end
+    found = [[(ends[-1], ends[-1])]]
+    for _ in range(shards):
+        starts: list[list[int]] = []
+        for first, last in found[-1]:
+            if starts and first - most <= starts[-1][1] + 1:
+                starts[-1][1] = last - least
+            else:
+                starts.append([first - most, last - least])
+        here, k = [], 0
+        for first, last in starts:
+            while k < len(allowed) and allowed[k][1] < first:
+                k += 1
+            at = k
+            while at < len(allowed) and allowed[at][0] <= last:
+                here.append((max(first, allowed[at][0]), min(last, allowed[at][1])))
+                at += 1
+        found.append(here)
+    return found if found[-1] and found[-1][0][0] == 0 else None
+
+
+def best_ends(ends: list[int], atomic: list[bool], shards: int) -> list[int]:
+    """Where the shards end, for the smallest capacity and then the largest smallest shard."""
+    most = smallest_capacity(ends, atomic, shards)
+    low, high = 0, ends[-1] // shards
+    while low < high:
+        middle = (low + high + 1) // 2
+        if open_places(ends, atomic, middle, most, shards):
+            low = middle
+        else:
+            high = middle - 1
+    found, at = [], 0
+    for left, places in reversed(list(enumerate(open_places(ends, atomic, low, most, shards)[:-1]))):
+        wanted, choices = at + (ends[-1] - at) // (left + 1), []
+        for first, last in places:
+            first, last = max(first, at + low), min(last, at + most)
+            if first <= last:
+                place = min(max(wanted, first), last)
+                k = bisect_right(ends, place)  # rather between two ranges than inside one
+                near = [e for e in ends[max(0, k - 1) : k + 1] if first <= e <= last]
+                choices.append(min(near, key=lambda e: abs(e - wanted), default=place))
+        at = min(choices, key=lambda e: abs(e - wanted))
+        found.append(at)
+    return found
 
 
 def find_cuts(groups: DataFrame, shards: int) -> list[str]:
@@ -68,7 +125,7 @@ def find_cuts(groups: DataFrame, shards: int) -> list[str]:
     while ranges:
         starts = sorted(ranges)
         ends = list(accumulate(ranges[s][0] for s in starts))
-        cuts = best_ends(ends, [ranges[s][1] for s in starts], shards)[:-1]
+        cuts = sorted({c for c in best_ends(ends, [ranges[s][1] for s in starts], shards) if 0 < c < ends[-1]})
         places = [bisect_right(ends, c) for c in cuts]  # the range that begins at or holds the cut
         if all(ends[p - 1] == c for p, c in zip(places, cuts)):
             return [starts[p] for p in places]
@@ -93,8 +150,12 @@ def assign_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
         ),
         "sizes",
     )
-    cuts = find_cuts(stored(rows.groupBy("digest").agg(F.sum("size").alias("size")), "groups"), shards)
-    shard = sum((F.col("digest") >= c).cast("int") for c in cuts) if cuts else F.lit(0)
+    groups = stored(rows.groupBy("digest").agg(F.sum("size").alias("size")), "groups")
+    total = groups.agg(F.sum("size")).first()[0] or 0
+    large = [r.digest for r in groups.where(F.col("size") * shards > total).select("digest").collect()]  # fewer than shards
+    ordered = F.concat(F.when(F.col("digest").isin(large), "0").otherwise("1"), "digest")
+    cuts = find_cuts(groups.withColumn("digest", ordered), shards)
+    shard = sum((ordered >= c).cast("int") for c in cuts) if cuts else F.lit(0)
     placed = rows.withColumn("shard", shard).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = placed.groupBy("shard", "part").count().select(
