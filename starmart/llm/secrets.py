@@ -31,7 +31,8 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 LONG_HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
+SHORTEST = 16
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{%d,}" % SHORTEST)
 
 AROUND, INSIDE, WIDTH, DEPTH, FILTERS = 20, 40, 5, 8, 16
 STEP = 8  # characters from one window on a long candidate to the next
@@ -48,11 +49,15 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Key-like runs that overlap no pattern's finding."""
-    return [
-        m.span() for m in CANDIDATE.finditer(text)
-        if not any(a < m.end() and m.start() < b for a, _, b in taken)
-    ]
+    """Key-like runs, without the parts that a pattern has found in them."""
+    found = []
+    for run in CANDIDATE.finditer(text):
+        at, end = run.span()
+        for a, b in sorted((a, b) for a, _, b in taken if a < end and at < b):
+            found.append((at, a))
+            at = max(at, b)
+        found.append((at, end))
+    return [(a, b) for a, b in found if b - a >= SHORTEST]
 
 
 def windows(text: str, start: int, end: int) -> np.ndarray:
