@@ -1,15 +1,16 @@
 """Benchmark decontamination: find benchmark passages in training texts, changed words included.
 
 Spaced seeds are fixed masks over ten neighbouring words that look at six of them and ignore
-the rest.  With the four masks used here, any passage of 14 words with two of them replaced,
-or of 15 with three replaced, still has a place where one mask meets unchanged words only.
+the rest.  With the masks used here, any passage of ten words with one of them replaced, of 14
+with two or of 15 with three still has a place where one mask meets unchanged words only.
+Benchmark items of fewer than ten words are looked up by a hash of all their words.
 Equal masked hashes of document and benchmark give a candidate alignment, which is then
 compared word by word around the hit: a passage counts when at least `share` of its words are
 equal and it spans `overlap` words, or the whole benchmark item if that is shorter.
 
 Words are lower-cased runs of letters and digits; punctuation and white space don't matter.
-Null or empty texts contain nothing.  Benchmark items of fewer than ten words can't be told
-from ordinary phrases and are never found.  Repeated benchmark items are reported each; texts
+Null or empty texts contain nothing.  Benchmark items of fewer than ten words are found only word
+for word.  Repeated benchmark items are reported each; texts
 without an id can't be named and are left out.
 """
 
@@ -27,12 +28,13 @@ from pyspark.sql import functions as F
 from starmart.llm.common import stored, table
 
 #: Positions that each mask looks at.
-MASKS = [(0, 1, 3, 4, 5, 9), (0, 1, 5, 6, 7, 9), (0, 1, 2, 4, 6, 9), (0, 3, 6, 7, 8, 9)]
+MASKS = [(0, 1, 3, 4, 5, 9), (0, 1, 5, 6, 7, 9), (0, 1, 2, 4, 6, 9), (0, 3, 6, 7, 8, 9), (1, 2, 4, 5, 7, 8)]
 SPAN = 10
 MARGIN = 16  # words kept on either side of a hit for the comparison
 FILTER_BITS = 24  # the filter of benchmark hashes has 2**24 bits whatever the benchmark's size
 
 _SPACES = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
+_WHOLE = np.random.default_rng(8).integers(1, 2**63, SPAN, np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, (len(MASKS), len(MASKS[0])), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -52,18 +54,31 @@ def masked_hashes(words: np.ndarray) -> np.ndarray:
     return out
 
 
+def whole_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the `length` words from each place."""
+    n = max(0, len(words) - length + 1)
+    out = np.full(n, length, np.uint64)
+    for at in range(length):
+        out += words[at : at + n] * _WHOLE[at]
+    out = (out ^ (out >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
+    return out ^ (out >> np.uint64(31))
+
+
 def benchmark_index(benchmark: DataFrame) -> DataFrame:
-    """(hash, item_id, at): every masked hash of every benchmark item."""
+    """(hash, item_id, at, length): every masked hash of every benchmark item; `length` is set for
+    items too short for the masks."""
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for item, text in zip(batch["item_id"], batch["text"]):
-                found = masked_hashes(np.array(word_hashes(text), np.uint64)).view(np.int64)
-                at = np.tile(np.arange(found.shape[1]), len(MASKS))
-                yield pd.DataFrame({"hash": found.ravel(), "item_id": item, "at": at})
+                words = np.array(word_hashes(text), np.uint64)
+                short = len(words) if len(words) < SPAN else 0
+                found = whole_hashes(words, short)[:1][None] if short else masked_hashes(words)
+                at = np.tile(np.arange(found.shape[1]), len(found))
+                yield pd.DataFrame({"hash": found.view(np.int64).ravel(), "item_id": item, "at": at, "length": short})
 
     kind = benchmark.schema["item_id"].dataType.simpleString()
-    return benchmark.where("item_id IS NOT NULL").mapInPandas(index, f"hash long, item_id {kind}, at int")
+    return benchmark.where("item_id IS NOT NULL").mapInPandas(index, f"hash long, item_id {kind}, at int, length int")
 
 
 def _hash_filter(index: DataFrame) -> np.ndarray:
@@ -78,14 +93,18 @@ def _hash_filter(index: DataFrame) -> np.ndarray:
     return np.unpackbits(bits.view(np.uint8), bitorder="little")
 
 
-def _segments(words: np.ndarray, known: np.ndarray) -> Iterator[tuple]:
+def _segments(words: np.ndarray, known: np.ndarray, lengths: list[int]) -> Iterator[tuple]:
     """Stretches of a text with hits close together: start, word hashes, places and hashes of hits."""
     hashes = masked_hashes(words)
-    mask, at = np.nonzero(known[hashes >> np.uint64(64 - FILTER_BITS)])
+    at, found = [], []
+    for own in [*hashes, *(whole_hashes(words, n) for n in lengths)]:
+        at.append(np.flatnonzero(known[own >> np.uint64(64 - FILTER_BITS)]))
+        found.append(own[at[-1]])
+    at, found = np.concatenate(at), np.concatenate(found).view(np.int64)
     if not len(at):
         return
     order = np.argsort(at, kind="stable")
-    at, found = at[order], hashes[mask[order], at[order]].view(np.int64)
+    at, found = at[order], found[order]
     for part in np.split(np.arange(len(at)), np.nonzero(np.diff(at) > 2 * MARGIN)[0] + 1):
         start = max(0, at[part[0]] - MARGIN)
         own = words[start : at[part[-1]] + SPAN + MARGIN].astype(np.int64)
@@ -116,13 +135,14 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, overlap: int = 13,
     benchmark = benchmark.select("item_id", "text")
     index = stored(benchmark_index(benchmark), "benchmark-index")
     known = spark.sparkContext.broadcast(_hash_filter(index))
+    lengths = [r.length for r in index.where("length > 0").select("length").distinct().collect()]  # nine at most
 
     def hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
                 (doc, *segment)
                 for doc, text in zip(batch["doc_id"], batch["text"])
-                for segment in _segments(np.array(word_hashes(text), np.uint64), known.value)
+                for segment in _segments(np.array(word_hashes(text), np.uint64), known.value, lengths)
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "words", "at", "hash"])
 

@@ -114,6 +114,20 @@ def test_passages_are_found_wherever_their_words_changed(spark, length, changes)
     assert {r["doc_id"] for r in found.collect()} == set(range(len(texts)))
 
 
+def test_short_benchmark_items_are_found(spark):
+    """Items of one to nine words as they are, items of ten words with one changed."""
+    items = {n: prose(700 + n, n) for n in range(1, 11)}
+    texts = [prose(800 + n, 30) + " " + items[n].upper() + ", " + prose(900 + n, 30) for n in range(1, 10)]
+    for k in range(10):
+        words = items[10].split()
+        words[k] = "changed"
+        texts.append(prose(950 + k, 20) + " " + " ".join(words) + " " + prose(970 + k, 20))
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_passages(documents(spark, texts), benchmark).collect()}
+    assert {(n - 1, n) for n in range(1, 10)} | {(9 + k, 10) for k in range(10)} <= found
+    assert all(f" {items[item]} " in f" {texts[doc].lower().replace(',', '')} " for doc, item in found if item < 10)
+
+
 @pytest.fixture(scope="module")
 def network():
     return secrets.train(secrets.example_findings(3000))
@@ -136,6 +150,17 @@ def test_network_finds_keys_in_long_runs_and_without_digits(network):
     assert found(["see /account/session/reset/password/confirm/step/index.html now", "a state-of-the-art-technology", "-" * 90]) == 0
 
 
+@pytest.mark.parametrize("before", ["AKIA" + "Q7" * 8 + "/", "0123456789abcdef" * 2 + "."])
+def test_keys_next_to_a_pattern_finding_are_found(network, before):
+    """Random made-up keys that stand in one run with an access key or a long hexadecimal string."""
+    r = random.Random(4)
+    keys = ["".join(r.choices(string.ascii_letters + string.digits, k=36)) for _ in range(100)]
+    texts = [f"see {before}{key} for more" for key in keys]
+    found = secrets.find_secrets(texts, network)
+    hidden = sum(any(k == "model" and a <= t.index(key) and b >= t.index(key) + 36 for a, b, k in own) for t, key, own in zip(texts, keys, found))
+    assert hidden >= 95
+
+
 def test_pattern_spans_and_redaction(network):
     text = "é pass PASSWORD='abc123' token: abc " + "AKIA" + "Q" * 16 + " " + "0a" * 12
     spans = [s for s in secrets.find_secrets([text, None, ""], network)[0] if s[2] != "model"]
@@ -181,7 +206,9 @@ def test_shards_are_as_small_as_possible(spark, seed):
     for _, own in rows.groupby("shard"):
         assert sorted(own["slot"]) == list(range(len(own)))
     assert rows.groupby("digest")["shard"].nunique().max() == 1
-    groups = rows.groupby("digest")["size"].sum().sort_index().to_numpy()
+    groups = rows.groupby("digest")["size"].sum().sort_index()
+    large = groups * 5 > groups.sum()
+    groups = np.concatenate([groups[large], groups[~large]])
 
     def shards_needed(capacity):
         n, room = 1, capacity
@@ -196,6 +223,31 @@ def test_shards_are_as_small_as_possible(spark, seed):
     assert sharding.assign_shards(documents(spark, texts).limit(0), 5).count() == 0
 
 
+@pytest.mark.parametrize("before", [0, 3, 200])
+def test_one_large_group_leaves_no_shard_empty(spark, before):
+    """A third or more of all bytes in one text; the others share what is left."""
+    small = [prose(k, 60) for k in range(400)]
+    size = sum(map(len, small)) * 45 // 55
+    # The order of the groups follows from the texts, so another large text stands elsewhere.
+    rows = sharding.assign_shards(documents(spark, small + [str(before) * (size // len(str(before)))]), 8).toPandas()
+    sizes = rows.groupby("shard")["size"].sum().sort_values()
+    assert len(sizes) == 8 and sizes.iloc[-1] < size * 1.01 and sizes.iloc[-2] < 1.1 * sizes.iloc[0]
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_best_ends_equal_every_way_to_cut(seed):
+    r = random.Random(seed)
+    sizes, shards = [r.choice([1, 2, 3, 9, 30]) for _ in range(r.randint(1, 9))], r.randint(1, 5)
+    ends = list(itertools.accumulate(sizes))
+
+    def parts(cuts):
+        return [b - a for a, b in itertools.pairwise([0, *cuts, ends[-1]])]
+
+    best = min((max(parts(c)), -min(parts(c))) for c in itertools.combinations_with_replacement([0, *ends], shards - 1))
+    found = parts(sharding.best_ends(ends, [True] * len(ends), shards)[:-1])
+    assert (max(found), -min(found)) == best and len(found) == shards
+
+
 def test_encoding_equals_whole_text_encoding(spark):
     texts = ODD + ["it's  fine \n\n now<|endoftext|>" * 40, "word" * 400, "  " * 300 + "end"]
     path = tokens.vocabulary_path()
