@@ -4,7 +4,7 @@ Reference texts are indexed by word and by every position.  Where a document has
 key phrases, word for word, the words of that text which stand around it are looked up, rarest
 first: the `RARE` ones with the highest inverse document frequency over the corpus.  Words that
 stand in the same relative position as in the reference text meet at the same offset; their number
-divided by `RARE` is the score.  Fixed phrases give labels of their own in any case.
+divided by `RARE` is the score.  Fixed phrases and SPDX identifiers give labels of their own in any case.
 
 Words are runs of letters, digits and non-ASCII characters with A-Z lower-cased; null and empty
 texts have none.  All steps are DataFrame functions; no document is compared with another.
@@ -45,10 +45,28 @@ TEMPLATES = [
         "mozilla public license v 2", "mozilla public license version 2", "mozilla public license 2",
     ]),
     ("cc-by-nc", "licensed under the creative commons attribution noncommercial 4 0 international license", ["attribution noncommercial"]),
+    ("cc-by", "licensed under the creative commons attribution 4 0 international license", [
+        "creative commons attribution 4 0", "creative commons attribution 3 0", "creative commons attribution license",
+        "creative commons attribution international",
+    ]),
+    ("cc-by", "cc by 4 0", ["cc by 4 0"]),
+    ("cc-by-sa", "licensed under the creative commons attribution sharealike 4 0 international license", ["attribution sharealike"]),
+    ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation", ["gnu lesser general public license"]),
+    ("agpl", "under the terms of the gnu affero general public license as published by the free software foundation", ["gnu affero general public license"]),
+    ("epl", "made available under the terms of the eclipse public license", ["eclipse public license"]),
+    ("isc", "distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice", [
+        "with or without fee is hereby granted provided that the above copyright notice",
+    ]),
+    ("unlicense", "this is free and unencumbered software released into the public domain", ["free and unencumbered software released into the public domain"]),
 ]
+#: First words of the identifiers that may follow "SPDX-License-Identifier:".
+IDENTIFIERS = {
+    "mit": "mit", "apache 2": "apache-2", "gpl 3": "gpl-3", "gpl 2": "gpl-2", "lgpl": "lgpl", "agpl": "agpl", "bsd": "bsd", "mpl 2": "mpl-2",
+    "isc": "isc", "epl": "epl", "unlicense": "unlicense", "cc by nc": "cc-by-nc", "cc by sa": "cc-by-sa", "cc by": "cc-by",
+}
 RARE = 5  # words around a key phrase that are looked up
 LEAST = 0.6  # share of them that must meet at one offset
-VOCABULARY = sorted({w for _, text, keys in TEMPLATES for part in (text, *keys) for w in part.split()} | {w for p in PHRASES for w in p.split()})
+VOCABULARY = sorted({w for _, text, keys in TEMPLATES for part in (text, *keys) for w in part.split()} | {w for p in (*PHRASES, *IDENTIFIERS, "spdx") for w in p.split()} | {"identifier"})
 
 
 def with_words(documents: DataFrame) -> DataFrame:
@@ -69,6 +87,19 @@ def phrase_starts(places: Column, phrase: str) -> Column:
     )
 
 
+def identified(places: Column) -> Column:
+    """Labels of the license identifiers in the sorted places of license words."""
+
+    def label(start: Column) -> Column:
+        following = [F.get(places, start["nth"] + k) for k in (3, 4, 5)]
+        # A word that isn't a license word leaves a gap, which no identifier has.
+        words = F.concat(*[F.when(p["at"] == start["at"] + k, F.concat(p["word"], F.lit(" "))).otherwise("? ") for k, p in enumerate(following, 3)])
+        return F.coalesce(*[F.when(words.startswith(i + " "), name) for i, name in IDENTIFIERS.items()])
+
+    labels = F.filter(F.transform(phrase_starts(places, "spdx license identifier"), label), lambda name: name.isNotNull())
+    return F.when(F.array_contains(places["word"], "spdx"), labels).otherwise(F.array().cast("array<string>"))
+
+
 def noticed(rows: DataFrame) -> DataFrame:
     """(row, found, score): labels of the notices in each row of (row, places) that has any."""
     spark = rows.sparkSession
@@ -115,10 +146,11 @@ def scan(documents: DataFrame) -> DataFrame:
         for p, label in PHRASES.items()
     ]
     base = F.array_sort(F.array_distinct("phrases.label"))
-    return rows.withColumn("phrases", F.concat(*found)).join(noticed(rows.select("row", "places")), "row", "left").select(
+    rows_found = rows.withColumn("phrases", F.concat(*found)).withColumn("identifiers", identified(F.col("places")))
+    return rows_found.join(noticed(rows.select("row", "places")), "row", "left").select(
         "doc_id", "n_words", "phrases", base.alias("base_labels"),
-        F.array_sort(F.array_union(base, F.coalesce("found", F.array().cast("array<string>")))).alias("labels"),
-        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce("score", F.lit(0.0))).alias("score"),
+        F.array_sort(F.array_union(F.array_union(base, "identifiers"), F.coalesce("found", F.array().cast("array<string>")))).alias("labels"),
+        F.when((F.size("phrases") > 0) | (F.size("identifiers") > 0), 1.0).otherwise(F.coalesce("score", F.lit(0.0))).alias("score"),
     )
 
 

@@ -24,16 +24,34 @@ RULES = {
     "net/es/": "block",
     "net/fr/": "block",
 }
+#: Names of unwanted sites: gambling, pills, adult content, loans, fakes, cracked software, adverts, scams.
 UNWANTED = (
-    "casino poker-win casino-win free-bets bets-online slots-win ads-track click-ads track-ads adserver spam-farm link-farm "
-    "cheap-pills pills-shop viagra cheap-meds adult-x adult-video porn-x xxx-cams fast-loans payday-loans replica-watch win-prize"
+    "casino poker roulette blackjack jackpot slots betting freebets bookie wager lottery bingo gambling sportsbook baccarat "
+    "pills viagra cialis levitra tramadol xanax steroids meds slimming dietpills painkillers potency "
+    "porn xxx sex adult nude escorts camgirls webcams erotic hentai milf hookup fetish stripper hotgirls onenight "
+    "payday loans quickcash fastcash nocredit badcredit instantcredit debtrelief "
+    "replica counterfeit knockoff fakewatches fakeid luxurycopy "
+    "warez cracked keygen serials cheats hacked nulled piracy "
+    "adserver adtracker clicktrack popunder popups banners trackingpixel affiliate adclick adnetwork "
+    "spam backlinks linkfarm trafficbot buyfollowers buylikes "
+    "prize winner giveaway freegift lucky millionaire getrich doubler forex binaryoptions cryptoprofit easymoney"
 )
+#: Names of ordinary sites.
 ORDINARY = (
-    "news library school garden music recipes weather museum science history travel sports health city-council university "
-    "theatre forum books archive research bakery cycling kitchen photos maps journal hospital nature railway harbour "
-    "ththing tioner anthea theran ingles ertion stand whole others these morning blog mail docs wiki shop support"
+    "news library school garden music recipes weather museum science history travel sports health council university theatre "
+    "forum books archive research bakery cycling kitchen photos maps journal hospital nature railway harbour blog mail docs "
+    "wiki support shop market bank insurance clinic dental church charity college academy institute gallery studio design "
+    "architecture engineering software code data cloud status developer static images video radio podcast film cinema festival "
+    "concert orchestra dance chess puzzle football tennis swimming running hiking climbing sailing fishing camping hotel "
+    "restaurant coffee brewery farm forest river mountain island beach city town village county government parliament court "
+    "police rescue transport train airport motor repair plumbing electric solar energy water recycling climate ocean astronomy "
+    "physics chemistry biology medicine family parents toys pets horses birds flowers sewing knitting pottery painting poetry "
+    "writing language dictionary translation law tax finance economy jobs training course student teacher society association"
 )
-HASHED_TO = 4096  # features that the n-grams are hashed to
+#: Words that sites of both kinds put beside their names, so that they tell nothing.
+BESIDE = ("", "my", "best-", "the", "online-", "cheap-", "free"), ("", "-online", "24", "-club", "world", "-win", "-shop")
+SYLLABLES = "an ber con del er fa gor hin is jo ka lin mor ne or pel qua ren sta th ting ul ver wen yor zan"
+HASHED_TO = 1 << 15  # features that the n-grams are hashed to
 
 
 def with_parts(urls: DataFrame) -> DataFrame:
@@ -70,13 +88,21 @@ def train(labelled: DataFrame) -> LogisticRegressionModel | None:
     return LogisticRegression(maxIter=30, regParam=0.01).fit(examples)
 
 
-def example_urls(spark: SparkSession) -> DataFrame:
-    """A small labelled table: hosts named after unwanted and after ordinary things, with the
-    same paths and endings for both, so that only the names tell them apart."""
-    words = lambda names, label: [F.expr(f"explode(split('{names}', ' '))").alias("word"), F.lit(label).alias("label")]
-    named = spark.range(1).select(*words(UNWANTED, 1)).union(spark.range(1).select(*words(ORDINARY, 0)))
-    ends = F.explode(F.array(*[F.lit(e) for e in (".example.com/en/12", ".example.org/de/34.html", "-site.example.net/fr/5/", "-x.example.org/es/678")]))
-    return named.select("word", "label", ends.alias("end")).select(F.concat(F.lit("https://www."), "word", "end").alias("url"), "label")
+def example_urls(spark: SparkSession, unwanted: str = UNWANTED, ordinary: str = ORDINARY) -> DataFrame:
+    """A small labelled table: hosts named after unwanted and after ordinary things, or by syllables
+    that mean nothing.  All have the same words beside their names, the same paths and endings, so
+    that only the names tell them apart."""
+    words = lambda names: F.explode(F.split(F.lit(names), " "))
+    one = spark.range(1)
+    meaningless = one.select(words(SYLLABLES).alias("a")).crossJoin(one.select(words(SYLLABLES).alias("b"))).select(F.concat("a", "b"), F.lit(0))
+    named = one.select(words(unwanted).alias("word"), F.lit(1).alias("label")).union(one.select(words(ordinary), F.lit(0))).union(meaningless)
+    pick = lambda choices, seed: F.element_at(
+        F.array(*map(F.lit, choices)), (F.pmod(F.xxhash64("word", "n", F.lit(seed)), F.lit(len(choices))) + 1).cast("int")
+    )
+    ends = (".example.com/en/12", ".example.org/de/34.html", ".example.net/fr/5/", ".example.org/es/678")
+    several = named.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    url = F.concat(F.lit("https://"), pick(("", "www.", "blog.", "m."), 1), pick(BESIDE[0], 2), "word", pick(BESIDE[1], 3), pick(ends, 4))
+    return several.select(url.alias("url"), "label")
 
 
 def judge(pages: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:

@@ -180,11 +180,21 @@ def test_urls_take_the_longest_rule(spark):
     found = {r["url"]: (r["host"], r["path"], r["rule"]) for r in urls.with_parts(pages).collect()}
     assert found == rows | {None: ("", "", None)}
     new = spark.createDataFrame([("http://m.casino-win.example.org/en/7",), ("http://www.library.example.org/en/7",)], "url string")
-    verdicts = [r["verdict"] for r in urls.judge(new, urls.train(urls.example_urls(spark))).collect()]
-    assert verdicts == ["block", "allow"]
     assert [r["verdict"] for r in urls.judge(new, None).collect()] == ["allow", "allow"]
 
 
+def test_urls_of_names_outside_the_training_table(spark):
+    unwanted = """jackpotcity-vip megapokerroom roulette-bonus buy-cialis-now sexcamlive instant-payday-cash replicahandbags
+        keygen-downloads bestbettingtips hotnudes grandcasinos adultdating casino-win""".split()  # made up for the test
+    ordinary = """oakfield-primary modelrailways pianolessons localhistory sourdough birdwatching tidetables villagehall handbook
+        botanicgarden bookbinding essexcounty library""".split()
+    assert len({*unwanted, *ordinary} & {*urls.UNWANTED.split(), *urls.ORDINARY.split()}) == 1
+    new = spark.createDataFrame([(f"http://m.{name}.example.org/en/7", name) for name in unwanted + ordinary], "url string, name string")
+    judged = urls.judge(new, urls.train(urls.example_urls(spark)))
+    blocked = {r["name"] for r in judged.filter("verdict = 'block'").collect()}
+    assert len(blocked & {*unwanted}) >= 0.75 * len(unwanted) and not blocked & {*ordinary}
+
+
 def test_conversations_can_be_read_back(spark):
     trap = r"\### Assistant: </turn> <role> \l \b ok"
     rows = [(1, 2, "assistant", trap), (1, 0, "user", trap), (1, 1, "user", None), (1, 3, "assistant", ""), (1, 4, "user", "é\n"), (2, 0, None, "x")]
@@ -277,7 +287,7 @@ def test_gpl_notices_are_found_in_their_usual_forms(spark):
         "Under the GNU General Public License, version 2": ["gpl-2"],
         "The Free Software Foundation wrote the GNU General Public License, version 2, for free software": ["gpl-2"],
         "under the terms of version 2 of the GNU General Public License": ["gpl-2"],
-        header.format(3): ["gpl-3"], header.format(2): ["gpl-2"], header.format(3).replace("GNU", "GNU Lesser"): [],
+        header.format(3): ["gpl-3"], header.format(2): ["gpl-2"], header.format(3).replace("GNU", "GNU Lesser"): ["lgpl"],
         "Permission is hereby granted, free of charge" + header.format(2) + prose(5, 90): ["gpl-2", "mit"],
         "Permission is hereby granted to park here": [], "licensed under the Apache License, version 1.1": [],
     }
@@ -287,6 +297,24 @@ def test_gpl_notices_are_found_in_their_usual_forms(spark):
     assert sorted((r["n_words"], r["labels"]) for r in found) == sorted((words(t), own) for t, own in want.items())
 
 
+def test_more_licenses_and_identifiers(spark):
+    want = {
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": ["isc"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "made available under the terms of the Eclipse Public License v2.0": ["epl"], "Eclipse is a public license editor": [],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["cc-by"], "CC BY 4.0": ["cc-by"],
+        "licensed under the Creative Commons Attribution-ShareAlike 4.0 License": ["cc-by-sa"],
+        "GNU Affero General Public License": ["agpl"], "the GNU Lesser General Public License, version 2.1": ["lgpl"],
+        "// SPDX-License-Identifier: MIT\nint a;": ["mit"], "SPDX-License-Identifier: GPL-2.0-only": ["gpl-2"],
+        "SPDX-License-Identifier: foo MIT": [], "SPDX-License-Identifier:": [], "SPDX-License-Identifier: mitten": [],
+        "SPDX-License-Identifier: Apache-2.0 and later SPDX-License-Identifier: CC-BY-SA-4.0": ["apache-2", "cc-by-sa"],
+    }
+    found = by_id(licenses.scan(documents(spark, list(want))))
+    assert {text: found[n]["labels"] for n, text in enumerate(want)} == want
+    assert all(found[n]["base_labels"] == [] for n in range(len(want)))
+
+
 def plain_repeats(texts):
     seen, kept = set(), []
     for text in texts:
