@@ -23,8 +23,12 @@ from starmart.functions.time import (
     utc_date,
 )
 from starmart.operators.match import PLAY_KEYS, song_candidates
+from starmart.operators.ordered import carry_forward_max, previous_values
 from starmart.schema import EVENT_COLUMNS
 
+# Silence that closes a listening session, in milliseconds.
+SESSION_GAP_MS = 30 * 60 * 1000
+
 
 def _distinct_users(c: str = "userId"):
     col = F.col(c)
@@ -131,6 +135,20 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS).distinct()
 
 
+def sessions_by_gap(played: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """(userId, first_ts, last_ts, plays): each listener's rows cut where nothing was played for ``gap_ms``."""
+    # Plays at the same instant always share a session, so sessions are cut on the
+    # distinct (listener, time) points, which are totally ordered by time.
+    points = played.groupBy("userId", "ts").agg(F.count(F.lit(1)).alias("n"))
+    ordered = previous_values(points, group=["userId"], order=["ts"], values=["ts"])
+    opens = F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") >= F.lit(gap_ms))
+    marked = ordered.withColumn("_open", F.when(opens, F.col("ts")))
+    assigned = carry_forward_max(marked, group=["userId"], order=["ts"], value="_open", out="_session")
+    return assigned.groupBy("userId", "_session").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("n").alias("plays")
+    ).drop("_session")
+
+
 def session_summary(events: DataFrame) -> DataFrame:
     ev = distinct_events(events)
     play = is_play()

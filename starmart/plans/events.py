@@ -9,16 +9,13 @@ from starmart.functions.events import EVENT_ORDER, non_empty_user
 from starmart.functions.time import epoch_ms_to_timestamp
 from starmart.operators import dims, reports
 from starmart.operators.facts import PLAY_ORDER
-from starmart.operators.ordered import carry_forward_max, previous_values, sequence_key
+from starmart.operators.ordered import previous_values, sequence_key
 from starmart.plans.common import SQL_PLAYS, SQL_RECORDS, SQL_USER_INT, inputs
 from starmart.session import new_run_dir
 from starmart.schema import STAGED_EVENTS, TableSpec
 from starmart.sources.logs import RAW_EVENT_COLUMNS, log_month, stage_by_spec, stage_log_events as stage_events
 from starmart.sources.sinks import sql_over_views
 
-# Silence that closes a listening session, in milliseconds.
-SESSION_GAP_MS = 30 * 60 * 1000
-
 
 def song_play_events(spark: SparkSession, root: str) -> DataFrame:
     """Only the events that are song plays (page exactly 'NextSong'), repeats kept."""
@@ -167,23 +164,17 @@ def level_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def listening_sessions_by_gap(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def listening_sessions_by_gap(spark: SparkSession, root: str, gap_ms: int = reports.SESSION_GAP_MS) -> DataFrame:
     """Each listener's plays grouped into sessions closed by ``gap_ms`` of silence,
     independently of the logged session id."""
     src = inputs(spark, root)
     played = reports.distinct_events(src.plays).filter(non_empty_user("userId"))
-    # Plays at the same instant always share a session, so sessions are cut on the
-    # distinct (listener, time) points, which are totally ordered by time.
-    points = played.groupBy("userId", "ts").agg(F.count(F.lit(1)).alias("n"))
-    ordered = previous_values(points, group=["userId"], order=["ts"], values=["ts"])
-    opens = F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") >= F.lit(gap_ms))
-    marked = ordered.withColumn("_open", F.when(opens, F.col("ts")))
-    assigned = carry_forward_max(marked, group=["userId"], order=["ts"], value="_open", out="_session")
-    return assigned.groupBy(F.col("userId").alias("user_id"), "_session").agg(
-        epoch_ms_to_timestamp(F.min("ts")).alias("started"),
-        epoch_ms_to_timestamp(F.max("ts")).alias("last_play"),
-        F.sum("n").alias("plays"),
-    ).drop("_session")
+    return reports.sessions_by_gap(played, gap_ms).select(
+        F.col("userId").alias("user_id"),
+        epoch_ms_to_timestamp("first_ts").alias("started"),
+        epoch_ms_to_timestamp("last_ts").alias("last_play"),
+        "plays",
+    )
 
 
 # Named-view SQL of one listener's plays; the listener comes in as a bound parameter.

@@ -1,5 +1,6 @@
 """Structured Streaming ingestion of newly landed log files."""
 
+from starmart.streaming.follow import adverts_to_upgrades, listening_sessions
 from starmart.streaming.ingest import (
     dedup_events,
     hourly_plays,
@@ -9,4 +10,13 @@ from starmart.streaming.ingest import (
     stage_landed_lines,
 )
 
-__all__ = ["dedup_events", "hourly_plays", "ingest_plays", "load_landed_lines", "read_landing", "stage_landed_lines"]
+__all__ = [
+    "adverts_to_upgrades",
+    "dedup_events",
+    "hourly_plays",
+    "ingest_plays",
+    "listening_sessions",
+    "load_landed_lines",
+    "read_landing",
+    "stage_landed_lines",
+]
