@@ -499,7 +499,7 @@ _SQL_TIME = """(SELECT DISTINCT make_timestamp(ts * 1000) AS start_time FROM log
 _SQL_FACT = f"""(SELECT make_timestamp(ts * 1000) AS start_time,
   {SQL_USER_INT} AS user_id, level, song_id, artist_id, location, userAgent AS user_agent
   FROM {SQL_LOOKUP})"""
-_SQL_STAR = {
+KEYED_STAR_SQL = {
     "songs": SQL_SONGS_FIRST,
     "artists": SQL_ARTISTS_FIRST,
     "users": _SQL_USERS_LATEST,
@@ -513,13 +513,13 @@ def _union_sql(parts: list[str]) -> str:
 
 
 TABLE_ROW_COUNTS_SQL = _union_sql(
-    [f"SELECT '{name}' AS table_name, count(*) AS rows FROM {sql}" for name, sql in _SQL_STAR.items()]
+    [f"SELECT '{name}' AS table_name, count(*) AS rows FROM {sql}" for name, sql in KEYED_STAR_SQL.items()]
 )
 CHECK_TABLES_NOT_EMPTY_SQL = _union_sql(
     [
         f"""SELECT '{name}' AS table_name, 'not_empty' AS "check", CAST(NULL AS VARCHAR) AS column_name,
   count(*) AS observed, count(*) >= 1 AS passed FROM {sql}"""
-        for name, sql in _SQL_STAR.items()
+        for name, sql in KEYED_STAR_SQL.items()
     ]
 )
 CHECK_REQUIRED_COLUMNS_SQL = _union_sql(
@@ -527,7 +527,7 @@ CHECK_REQUIRED_COLUMNS_SQL = _union_sql(
         f"""SELECT '{name}' AS table_name, 'not_null' AS "check", '{col}' AS column_name,
   count(*) FILTER (WHERE {'NULL' if col == 'songplay_id' else col} IS NULL) AS observed,
   count(*) FILTER (WHERE {'NULL' if col == 'songplay_id' else col} IS NULL) = 0 AS passed
-  FROM {_SQL_STAR[name]}"""
+  FROM {KEYED_STAR_SQL[name]}"""
         if col != "songplay_id"
         else f"""SELECT '{name}', 'not_null', '{col}', 0, true"""
         for name, spec in STAR_TABLES.items()
@@ -538,7 +538,7 @@ CHECK_TEXT_WIDTHS_SQL = _union_sql(
     [
         f"""SELECT '{name}' AS table_name, 'max_length' AS "check", '{col}' AS column_name,
   count(*) FILTER (WHERE strlen({col}) > 256) AS observed,
-  count(*) FILTER (WHERE strlen({col}) > 256) = 0 AS passed FROM {_SQL_STAR[name]}"""
+  count(*) FILTER (WHERE strlen({col}) > 256) = 0 AS passed FROM {KEYED_STAR_SQL[name]}"""
         for name, spec in STAR_TABLES.items()
         for col in spec.text_columns
     ]
@@ -547,7 +547,7 @@ CHECK_FOREIGN_KEYS_SQL = _union_sql(
     [
         f"""SELECT 'songplays' AS table_name, 'foreign_key' AS "check", '{col}' AS column_name,
   count(*) AS observed, count(*) = 0 AS passed FROM {_SQL_FACT} f
-  WHERE f.{col} IS NOT NULL AND f.{col} NOT IN (SELECT {pcol} FROM {_SQL_STAR[parent]} WHERE {pcol} IS NOT NULL)"""
+  WHERE f.{col} IS NOT NULL AND f.{col} NOT IN (SELECT {pcol} FROM {KEYED_STAR_SQL[parent]} WHERE {pcol} IS NOT NULL)"""
         for col, (parent, pcol) in SONGPLAYS.references.items()
     ]
 )
