@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from rows import events, songs
 from starmart.operators import dims
+from starmart.operators.facts import fact_lake, fact_warehouse
 from starmart.operators.match import lookup_song_ids, title_match, track_match_left
 
 
@@ -91,3 +92,15 @@ def test_near_miss_duration_matches_only_on_whole_seconds(spark):
     assert lookup_song_ids(plays, dims.songs_first(recs), dims.artists_first(recs)).first().song_id is None
     assert track_match_left(plays, recs).first().song_id is None
     assert track_match_left(plays, recs, whole_seconds=True).first().song_id == "S1"
+
+
+def test_title_matches_are_distinct_without_comparing_them_all(spark):
+    # One song under two titles, both played at the same moment, and a second song with one of them.
+    recs = songs(spark, {"title": "Tune"}, {"title": "Tune (Live)"}, {"title": "Tune", "song_id": "SO2"})
+    played = events(spark, {"song": "Tune"}, {"song": "Tune"}, {"song": "Tune (Live)"}, {"song": "Tune", "ts": 5}, {"song": "Other"})
+    rows = fact_lake(played, recs)
+    assert sorted((r.song_id, r.year) for r in rows.collect()) == [("SO1", 1970), ("SO1", 2018), ("SO2", 1970), ("SO2", 2018)]
+    numbered = fact_warehouse(played, recs).collect()
+    assert sorted(r.songplay_id for r in numbered) == [0, 1, 2, 3] and len({tuple(r)[1:] for r in numbered}) == 4
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")

@@ -15,7 +15,7 @@ from starmart.sources import (
     write_bucketed,
     write_partitioned,
 )
-from starmart.sources.sinks import sql_over_views
+from starmart.sources.sinks import sql_over_views, write_in_place
 
 # Made-up song record and event for the file-reading tests.
 SONG = {
@@ -171,3 +171,13 @@ def test_event_json_glob_with_inferred_schema(spark, scratch_dir):
     rows = read_log_json(spark, f"{scratch_dir}/2018/11/*-events.json", infer=True).collect()
     assert sorted((r.ts, r.userId, r.page) for r in rows) == [(1, "7", "NextSong"), (2, "", "Home")]
     assert all(r.source_path.endswith("-events.json") for r in rows)
+
+
+def test_writing_in_place_neither_moves_nor_sorts_rows(spark, scratch_dir):
+    df = spark.range(0, 1000, 1, 4).selectExpr("id", "id % 3 AS month")
+    write_in_place(df, f"{scratch_dir}/a", ["month"])
+    assert [len(os.listdir(f"{scratch_dir}/a/month={m}")) for m in range(3)] == [8, 8, 8]  # with checksums
+    month = [r.id for r in spark.read.parquet(f"{scratch_dir}/a/month=0").collect()]
+    assert sorted(month) == list(range(0, 1000, 3))
+    write_in_place(df.filter("month = 1").limit(5), f"{scratch_dir}/a", ["month"], mode="overwrite")
+    assert spark.read.parquet(f"{scratch_dir}/a").count() == 1000 - 333 + 5
