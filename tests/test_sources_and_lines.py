@@ -15,7 +15,7 @@ from starmart.sources import (
     write_bucketed,
     write_partitioned,
 )
-from starmart.sources.sinks import sql_over_views, write_in_place
+from starmart.sources.sinks import sql_over_views, write_in_place, write_small_folders
 
 # Made-up song record and event for the file-reading tests.
 SONG = {
@@ -173,6 +173,22 @@ def test_event_json_glob_with_inferred_schema(spark, scratch_dir):
     assert all(r.source_path.endswith("-events.json") for r in rows)
 
 
+def _folders(path):
+    return sorted(os.path.relpath(folder, path) for folder, _, files in os.walk(path) if any(f.endswith(".parquet") for f in files))
+
+
+def test_small_folders_equal_those_of_spark(spark, scratch_dir):
+    values = ["AR1", "007", "", None, "a/b=c%d", "é [x] {y}", "q?'*#\"\\:^"]
+    df = spark.createDataFrame([(n, n % 2, v) for n, v in enumerate(values * 2)], "n int, year int, artist_id string")
+    write_partitioned(df, f"{scratch_dir}/a", ["year", "artist_id"])
+    write_small_folders(df, f"{scratch_dir}/b", ["year", "artist_id"])
+    assert _folders(f"{scratch_dir}/a") == _folders(f"{scratch_dir}/b")
+    a, b = (sorted(map(repr, spark.read.schema(df.schema).parquet(f"{scratch_dir}/{name}").collect())) for name in "ab")
+    assert a == b and len(a) == 14
+    with pytest.raises(AnalysisException):
+        write_small_folders(df, f"{scratch_dir}/b", ["year", "artist_id"])
+
+
 def test_writing_in_place_neither_moves_nor_sorts_rows(spark, scratch_dir):
     df = spark.range(0, 1000, 1, 4).selectExpr("id", "id % 3 AS month")
     write_in_place(df, f"{scratch_dir}/a", ["month"])
