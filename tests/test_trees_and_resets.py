@@ -14,6 +14,7 @@ from conftest import root
 from rows import EVENT_DEFAULTS, SONG_DEFAULTS, events, songs
 from starmart.operators.match import near_misses
 from starmart.plans import star
+from starmart.plans.common import JsonTrees
 from starmart.schema import STAGED_EVENTS, Column, TableSpec
 from starmart.sources.logs import stage_by_spec
 from starmart.sources.sinks import write_bucketed
@@ -87,3 +88,12 @@ def test_every_style_loads_json_trees_and_reports_its_tables(spark, scratch_dir)
     # Both songs have the artist and length of both plays; the third play has no song.
     assert report["hourly", "songplays"] == (5, 3) and report["hourly", "time"] == (5, 3)
     assert report["lake", "users"] == (2, 1) and report["lake", "time"] == (2, 0) and report["warehouse", "time"] == (1, 0)
+
+
+def test_json_trees_are_read_once(spark, scratch_dir):
+    put(scratch_dir, "song_data/A/one.json", SONG_DEFAULTS)
+    put(scratch_dir, "log_data/a.json", EVENT_DEFAULTS)
+    trees = JsonTrees(spark, scratch_dir)
+    assert trees.file_counts() == {"song_data": 1, "log_data": 1}
+    put(scratch_dir, "song_data/A/two.json", SONG_DEFAULTS)
+    assert trees.songs.count() == trees.records.count() == 1
