@@ -102,16 +102,26 @@ def distinct_plays(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return one, several
 
 
-def title_matched_rows(events: DataFrame, song_records: DataFrame, parts: Mapping[str, Column] | None = None) -> DataFrame:
+def title_matched_rows(
+    events: DataFrame, song_records: DataFrame, parts: Mapping[str, Column] | None = None, counted: bool = False
+) -> DataFrame:
     """Title-matched plays, distinct over all fact columns but the key; ``parts`` adds columns that
     depend on the play alone.
 
     Shared titles multiply plays, so repeats are removed and parts computed before the join.  After
-    it only plays under several titles can repeat, where one song has more than one of these titles."""
+    it only plays under several titles can repeat, where one song has more than one of these titles.
+
+    With ``counted``, rows that differ only in their song come as one row: instead of the ids it has
+    ``fact_rows``, their number, and ``identified``, the number of those with a song id."""
     parts = dict(parts or {})
     songs = song_records.select("title", "song_id", "artist_id").distinct()
-    one, several = (title_match(played.withColumns(parts), songs).select(*FACT_COLUMNS, *parts) for played in distinct_plays(events))
-    return one.unionByName(several.distinct())
+    one, several = (played.withColumns(parts) for played in distinct_plays(events))
+    several = title_match(several, songs).select(*FACT_COLUMNS, *parts).distinct()
+    if not counted:
+        return title_match(one, songs).select(*FACT_COLUMNS, *parts).unionByName(several)
+    numbers = [F.count(F.lit(1)).alias("fact_rows"), F.count("song_id").alias("identified")]
+    found = one.join(songs.groupBy(F.col("title").alias("song")).agg(*numbers), "song")
+    return found.select(*PLAY_COLUMNS, *parts, "fact_rows", "identified").unionByName(several.groupBy(*PLAY_COLUMNS, *parts).agg(*numbers))
 
 
 def fact_warehouse(events: DataFrame, song_records: DataFrame) -> DataFrame:
@@ -138,10 +148,10 @@ def fact_warehouse(events: DataFrame, song_records: DataFrame) -> DataFrame:
     return matched.select(*columns).unionByName(keyed.select(*columns))
 
 
-def fact_lake(events: DataFrame, stored_songs: DataFrame) -> DataFrame:
+def fact_lake(events: DataFrame, stored_songs: DataFrame, counted: bool = False) -> DataFrame:
     """Title-matched fact against the stored songs table, distinct rows, no key, with
-    the calendar year and month used as partition columns."""
-    return title_matched_rows(events, stored_songs, {"year": F.year("start_time"), "month": F.month("start_time")})
+    the calendar year and month used as partition columns; ``counted`` as in ``title_matched_rows``."""
+    return title_matched_rows(events, stored_songs, {"year": F.year("start_time"), "month": F.month("start_time")}, counted)
 
 
 def fact_hourly(events: DataFrame, song_records: DataFrame) -> DataFrame:

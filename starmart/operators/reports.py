@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.events import is_play, non_empty_user, plays, user_id_int
@@ -297,12 +297,17 @@ def songplay_hash_keys(events: DataFrame) -> DataFrame:
 
 def compare_facts(plays: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
     """What several loads made of the same plays: one row per day with a play and load, with
-    zeros where a load has no fact row that day."""
+    zeros where a load has no fact row that day.  A fact can give rows that differ only in their
+    song as one, with their numbers in ``fact_rows`` and ``identified``."""
     day = F.to_date("start_time").alias("day")
+
+    def numbers(fact: DataFrame) -> list[Column]:
+        if "fact_rows" in fact.columns:
+            return [F.sum("fact_rows").alias("fact_rows"), F.sum("identified").alias("identified")]
+        return [F.count(F.lit(1)).alias("fact_rows"), F.count("song_id").alias("identified")]
+
     found = [
-        fact.groupBy(day).agg(
-            F.count(F.lit(1)).alias("fact_rows"), F.count("song_id").alias("identified"), F.count_distinct("user_id").alias("listeners")
-        ).withColumn("load_name", F.lit(name))
+        fact.groupBy(day).agg(*numbers(fact), F.count_distinct("user_id").alias("listeners")).withColumn("load_name", F.lit(name))
         for name, fact in facts.items()
     ]
     days = plays.filter("ts IS NOT NULL").groupBy(utc_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("plays"))

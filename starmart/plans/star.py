@@ -262,12 +262,13 @@ def star_load_lake(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_star_loads(spark: SparkSession, root: str) -> DataFrame:
     """Day by day, what the four loads make of the same input, before reports move from one to
-    another.  The facts are compared as the loads compute them, without being stored."""
+    another.  The facts are compared as the loads compute them, without being stored; where a title
+    is shared by many songs, a play's rows are counted and not built."""
     src = inputs(spark, root)
     facts = {
         "keyed": fact_unnumbered(src.events, src.songs, src.artists),
-        "warehouse": title_matched_rows(src.events, src.records),
-        "lake": fact_lake(src.events, dims.songs_distinct(src.records)),
+        "warehouse": title_matched_rows(src.events, src.records, counted=True),
+        "lake": fact_lake(src.events, dims.songs_distinct(src.records), counted=True),
         "hourly": fact_hourly(src.events, src.records),
     }
     return reports.compare_facts(src.plays, facts)

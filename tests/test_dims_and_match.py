@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from collections import Counter
+
 from rows import events, songs
 from starmart.operators import dims
 from starmart.operators.facts import fact_lake, fact_warehouse
@@ -104,3 +106,13 @@ def test_title_matches_are_distinct_without_comparing_them_all(spark):
     assert sorted(r.songplay_id for r in numbered) == [0, 1, 2, 3] and len({tuple(r)[1:] for r in numbered}) == 4
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("Aggregate")
+
+
+def test_title_matches_can_be_counted_without_building_them(spark):
+    recs = songs(spark, {"title": "Tune"}, {"title": "Tune (Live)"}, {"title": "Tune", "song_id": "SO2"}, {"title": "Tune", "song_id": None})
+    played = events(spark, {"song": "Tune"}, {"song": "Tune (Live)"}, {"song": "Tune", "ts": 5}, {"song": "Tune", "ts": 5}, {"song": "Other"})
+    rows, counted = (fact_lake(played, recs, counted) for counted in (False, True))
+    want = Counter(r.start_time for r in rows.collect()), Counter(r.start_time for r in rows.collect() if r.song_id)
+    got = counted.collect()
+    assert len(got) == 2
+    assert ({r.start_time: r.fact_rows for r in got}, {r.start_time: r.identified for r in got}) == want
