@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,12 @@ def session_start_key(session_id, start) -> Column:
     return F.md5(F.concat(_col(session_id).cast("string"), _col(start).cast("string")))
 
 
+def row_hash(columns: Iterable[str], seed: int = 0) -> Column:
+    """64-bit hash of several columns.  Hashes skip nulls, so which columns are null is hashed as well."""
+    columns = list(columns)
+    return F.xxhash64(F.lit(seed), *columns, *[F.isnull(c) for c in columns])
+
+
 def md5_bucket(c, n: int) -> Column:
     """Bucket of a text value: the first 8 hex digits of its MD5 as an unsigned number,
     modulo ``n``.  Unlike Spark's internal hash, any engine can recompute it."""

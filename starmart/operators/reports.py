@@ -8,14 +8,14 @@ two-level aggregation keyed on (group, value), which also spreads a hot group.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.events import is_play, non_empty_user, plays, user_id_int
-from starmart.functions.keys import md5_bucket, session_start_key
+from starmart.functions.keys import md5_bucket, row_hash, session_start_key
 from starmart.functions.paths import file_date
 from starmart.functions.time import (
     epoch_ms_to_timestamp,
@@ -129,10 +129,17 @@ def plays_by_level_month(events: DataFrame) -> DataFrame:
     )
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
+def distinct_events(events: DataFrame, kept: Sequence[str] | None = None) -> DataFrame:
     """Events with copies merged: rows equal in every column but the file are one event.
-    The file name is dropped, so the merge is a plain hash-based DISTINCT."""
-    return events.select(*EVENT_COLUMNS).distinct()
+    The file name is dropped, so the merge is a plain hash-based DISTINCT.
+
+    With ``kept`` only these columns are returned.  The others still tell events apart, by 128 bits
+    of hashes, which are moved in their place."""
+    if kept is None:
+        return events.select(*EVENT_COLUMNS).distinct()
+    others = [c for c in EVENT_COLUMNS if c not in kept]
+    marks = [row_hash(others, seed).alias(f"_others_{seed}") for seed in (1, 2)]
+    return events.select(*kept, *marks).distinct().select(*kept)
 
 
 def sessions_by_gap(played: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.events import plays
 from starmart.operators import dims, listening
-from starmart.operators.match import lookup_song_ids
+from starmart.operators.match import PLAY_KEYS, lookup_song_ids
 from starmart.operators.reports import distinct_events
 from starmart.operators.titles import closest_titles
 from starmart.plans.common import SQL_LOOKUP, inputs
@@ -29,7 +29,7 @@ def time_to_upgrade(spark: SparkSession, root: str) -> DataFrame:
 def song_reactions(spark: SparkSession, root: str) -> DataFrame:
     """Likes, dislikes and playlist adds of each song, found by the play before them."""
     src = inputs(spark, root)
-    events = distinct_events(src.events)
+    events = distinct_events(src.events, ["page", "sessionId", "ts", "itemInSession", *PLAY_KEYS])
     return listening.song_reactions(events, lookup_song_ids(plays(events), src.songs, src.artists))
 
 

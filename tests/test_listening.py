@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from conftest import bag, root
 from rows import events
 from starmart.operators import copies, listening
+from starmart.operators.reports import distinct_events
 from starmart.operators.titles import closest_titles, folded
 from starmart.plans.listening import match_misspelt_titles
 
@@ -135,3 +136,14 @@ def test_differences_between_stored_copies(spark, scratch_dir):
         assert compare(a, b) == differ(a, b)
     days = {r["day"] for r in copies.differing_parts(spark, f"{scratch_dir}/a", f"{scratch_dir}/b").collect()}
     assert days == {"2024-01-04", "2024-01-05", "2024-01-06", "none"}  # equal days are never read
+
+
+def test_copies_of_events_are_merged_by_columns_that_are_not_kept(spark):
+    rows = events(
+        spark,
+        {"ts": 1, "source_path": "log_data/a.json"}, {"ts": 1, "source_path": "log_data/b.json"},  # one event in two files
+        {"ts": 1, "firstName": None, "lastName": "Ann"}, {"ts": 1, "firstName": "Ann", "lastName": None}, {"ts": 2},
+    )
+    merged = distinct_events(rows, ["ts", "page"])
+    assert merged.columns == ["ts", "page"]
+    assert Counter(r.ts for r in merged.collect()) == {1: 3, 2: 1}
