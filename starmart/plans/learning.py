@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import learning, reports
+from starmart.operators.match import PLAY_KEYS
 from starmart.plans.common import inputs
 
 
@@ -12,7 +13,7 @@ def song_transition_rank(spark: SparkSession, root: str) -> DataFrame:
     """Identified songs ranked by how listening flows into them: PageRank with damping
     0.85 over song-to-next-song transitions within sessions."""
     src = inputs(spark, root)
-    plays = reports.distinct_events(src.plays)
+    plays = reports.distinct_events(src.plays, ["sessionId", "ts", "itemInSession", *PLAY_KEYS])
     looked_up = learning.matched(plays, src.songs, src.artists)
     return learning.pagerank(learning.transition_edges(looked_up))
 
