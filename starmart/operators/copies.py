@@ -7,10 +7,11 @@ all checksums, but only the days that differ and, of those, only the rows of dif
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.sources.sinks import write_parquet, write_partitioned
+from starmart.functions.keys import row_hash
+from starmart.sources.sinks import write_in_place, write_parquet
 
 PARTS = 256  # parts of a day
 FACT_SCHEMA = (
@@ -20,13 +21,8 @@ FACT_SCHEMA = (
 FACT_COLUMNS = [column.split()[0] for column in FACT_SCHEMA.split(", ")]
 
 
-def _hash(seed: int) -> Column:
-    # Hashes skip nulls, so which columns are null is hashed as well.
-    return F.xxhash64(F.lit(seed), *FACT_COLUMNS, *[F.isnull(c) for c in FACT_COLUMNS])
-
-
 def _with_part(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("part", F.pmod(_hash(0), F.lit(PARTS)).cast("int"))
+    return rows.withColumn("part", F.pmod(row_hash(FACT_COLUMNS), F.lit(PARTS)).cast("int"))
 
 
 def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -35,10 +31,11 @@ def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store_copy(fact: DataFrame, path: str) -> None:
-    """Store a fact by day, with its checksums; fails where `path` has one already."""
+    """Store a fact by day, with its checksums; fails where `path` has one already.  Rows are written by
+    the tasks that compute them, so a copy costs no more disk than its files."""
     day = F.coalesce(F.date_format("start_time", "yyyy-MM-dd"), F.lit("none"))
-    write_partitioned(fact.select(*FACT_COLUMNS, day.alias("day")), f"{path}/rows", ["day"])
-    sums = [F.sum(_hash(seed).cast("decimal(20,0)")).alias(f"sum_{seed}") for seed in (1, 2)]
+    write_in_place(fact.select(*FACT_COLUMNS, day.alias("day")), f"{path}/rows", ["day"])
+    sums = [F.sum(row_hash(FACT_COLUMNS, seed).cast("decimal(20,0)")).alias(f"sum_{seed}") for seed in (1, 2)]
     stored = _with_part(_stored_rows(fact.sparkSession, path))
     write_parquet(stored.groupBy("day", "part").agg(F.count(F.lit(1)).alias("rows"), *sums), f"{path}/checksums")
 

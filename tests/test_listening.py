@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from datetime import date, datetime
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,6 +139,15 @@ def test_differences_between_stored_copies(spark, scratch_dir):
     assert days == {"2024-01-04", "2024-01-05", "2024-01-06", "none"}  # equal days are never read
 
 
+def test_storing_a_copy_leaves_no_second_one_in_the_checkpoints(spark, scratch_dir):
+    kept = lambda: spark.sparkContext._jsc.sc().getCheckpointDir().get()
+    rows = spark.createDataFrame([(datetime(2024, 1, 1), 1, "free", None, None, 1, None, None)], copies.FACT_SCHEMA)
+    files = lambda: {str(p) for p in Path(kept().removeprefix("file:")).glob("rdd-*")}
+    before = files()
+    copies.store_copy(rows, f"{scratch_dir}/copy")
+    assert files() == before
+
+
 def test_copies_of_events_are_merged_by_columns_that_are_not_kept(spark):
     rows = events(
         spark,
