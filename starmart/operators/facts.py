@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.events import plays, user_id_int
-from starmart.functions.keys import session_second_key
+from starmart.functions.keys import row_hash, session_second_key
 from starmart.functions.time import epoch_ms_to_timestamp, epoch_ms_to_whole_second
 from starmart.operators.match import lookup_song_ids, title_match, track_match_left
 from starmart.operators.ordered import sequence_key
@@ -74,10 +74,13 @@ def fact_keyed(
     also: Sequence[str] = (),
 ) -> DataFrame:
     """Keyed fact: one row per play, repeats kept, dense ``songplay_id`` after
-    ``start_after``; ``also`` names event columns to keep beside the fact's own."""
-    looked_up = matched_plays(events, songs, artists)
+    ``start_after``; ``also`` names event columns to keep beside the fact's own.
+
+    Plays of one moment are ordered by a hash of all their columns, so that columns which the fact
+    doesn't keep are neither moved nor sorted."""
+    looked_up = matched_plays(events.withColumn("_row", row_hash(PLAY_ORDER)), songs, artists)
     keyed = sequence_key(
-        looked_up, PLAY_ORDER, start_after=start_after, name="songplay_id", buckets=KEY_BUCKETS
+        looked_up, ["ts", "_row"], start_after=start_after, name="songplay_id", buckets=KEY_BUCKETS
     )
     return keyed.select(
         "songplay_id", *_fact_columns(epoch_ms_to_timestamp("ts")), *also

@@ -4,7 +4,7 @@ from collections import Counter
 
 from rows import events, songs
 from starmart.operators import dims
-from starmart.operators.facts import fact_lake, fact_warehouse
+from starmart.operators.facts import fact_keyed, fact_lake, fact_warehouse
 from starmart.operators.match import lookup_song_ids, title_match, track_match_left
 
 
@@ -116,3 +116,12 @@ def test_title_matches_can_be_counted_without_building_them(spark):
     got = counted.collect()
     assert len(got) == 2
     assert ({r.start_time: r.fact_rows for r in got}, {r.start_time: r.identified for r in got}) == want
+
+
+def test_numbering_plays_moves_only_what_the_fact_keeps(spark):
+    recs = songs(spark, {})
+    played = events(spark, {"ts": 1}, {"ts": 1}, {"ts": 1, "registration": None}, {"ts": 2, "firstName": None})
+    fact = fact_keyed(played, dims.songs_first(recs), dims.artists_first(recs))
+    assert sorted(r.songplay_id for r in fact.collect()) == [1, 2, 3, 4]
+    ordered = [line for line in fact._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window" in line and "_row" in line]
+    assert ordered and not any("registration" in line or "firstName" in line for line in ordered)
