@@ -76,11 +76,13 @@ def fact_keyed(
     """Keyed fact: one row per play, repeats kept, dense ``songplay_id`` after
     ``start_after``; ``also`` names event columns to keep beside the fact's own.
 
-    Plays of one moment are ordered by a hash of all their columns, so that columns which the fact
-    doesn't keep are neither moved nor sorted."""
-    looked_up = matched_plays(events.withColumn("_row", row_hash(PLAY_ORDER)), songs, artists)
+    Plays at the same place in a session are ordered by a hash of all their columns, so that columns
+    which the fact doesn't keep are neither moved nor sorted."""
+    bucket = F.pmod(F.xxhash64(*PLAY_ORDER), F.lit(KEY_BUCKETS)).cast("int")
+    hashed = events.withColumns({"_row": row_hash(PLAY_ORDER), "_bucket": bucket})
     keyed = sequence_key(
-        looked_up, ["ts", "_row"], start_after=start_after, name="songplay_id", buckets=KEY_BUCKETS
+        matched_plays(hashed, songs, artists), ["ts", "sessionId", "itemInSession", "_row"],
+        start_after=start_after, name="songplay_id", buckets=KEY_BUCKETS, bucket="_bucket",
     )
     return keyed.select(
         "songplay_id", *_fact_columns(epoch_ms_to_timestamp("ts")), *also

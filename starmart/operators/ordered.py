@@ -37,6 +37,7 @@ def sequence_key(
     buckets: int = 1,
     materialize: bool = False,
     reserve: str | None = None,
+    bucket: str | None = None,
 ) -> DataFrame:
     """Number rows densely from ``start_after + 1`` in ``order`` (which must start with
     ``ts``), optionally restarting per ``partition`` group.
@@ -47,7 +48,8 @@ def sequence_key(
     depends on partitioning, provided ``order`` breaks every tie between rows that
     differ.  When only density and repeatability matter (the order is open), ``buckets``
     splits every time chunk further by a hash of the ordering columns, so even one very
-    busy minute is numbered by many tasks.  ``reserve`` names a column that says how many
+    busy minute is numbered by many tasks; ``bucket`` names a column that has the bucket already.
+    ``reserve`` names a column that says how many
     numbers each row takes; the row gets the first of them.
     """
     part = list(partition)
@@ -58,7 +60,8 @@ def sequence_key(
     chunk = _chunk(ts, width_ms)
     if buckets > 1:
         # Minute-major, bucket-minor: still one dense, repeatable numbering.
-        chunk = chunk * F.lit(buckets) + F.pmod(F.xxhash64(*order), F.lit(buckets))
+        own = F.col(bucket) if bucket else F.pmod(F.xxhash64(*order), F.lit(buckets))
+        chunk = chunk * F.lit(buckets) + own
     chunked = df.withColumn("_chunk", chunk)
     taken = F.col(reserve) if reserve else F.lit(1)
     counts = chunked.groupBy(*part, "_chunk").agg(F.sum(taken).alias("_n"))
