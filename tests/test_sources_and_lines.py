@@ -197,3 +197,11 @@ def test_writing_in_place_neither_moves_nor_sorts_rows(spark, scratch_dir):
     assert sorted(month) == list(range(0, 1000, 3))
     write_in_place(df.filter("month = 1").limit(5), f"{scratch_dir}/a", ["month"], mode="overwrite")
     assert spark.read.parquet(f"{scratch_dir}/a").count() == 1000 - 333 + 5
+
+
+def test_repetitive_rows_take_little_space(spark, scratch_dir):
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("id", "concat('SO', id % 150) AS song_id", "0 AS month")
+    write_in_place(rows, f"{scratch_dir}/a", ["month"])
+    files = [f"{scratch_dir}/a/month=0/{f}" for f in os.listdir(f"{scratch_dir}/a/month=0") if f.startswith("part-")]
+    assert sum(map(os.path.getsize, files)) < 40_000
+    assert spark.read.parquet(f"{scratch_dir}/a").distinct().count() == 200_000
