@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans.common import SQL_RECORDS, inputs
 from starmart.session import new_run_dir, spread
-from starmart.sources.log_lines import stage_lines_by_position, validate_log_lines
+from starmart.sources.log_lines import stage_accepted_lines, stage_lines_by_position, validate_log_lines
 from starmart.sources.songs import stage_song_files as stage_songs
 from starmart.sources.tables import read_input
 
@@ -51,8 +51,7 @@ def split_log_lines(lines: DataFrame, accepted_path: str, quarantine_path: str,
     checked = spark.read.parquet(checked_path)
     rejected = checked.filter(F.col("reason").isNotNull()).select("source_path", "line_no", "reason", "line")
     rejected.write.mode("overwrite").parquet(quarantine_path)
-    accepted = checked.filter(F.col("reason").isNull()).select("source_path", "line_no", "line")
-    stage_lines_by_position(accepted).write.mode("overwrite").parquet(accepted_path)
+    stage_accepted_lines(checked).write.mode("overwrite").parquet(accepted_path)
     quarantine = spark.read.parquet(quarantine_path)
     if strict:
         n = quarantine.count()

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql.utils import AnalysisException
 
+from conftest import bag
 from starmart.schema import LOG_LINE
 from starmart.sources import (
     read_log_json,
@@ -15,6 +16,7 @@ from starmart.sources import (
     write_bucketed,
     write_partitioned,
 )
+from starmart.sources.log_lines import EXPECTED_KEYS, accepted_lines, typed_lines
 from starmart.sources.sinks import sql_over_views, write_in_place, write_small_folders
 
 # Made-up song record and event for the file-reading tests.
@@ -205,3 +207,17 @@ def test_repetitive_rows_take_little_space(spark, scratch_dir):
     files = [f"{scratch_dir}/a/month=0/{f}" for f in os.listdir(f"{scratch_dir}/a/month=0") if f.startswith("part-")]
     assert sum(map(os.path.getsize, files)) < 40_000
     assert spark.read.parquet(f"{scratch_dir}/a").distinct().count() == 200_000
+
+
+def test_accepted_lines_are_parsed_once_and_equal_the_staged_ones(spark):
+    # Made-up raw lines: a number as wide as its column allows, a wider one, a decimal and nulls.
+    event = dict.fromkeys(EXPECTED_KEYS) | {"page": "Home", "userId": "7", "length": 1.5, "ts": 2**62, "status": 2**31 - 1}
+    raw = [event, event | {"status": 2**31, "registration": 1e300}, event | {"length": 3, "song": "é/\n"}, event | {"length": True}]
+    lines = spark.createDataFrame([("f", i, json.dumps(line)) for i, line in enumerate(raw)], LOG_LINE).repartition(2)
+    checked = validate_log_lines(lines)
+    accepted = accepted_lines(checked)
+    assert bag(accepted.collect()) == bag(typed_lines(lines.filter("line_no < 3")).collect())
+    assert accepted.schema == typed_lines(lines).schema
+    for staged in (accepted.filter("page = 'Home'"), checked.filter("reason IS NOT NULL")):
+        # Once inside an array and once inside an object, however many fields are looked at.
+        assert staged._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 2
