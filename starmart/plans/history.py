@@ -13,7 +13,7 @@ from starmart.operators.ordered import carry_forward_max, previous_values
 from starmart.plans.common import SQL_PLAYS, SQL_USER_INT, inputs
 from starmart.plans.lines import SQL_CLEAN_LINES
 from starmart.session import new_run_dir, spread
-from starmart.sources.log_lines import typed_lines, validate_log_lines
+from starmart.sources.log_lines import accepted_lines, validate_log_lines
 from starmart.sources.tables import read_input
 
 # Of several plays at one moment the largest by these columns decides, nulls smallest.
@@ -98,8 +98,8 @@ def merge_user_history(spark: SparkSession, root: str) -> DataFrame:
     """The history of all listeners in the event log, with the lines merged in that landed later."""
     warehouse = new_run_dir(spark, "merge_user_history")
     merge_history(spark, inputs(spark, root).events.withColumn("line_no", F.lit(None).cast("int")), warehouse)
-    lines = validate_log_lines(spread(read_input(spark, root, "log_lines"))).filter("reason IS NULL")
-    return merge_history(spark, typed_lines(lines.select("source_path", "line_no", "line")), warehouse)
+    lines = validate_log_lines(spread(read_input(spark, root, "log_lines")))
+    return merge_history(spark, accepted_lines(lines), warehouse)
 
 
 _PLAYED = f"""(SELECT {SQL_USER_INT} AS user_id, t, firstName AS first_name, lastName AS last_name, gender, level FROM (
