@@ -11,8 +11,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
@@ -311,6 +315,9 @@ def upgrade_propensity(events: DataFrame, holdout_fraction: float = 0.2) -> Data
 # ---------------------------------------------------------------------------------------
 # Recommendations.
 
+# Users and items whose scores one task computes, and users it holds all scores of at a time.
+USER_BLOCK, ITEM_BLOCK, USERS_AT_ONCE = 16_384, 262_144, 64
+
 
 def play_counts(plays_with_ids: DataFrame) -> DataFrame:
     """Implicit feedback: identified plays per (listener, song), with dense integer ids
@@ -333,37 +340,74 @@ def _fit_als(data: DataFrame, rank: int, seed: int) -> ALSModel:
     return als.fit(data)
 
 
+def best_unplayed(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that finds the ``k`` best ``(u, i, score)`` of each user of a block among a block of
+    items, without those in the user's list ``known``.  The k-th largest of the maxima of short runs of
+    items is a bound that the k best reach, so only the few scores above it are sorted."""
+
+    def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+        return np.asarray(vectors.combine_chunks().flatten(), dtype=np.float32).reshape(len(vectors), -1)
+
+    def best_in_block(users: pa.Table, items: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.float32))]
+        if users.num_rows and items.num_rows:
+            items = items.sort_by("i")
+            ids, factors = items["i"].to_numpy(), matrix(items["features"])
+            run = max(1, min(256, len(ids) // (8 * k)))
+            runs = -(-len(ids) // run)
+            vectors = np.zeros((factors.shape[1], runs * run), np.float32)
+            vectors[:, : len(ids)] = factors.T
+            for start in range(0, users.num_rows, USERS_AT_ONCE):
+                some = users.slice(start, USERS_AT_ONCE)
+                scores = matrix(some["features"]) @ vectors
+                known = some["known"].combine_chunks()
+                row, item = pc.list_parent_indices(known).to_numpy(), known.flatten().to_numpy()
+                place = np.searchsorted(ids, item)
+                here = ids[np.minimum(place, len(ids) - 1)] == item
+                scores[row[here], place[here]] = -np.inf
+                scores[:, len(ids) :] = -np.inf
+                in_runs = scores.reshape(len(scores), runs, run)
+                maxima = in_runs.max(axis=2)
+                bound = np.full(len(scores), np.finfo(np.float32).min, np.float32)
+                if runs >= k:
+                    bound = np.maximum(bound, np.partition(maxima, runs - k, axis=1)[:, runs - k])
+                user, near = np.nonzero(maxima >= bound[:, None])
+                some_runs = in_runs[user, near]
+                which, place = np.nonzero(some_runs >= bound[user, None])
+                row, place, score = user[which], near[which] * run + place, some_runs[which, place]
+                order = np.lexsort((place, -score, row))
+                row, place, score = row[order], place[order], score[order]
+                best = np.arange(len(row)) - np.searchsorted(row, row) < k
+                found.append((some["u"].to_numpy()[row[best]], ids[place[best]], score[best]))
+        return pa.table(dict(zip(("u", "i", "score"), map(np.concatenate, zip(*found)))))
+
+    return best_in_block
+
+
 def top_unplayed(model: ALSModel, played: DataFrame, users: DataFrame, k: int, n_items: int) -> DataFrame:
     """Top ``k`` items ``(u, i, score, rank)`` per user among items not in ``played``.
 
-    ALS ranks every item for every user block by block and keeps a bounded top list per
-    user.  The list first asks for ``2k`` items; users left with fewer than ``k``
-    unplayed items are asked again with a doubled list, until each has ``k`` or the list
-    covers every item, so no unplayed candidate is ever cut off.
-    """
-    results = []
-    want = 2 * k
-    pending = users
-    while True:
-        recs = (
-            model.recommendForUserSubset(pending, min(want, n_items))
-            .select("u", F.explode("recommendations").alias("r"))
-            .select("u", F.col("r.i").alias("i"), F.col("r.rating").alias("score"))
-            .join(played, ["u", "i"], "left_anti")
-            .checkpoint()
-        )
-        if want >= n_items:
-            results.append(recs)
-            break
-        done = recs.groupBy("u").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= k).select("u")
-        results.append(recs.join(done, "u", "left_semi"))
-        pending = pending.join(done, "u", "left_anti").checkpoint()
-        if pending.count() == 0:
-            break
-        want *= 2
-    recs = results[0]
-    for extra in results[1:]:
-        recs = recs.unionByName(extra)
+    Every user is scored once against every item, in blocks of bounded size, each pair of blocks by a
+    task of its own.  Played items are left out before the best are chosen, so no unplayed
+    candidate is ever cut off."""
+    user_blocks = users.agg(F.max("u")).first()[0] or 0
+    user_blocks, item_blocks = user_blocks // USER_BLOCK + 1, n_items // ITEM_BLOCK + 1
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    known = played.groupBy("u").agg(F.collect_set("i").alias("known"))
+    left = (
+        model.userFactors.withColumnRenamed("id", "u").join(users, "u", "left_semi").join(known, "u", "left")
+        .select("u", "features", F.coalesce("known", F.array().cast("array<int>")).alias("known"),
+                F.pmod("u", F.lit(user_blocks)).alias("ub"), every(item_blocks).alias("ib"))
+    )
+    right = model.itemFactors.select(
+        F.col("id").alias("i"), "features", every(user_blocks).alias("ub"), F.pmod("id", F.lit(item_blocks)).alias("ib")
+    )
+    recs = left.groupBy("ub", "ib").cogroup(right.groupBy("ub", "ib")).applyInArrow(
+        best_unplayed(k), "u int, i int, score float"
+    )
     order = Window.partitionBy("u").orderBy(F.desc("score"), F.asc("i"))
     return recs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 

@@ -3,9 +3,14 @@ keyed fact equals its definition apart from the open order of its keys."""
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from conftest import bag, duck, root
+from starmart.operators import learning
 from starmart.plans import events, matching, star
 from starmart.plans.common import SQL_LOOKUP, SQL_PLAYS, SQL_USER_INT
 
@@ -71,3 +76,32 @@ def test_keyed_fact_rows_and_keys(spark):
     assert bag([tuple(r)[1:] for r in rows]) == bag(want)
     matched = matching.matched_songplays(spark, data).collect()
     assert len(matched) == sum(1 for r in want if r[3] is not None)
+
+
+def test_best_unplayed_items_equal_scoring_all():
+    rng = np.random.default_rng(5)
+    users, items = (rng.normal(size=(n, 4)).astype(np.float32) for n in (70, 900))
+    known = [rng.choice(900, rng.integers(0, 9), replace=False).astype(np.int32) for _ in users]
+    known[3] = np.arange(898, dtype=np.int32)
+    ids = rng.permutation(900).astype(np.int32)
+    found = learning.best_unplayed(5)(
+        pa.table({"u": np.arange(70, dtype=np.int32), "features": pa.array(list(users)), "known": pa.array(list(known), pa.list_(pa.int32()))}),
+        pa.table({"i": ids, "features": pa.array(list(items[ids]))}),
+    ).to_pylist()
+    for u, vector in enumerate(users):
+        scores = items @ vector
+        scores[known[u]] = -np.inf
+        best = [int(i) for i in np.argsort(-scores)[:5] if scores[i] > -np.inf]
+        assert [r["i"] for r in found if r["u"] == u] == best
+
+
+def test_recommendations_score_each_listener_once(spark):
+    """Listeners who played nearly everything get what is left, without another pass."""
+    rows = [(u, i, float(1 + (u * i) % 3)) for u in range(6) for i in range(12) if (u + i) % 6 or u == 0]
+    data = spark.createDataFrame(rows, "u int, i int, plays float")
+    model = learning._fit_als(data, rank=2, seed=1)
+    # Only the factors are used: a pass of the model's own for each longer list isn't needed.
+    factors = SimpleNamespace(userFactors=model.userFactors, itemFactors=model.itemFactors)
+    top = learning.top_unplayed(factors, data.select("u", "i"), data.select("u").distinct(), 3, 12)
+    found = {(r.u, r.i) for r in top.collect()}
+    assert found == {(u, i) for u in range(6) for i in range(12)} - {(u, i) for u, i, _ in rows}
