@@ -27,6 +27,5 @@ def path_below(c, folder: str) -> Column:
 
 def file_date(c="source_path") -> Column:
     """The ``YYYY-MM-DD`` date in the file name of a daily event file."""
-    name = F.regexp_extract(_col(c), r"([^/]*)$", 1)
-    text = F.regexp_extract(name, r"(\d{4}-\d{2}-\d{2})", 1)
-    return F.when(text != "", F.to_date(text, "yyyy-MM-dd"))
+    name = F.substring_index(_col(c), "/", -1)
+    return F.to_date(F.regexp_substr(name, F.lit(r"\d{4}-\d{2}-\d{2}")), "yyyy-MM-dd")

@@ -28,6 +28,7 @@ from starmart.schema import EVENT_COLUMNS
 
 # Silence that closes a listening session, in milliseconds.
 SESSION_GAP_MS = 30 * 60 * 1000
+SESSION_CHUNK_MS = 6 * 60 * 60 * 1000
 
 
 def _distinct_users(c: str = "userId"):
@@ -147,10 +148,12 @@ def sessions_by_gap(played: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFram
     # Plays at the same instant always share a session, so sessions are cut on the
     # distinct (listener, time) points, which are totally ordered by time.
     points = played.groupBy("userId", "ts").agg(F.count(F.lit(1)).alias("n"))
-    ordered = previous_values(points, group=["userId"], order=["ts"], values=["ts"])
+    # A listener plays a song every few minutes, so that only chunks of hours hold many points.
+    chunks = dict(group=["userId"], order=["ts"], width_ms=SESSION_CHUNK_MS)
+    ordered = previous_values(points, values=["ts"], **chunks)
     opens = F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") >= F.lit(gap_ms))
     marked = ordered.withColumn("_open", F.when(opens, F.col("ts")))
-    assigned = carry_forward_max(marked, group=["userId"], order=["ts"], value="_open", out="_session")
+    assigned = carry_forward_max(marked, value="_open", out="_session", **chunks)
     return assigned.groupBy("userId", "_session").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("n").alias("plays")
     ).drop("_session")

@@ -100,7 +100,7 @@ def follow(spark: SparkSession, landing: str, out: str, checkpoint: str, what: F
 def _played(events: DataFrame) -> DataFrame:
     # Hashes skip nulls, so the places of the nulls are hashed as well.
     event = F.xxhash64(*EVENT_COLUMNS, *[F.isnull(c) for c in EVENT_COLUMNS])
-    return plays(events).filter(non_empty_user("userId")).select("userId", "ts", event.alias("event")).distinct()
+    return plays(events).filter(non_empty_user("userId")).select("userId", "ts", event.alias("event"))
 
 
 def _sessions(rows: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def listening_sessions(spark: SparkSession, landing: str, out: str, checkpoint:
 
 def _adverts_and_upgrades(events: DataFrame) -> DataFrame:
     wanted = F.col("page").isin("Roll Advert", "Submit Upgrade") & non_empty_user("userId")
-    return events.filter(wanted).select("userId", "ts", (F.col("page") == "Submit Upgrade").alias("upgrade")).distinct()
+    return events.filter(wanted).select("userId", "ts", (F.col("page") == "Submit Upgrade").alias("upgrade"))
 
 
 def _first_upgrades(rows: DataFrame) -> DataFrame:

@@ -98,3 +98,12 @@ def test_a_batch_stopped_before_its_end_counts_once(spark, scratch_dir, monkeypa
         with pytest.raises(Exception):
             listening_sessions(spark, *args)
     assert listening_sessions(spark, *args).count() == 8
+
+
+def test_repeated_plays_are_removed_by_one_shuffle(spark):
+    """Taking plays from new events moves nothing; repeats go once the stored rows are added."""
+    from starmart.streaming.follow import _adverts_and_upgrades, _played
+
+    for pick in (_played, _adverts_and_upgrades):
+        picked = pick(events(spark, {"ts": START}, {"ts": START}))
+        assert "Exchange" not in picked._jdf.queryExecution().executedPlan().toString()
